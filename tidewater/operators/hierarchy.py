@@ -27,7 +27,8 @@ def resolve_paths(
     exist (``broken``), or at a repeat (``broken`` with NULL root, depth and path).
     Lineage is cut with ``checkpoint`` every few rounds.
 
-    Returns: id, root_sk, depth, path (labels top-down joined by ' > '), broken.
+    Returns: id, root_sk, depth, path (labels top-down joined by ' > ', NULL labels
+    skipped, NULL when no label is known), broken.
     """
     nodes = df.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_parent"), F.col(label_col).alias("_label"))
     chains = nodes.select(
@@ -71,6 +72,6 @@ def resolve_paths(
         F.col("start").alias(id_col),
         F.col("root_sk").cast("bigint").alias("root_sk"),
         F.when(~F.col("cycle"), depth).cast("int").alias("depth"),
-        F.when(~F.col("cycle"), F.array_join(F.reverse("labels"), " > ")).alias("path"),
+        F.when(~F.col("cycle"), F.nullif(F.array_join(F.reverse("labels"), " > "), F.lit(""))).alias("path"),
         F.col("broken"),
     )

@@ -213,3 +213,49 @@ def card_issue_rates(spark: SparkSession, root: str) -> DataFrame:
         "issued",
         (F.col("issued") / F.col("ordered")).cast("double").alias("issue_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+
+PSEUDONYMIZED_SQL = r"""
+SELECT md5(card_num) AS card_num_md5, amount, transaction_datetime, load_date FROM card_transactions
+"""
+
+_MART_BODY = r"""
+tx AS (SELECT *, try_strptime(transaction_datetime, '%Y-%m-%d %H:%M:%S') AS t FROM card_transactions {where}),
+f AS (SELECT * FROM tx WHERE t IS NOT NULL AND card_num IS NOT NULL AND load_date IS NOT NULL
+      QUALIFY t = min(t) OVER (PARTITION BY load_date, card_num)),
+j AS (
+  SELECT f.load_date, f.card_num, f.t, s.status, o.card_order_dt, o.url, o.cookie, try_cast(f.amount AS DECIMAL(38,10)) AS amt
+  FROM f JOIN card_statuses s ON s.load_date = f.load_date AND s.card_num = f.card_num
+  JOIN card_orders o ON o.load_date = f.load_date AND o.card_num_md5 = s.card_num_md5)
+SELECT try_strptime(card_order_dt, '%Y-%m-%d %H:%M:%S') AS card_order_dt, card_num, cookie, url,
+  COALESCE(max(amt) > 300, false) AS transaction_level, COALESCE(status = 'выдана', false) AS status_flag,
+  try_cast(load_date AS DATE) AS load_date
+FROM j GROUP BY load_date, card_num, t, status, card_order_dt, url, cookie
+"""
+
+CARD_MART_SQL = "WITH " + _MART_BODY.format(where="")
+
+CARD_BACKFILL_SQL = "WITH " + _MART_BODY.format(where="WHERE load_date BETWEEN '2026-06-01' AND '2026-06-30'")
+
+MART_MONITORING_SQL = r"""
+WITH mart AS (""" + CARD_MART_SQL + r"""),
+days AS (SELECT DISTINCT load_date FROM card_orders UNION SELECT DISTINCT load_date FROM card_statuses
+         UNION SELECT DISTINCT load_date FROM card_transactions),
+counts AS (SELECT load_date, count(*) AS n FROM mart GROUP BY load_date)
+SELECT 'debit_cards' AS datamart_name, CAST(d.load_date AS DATE) AS load_date, CAST(COALESCE(c.n, 0) AS BIGINT) AS total_rows,
+  TIMESTAMP '2026-07-01 00:00:00' AS created_at
+FROM days d LEFT JOIN counts c ON c.load_date = CAST(d.load_date AS DATE)
+WHERE d.load_date IS NOT NULL
+"""
+
+ISSUE_RATES_SQL = r"""
+WITH o AS (SELECT DISTINCT load_date, card_num_md5 FROM card_orders),
+s AS (SELECT DISTINCT load_date, card_num_md5 FROM card_statuses WHERE status = 'выдана')
+SELECT CAST(o.load_date AS DATE) AS load_date, count(*) AS ordered, count(s.card_num_md5) AS issued,
+  CAST(count(s.card_num_md5) AS DOUBLE) / count(*) AS issue_rate
+FROM o LEFT JOIN s ON s.load_date = o.load_date AND s.card_num_md5 = o.card_num_md5
+GROUP BY o.load_date
+"""

@@ -189,3 +189,94 @@ def daily_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
         keyed = ev.select("event_date", F.coalesce(F.col("ev.event_params.event_type"), F.lit("")).alias("event_type"))
         jobs.run(jobs.rollup_stream(spark, keyed, ["event_date", "event_type"], f"{work}/rollup", f"{work}/checkpoint"))
     return tables.read_current(spark, f"{work}/rollup").select("event_date", "event_type", F.col("events").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+
+_CLICKS = r"""
+r AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM topic_messages WHERE topic = 'music_clickstream'),
+c0 AS (SELECT *, CASE WHEN json_valid(v) THEN v END AS vv FROM r),
+c AS (SELECT *, COALESCE(json_type(vv) = 'OBJECT', false) AS good, CASE WHEN json_type(vv) = 'OBJECT' THEN vv END AS jv FROM c0),
+e AS (
+  SELECT *,
+    json_extract_string(jv, '$.event_params.event_type_id') AS type_text,
+    json_extract_string(jv, '$.event_params.event_type') AS event_type_text,
+    json_extract_string(jv, '$.event_params.user_id') AS user_text,
+    json_extract_string(jv, '$.event_params.platform_token') AS platform_text,
+    json_extract_string(jv, '$.event_params.ipv4') AS ip_text,
+    json_extract_string(jv, '$.event_params.country') AS country_text,
+    json_extract_string(jv, '$.event_params.uuid_track_current') AS cur_text,
+    json_extract_string(jv, '$.event_params.uuid_track_prev') AS prev_text,
+    CASE WHEN regexp_matches(json_extract_string(jv, '$.event_timestamp_ms.ts_ms'), '^-?[0-9]+$')
+      THEN CAST(json_extract_string(jv, '$.event_timestamp_ms.ts_ms') AS BIGINT) END AS ts_ms
+  FROM c),
+k AS (
+  SELECT *,
+    CASE WHEN regexp_matches(type_text, '^-?[0-9]+$') THEN CAST(type_text AS BIGINT) END AS type_id,
+    CASE WHEN regexp_matches(ip_text, '^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$')
+      AND CAST(split_part(ip_text, '.', 1) AS INT) <= 255 AND CAST(split_part(ip_text, '.', 2) AS INT) <= 255
+      AND CAST(split_part(ip_text, '.', 3) AS INT) <= 255 AND CAST(split_part(ip_text, '.', 4) AS INT) <= 255
+      THEN ip_text END AS ip_ok,
+    CASE WHEN regexp_matches(user_text, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+      THEN lower(user_text) END AS listener
+  FROM e)
+"""
+
+_UUID = r"""CASE WHEN regexp_matches({c}, '^[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}$')
+      THEN lower({c}) ELSE '00000000-0000-0000-0000-000000000000' END"""
+
+LISTENER_IPV4_SQL = r"""
+WITH """ + _CLICKS + r"""
+SELECT "partition", "offset", ip_text AS ipv4,
+  CASE WHEN ip_ok IS NOT NULL THEN CAST(split_part(ip_ok, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip_ok, '.', 2) AS BIGINT) * 65536
+    + CAST(split_part(ip_ok, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip_ok, '.', 4) AS BIGINT) END AS ipv4_num
+FROM k
+"""
+
+CLICKSTREAM_TABLE_SQL = r"""
+WITH """ + _CLICKS + r"""
+SELECT CAST(COALESCE(CASE WHEN type_id BETWEEN -2147483648 AND 2147483647 THEN type_id END, 0) AS INTEGER) AS event_type_id,
+  COALESCE(event_type_text, '') AS event_type,
+  """ + _UUID.format(c="user_text") + r""" AS user_id,
+  COALESCE(platform_text, '') AS platform_token, ip_ok AS ipv4, COALESCE(country_text, '') AS country,
+  """ + _UUID.format(c="cur_text") + r""" AS uuid_track_current,
+  """ + _UUID.format(c="prev_text") + r""" AS uuid_track_prev,
+  COALESCE(ts_ms, 0) AS ts, topic AS kafka_topic, CAST("partition" AS BIGINT) AS kafka_partition, "offset" AS kafka_offset
+FROM k
+"""
+
+DAILY_SUMMARY_SQL = r"""
+WITH """ + _CLICKS + r"""
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS event_date, CAST(type_id AS INTEGER) AS event_type_id,
+  count(*) AS events, count(DISTINCT listener) AS listeners
+FROM k WHERE ts_ms IS NOT NULL AND type_id IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ROLLUP_SQL = r"""
+WITH """ + _CLICKS + r"""
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS event_date, COALESCE(event_type_text, '') AS event_type, count(*) AS events
+FROM k WHERE ts_ms IS NOT NULL GROUP BY 1, 2
+"""
+
+TRACK_SKIPS_SQL = r"""
+WITH """ + _CLICKS + r"""
+SELECT lower(cur_text) AS track, count(*) FILTER (WHERE type_id = 4) AS skips_next, count(*) FILTER (WHERE type_id = 5) AS skips_prev
+FROM k WHERE good AND type_id IN (4, 5)
+  AND regexp_matches(cur_text, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+GROUP BY 1
+"""
+
+LATENESS_SQL = r"""
+WITH """ + _CLICKS + r""",
+l AS (SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS event_date, epoch_us("timestamp") - ts_ms * 1000 AS lag_us FROM k WHERE ts_ms IS NOT NULL)
+SELECT event_date, count(*) AS events, count(*) FILTER (WHERE lag_us > 3600000000) AS late_events,
+  CAST(floor(max(lag_us) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY 1
+"""
+
+FIRST_DELIVERIES_SQL = r"""
+SELECT "partition", "offset", "timestamp" AS first_seen, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY value) AS copies FROM topic_messages WHERE topic = 'music_clickstream'
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1)
+"""

@@ -93,3 +93,43 @@ def installs_partition_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def installs_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Row count and time range per stored partition of the installs lake table."""
     return file_inventory(read_table(spark, installs_lake(spark, root)), "event_date", "ts")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+
+LAST_DAY_SQL = r"""
+SELECT user_id, os, ts FROM app_installs WHERE ts >= TIMESTAMPTZ '2026-06-30 00:00:00+00'
+"""
+
+WITH_EVENT_DATE_SQL = r"""
+SELECT user_id, os, ts, CAST(ts AS DATE) AS event_date FROM app_installs
+"""
+
+BY_PLATFORM_SQL = r"""
+SELECT CAST(ts AS DATE) AS event_date,
+  CASE lower(trim(os)) WHEN 'ios' THEN 'iOS' WHEN 'android' THEN 'Android' ELSE 'unknown' END AS platform,
+  count(*) AS installs, count(DISTINCT user_id) AS users
+FROM app_installs WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+MARK_SQL = r"""
+SELECT COALESCE(max(ts), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS mark, count(*) AS rows FROM app_installs
+"""
+
+INVENTORY_SQL = r"""
+SELECT CAST(ts AS DATE) AS event_date, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM app_installs GROUP BY 1
+"""
+
+SECOND_RUN_SQL = r"""
+SELECT user_id, os, ts, CAST(ts AS DATE) AS event_date FROM app_installs
+WHERE ts > (SELECT max(ts) FROM app_installs WHERE ts < TIMESTAMPTZ '2026-06-16 00:00:00+00')
+"""
+
+JDBC_SCAN_SQL = r"""
+SELECT user_id, os, ts FROM app_installs WHERE ts > TIMESTAMPTZ '2026-06-15 00:00:00+00'
+"""
+
+MAX_DATE_SQL = r"""
+SELECT max(CAST(ts AS DATE)) AS max_date FROM app_installs
+"""

@@ -84,3 +84,60 @@ def event_durations(spark: SparkSession, root: str) -> DataFrame:
         F.timestamp_micros("_delivered").alias("delivered_ts"),
         ((F.col("_delivered") - F.col("_created")) / F.lit(3_600_000_000.0)).alias("hours"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+
+_CHANGES = r"""
+r0 AS (SELECT "partition", "offset", decode(value) AS v0 FROM topic_messages WHERE topic = 'backend.public.order_events'),
+r1 AS (SELECT *, CASE WHEN json_valid(v0) THEN v0 END AS v1 FROM r0),
+r AS (SELECT *, CASE WHEN json_type(v1) = 'OBJECT' THEN v1 END AS v FROM r1),
+e AS (
+  SELECT from_json(v, '{"before":{"id":"BIGINT","order_id":"BIGINT","status":"VARCHAR","ts":"BIGINT"},"after":{"id":"BIGINT","order_id":"BIGINT","status":"VARCHAR","ts":"BIGINT"},"source":{"lsn":"BIGINT"},"op":"VARCHAR"}') AS env
+  FROM r WHERE v IS NOT NULL),
+latest AS (
+  SELECT COALESCE(env.after.id, env.before.id) AS id, env FROM e WHERE COALESCE(env.after.id, env.before.id) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY COALESCE(env.after.id, env.before.id) ORDER BY env.source.lsn DESC NULLS LAST) = 1),
+state AS (
+  SELECT id, env.after.order_id AS order_id, env.after.status AS status, make_timestamp(env.after.ts) AS ts
+  FROM latest WHERE env.op IS DISTINCT FROM 'd')
+"""
+
+AFTER_IMAGES_SQL = r"""
+WITH """ + _CHANGES + r"""
+SELECT env.after.id AS id, env.after.order_id AS order_id, env.after.status AS status,
+  make_timestamp(CAST(floor(env.after.ts / 1000000.0) AS BIGINT) * 1000000) AS ts_utc,
+  CAST(make_timestamp(CAST(floor(env.after.ts / 1000000.0) AS BIGINT) * 1000000) AS DATE) AS event_date
+FROM e WHERE env.after IS NOT NULL
+"""
+
+CURRENT_STATE_SQL = r"""
+WITH """ + _CHANGES + r"""
+SELECT id, order_id, status, ts FROM state
+"""
+
+ADVANCED_SQL = r"""
+WITH """ + _CHANGES + r"""
+SELECT id, order_id,
+  CASE WHEN id % 5 = 0 AND status = 'created' THEN 'processing' WHEN id % 5 = 0 AND status = 'processing' THEN 'shipped'
+       WHEN id % 5 = 0 AND status = 'shipped' THEN 'delivered' ELSE status END AS status,
+  CASE WHEN id % 5 = 0 AND status IN ('created', 'processing', 'shipped') THEN TIMESTAMP '2026-07-01 00:00:00' ELSE ts END AS ts
+FROM state
+"""
+
+WITHOUT_LATEST_SQL = r"""
+WITH """ + _CHANGES + r""",
+top AS (SELECT id FROM state WHERE ts IS NOT NULL ORDER BY ts DESC, id DESC LIMIT 1)
+SELECT id, order_id, status, ts FROM state WHERE id NOT IN (SELECT id FROM top)
+"""
+
+DURATIONS_SQL = r"""
+WITH """ + _CHANGES + r""",
+per AS (
+  SELECT COALESCE(env.after.id, env.before.id) AS id,
+    min(CASE WHEN env.op = 'c' THEN env.after.ts END) AS c, min(CASE WHEN env.after.status = 'delivered' THEN env.after.ts END) AS d
+  FROM e GROUP BY 1)
+SELECT id, make_timestamp(c) AS created_ts, make_timestamp(d) AS delivered_ts, (d - c) / 3600000000.0 AS hours
+FROM per WHERE c IS NOT NULL
+"""

@@ -528,3 +528,298 @@ def items_amount_widened(spark: SparkSession, root: str) -> DataFrame:
     tables.publish(raw(spark, root, "retail_order_items"), table)
     tables.retype(spark, table, "amount", "bigint")
     return tables.read_current(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what several of the jobs above return.
+# Each runs over the raw tables registered as views under their own names.
+
+ORDER_FINGERPRINT_SQL = r"""
+WITH lines AS (SELECT DISTINCT sk, bk, client, created_at, closed_at, uploaded_at FROM retail_orders),
+enc AS (
+  SELECT sk, uploaded_at, list_transform([CAST(sk AS VARCHAR), bk, CAST(client AS VARCHAR), created_at, closed_at],
+    lambda x: CASE WHEN x IS NULL THEN 'N;' ELSE 'V' || length(x) || ':' || x || ';' END) AS parts
+  FROM lines)
+SELECT sk, uploaded_at, md5(array_to_string(parts, '')) AS fingerprint FROM enc
+"""
+
+ORDER_INSTANTS_SQL = r"""
+WITH lines AS (SELECT DISTINCT sk, created_at, closed_at, uploaded_at FROM retail_orders)
+SELECT sk, uploaded_at,
+  CASE WHEN regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$')
+    THEN try_cast(CASE WHEN regexp_matches(created_at, '(Z|[+-]\d{2}:\d{2})$') THEN created_at ELSE created_at || 'Z' END AS TIMESTAMPTZ) END AS created_ts,
+  CASE WHEN regexp_matches(closed_at, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$')
+    THEN try_cast(CASE WHEN regexp_matches(closed_at, '(Z|[+-]\d{2}:\d{2})$') THEN closed_at ELSE closed_at || 'Z' END AS TIMESTAMPTZ) END AS closed_ts
+FROM lines
+"""
+
+SERVICE_MONTHS_SQL = r"""
+WITH p AS (SELECT * FROM retail_products QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT sk, service_time,
+  CASE WHEN regexp_matches(lower(trim(service_time)), '^[0-9]+ years?$')
+    THEN CAST(12 * CAST(regexp_extract(lower(trim(service_time)), '^([0-9]+)', 1) AS BIGINT) AS INTEGER) END AS months
+FROM p
+"""
+
+ITEMS_WITH_DEFAULTS_SQL = r"""
+SELECT DISTINCT sk, bk, order_id, product, amount, price, CAST(COALESCE(discount, 0) AS DECIMAL(4,2)) AS discount, uploaded_at
+FROM retail_order_items
+"""
+
+PRODUCT_REVENUE_SQL = r"""
+WITH items AS (SELECT * FROM retail_order_items QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+products AS (SELECT * FROM retail_products QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT CASE WHEN p.sk IS NULL THEN '' ELSE p.bk END AS id,
+  CAST(COALESCE(SUM(i.amount), 0) AS BIGINT) AS ordered_amount,
+  CAST(COALESCE(SUM(i.price * i.amount), 0) AS DECIMAL(38,2)) AS earned_total,
+  CAST(COALESCE(SUM(i.price * i.amount * i.discount), 0) AS DECIMAL(38,4)) AS discount_total
+FROM items i LEFT JOIN products p ON p.sk = i.product
+GROUP BY 1
+"""
+
+WAREHOUSE_MART_SQL = r"""
+WITH valid AS (SELECT * FROM retail_order_items WHERE amount > 0 AND price > 0 AND COALESCE(discount, 0) >= 0),
+items AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+products AS (SELECT * FROM retail_products QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT CASE WHEN p.sk IS NULL THEN '' ELSE p.bk END AS id,
+  CAST(COALESCE(SUM(i.amount), 0) AS BIGINT) AS ordered_amount,
+  CAST(COALESCE(SUM(i.price * i.amount), 0) AS DECIMAL(38,2)) AS earned_total,
+  CAST(COALESCE(SUM(i.price * i.amount * i.discount), 0) AS DECIMAL(38,4)) AS discount_total
+FROM items i LEFT JOIN products p ON p.sk = i.product
+GROUP BY 1
+"""
+
+REVENUE_ROLLUP_SQL = r"""
+SELECT * FROM (""" + PRODUCT_REVENUE_SQL + r""") r
+WHERE ordered_amount <> 0 OR earned_total <> 0 OR discount_total <> 0
+"""
+
+ITEM_SUMS_SQL = r"""
+SELECT product, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS amount_total,
+  CAST(COALESCE(SUM(price * amount), 0) AS DECIMAL(38,2)) AS gross_total
+FROM retail_order_items GROUP BY product
+HAVING COALESCE(SUM(amount), 0) <> 0 OR COALESCE(SUM(price * amount), 0) <> 0
+"""
+
+CURRENT_ITEMS_SQL = r"""
+SELECT * FROM retail_order_items QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1
+"""
+
+ORDERS_VERSIONS_SQL = r"""
+WITH lines AS (SELECT DISTINCT sk, bk, client, created_at, closed_at, uploaded_at FROM retail_orders),
+marked AS (
+  SELECT *, row_number() OVER w AS rn, lag(bk) OVER w AS p1, lag(client) OVER w AS p2,
+    lag(created_at) OVER w AS p3, lag(closed_at) OVER w AS p4
+  FROM lines WINDOW w AS (PARTITION BY sk ORDER BY uploaded_at))
+SELECT sk, bk, client, created_at, closed_at, uploaded_at FROM marked
+WHERE rn = 1 OR bk IS DISTINCT FROM p1 OR client IS DISTINCT FROM p2 OR created_at IS DISTINCT FROM p3
+   OR closed_at IS DISTINCT FROM p4
+"""
+
+ORDERS_INTERVALS_SQL = r"""
+WITH v AS (""" + ORDERS_VERSIONS_SQL + r""")
+SELECT sk, bk, client, created_at, closed_at, uploaded_at AS valid_from,
+  lead(uploaded_at) OVER (PARTITION BY sk ORDER BY uploaded_at) AS valid_to,
+  lead(uploaded_at) OVER (PARTITION BY sk ORDER BY uploaded_at) IS NULL AS is_current
+FROM v
+"""
+
+ORDERS_AS_OF_SQL = r"""
+SELECT * FROM retail_orders WHERE uploaded_at <= TIMESTAMPTZ '2026-06-15 12:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1
+"""
+
+ORDERS_UPSERT_SQL = r"""
+WITH t AS (SELECT * FROM retail_orders WHERE uploaded_at < TIMESTAMPTZ '2026-06-16 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+s AS (SELECT * FROM retail_orders WHERE uploaded_at >= TIMESTAMPTZ '2026-06-16 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+j AS (
+  SELECT COALESCE(s.sk, t.sk) AS sk, t.sk IS NOT NULL AS in_t, s.sk IS NOT NULL AS in_s,
+    t.bk AS tb, t.client AS tc, t.created_at AS tca, t.closed_at AS tcl,
+    s.bk AS sb, s.client AS sc, s.created_at AS sca, s.closed_at AS scl
+  FROM t FULL OUTER JOIN s ON t.sk = s.sk),
+a AS (
+  SELECT *, CASE WHEN NOT in_t THEN 'insert' WHEN NOT in_s THEN 'kept'
+    WHEN tb IS DISTINCT FROM sb OR tc IS DISTINCT FROM sc OR tca IS DISTINCT FROM sca OR tcl IS DISTINCT FROM scl
+    THEN 'update' ELSE 'unchanged' END AS action
+  FROM j)
+SELECT sk,
+  CASE WHEN action IN ('insert', 'update') THEN sb ELSE tb END AS bk,
+  CASE WHEN action IN ('insert', 'update') THEN sc ELSE tc END AS client,
+  CASE WHEN action IN ('insert', 'update') THEN sca ELSE tca END AS created_at,
+  CASE WHEN action IN ('insert', 'update') THEN scl ELSE tcl END AS closed_at,
+  action
+FROM a
+"""
+
+CLIENT_KEYS_SQL = r"""
+WITH n AS (SELECT regexp_replace(bk, '^\s+|\s+$', '', 'g') AS bk, uploaded_at FROM retail_clients),
+a AS (SELECT bk, min(uploaded_at) AS arrival FROM n WHERE bk IS NOT NULL AND bk <> '' GROUP BY bk)
+SELECT bk, CAST(row_number() OVER (ORDER BY arrival, bk) AS BIGINT) AS new_sk FROM a
+"""
+
+_PARSED_CREATED = r"""CASE WHEN regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$')
+    THEN try_cast(CASE WHEN regexp_matches(created_at, '(Z|[+-]\d{2}:\d{2})$') THEN created_at ELSE created_at || 'Z' END AS TIMESTAMPTZ) END"""
+
+CLIENT_SUMMARY_SQL = r"""
+WITH c AS (SELECT * FROM retail_clients QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+o AS (SELECT * FROM retail_orders QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+i AS (SELECT * FROM retail_order_items QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+po AS (SELECT sk, client, """ + _PARSED_CREATED + r""" AS cts FROM o WHERE client IS NOT NULL),
+agg AS (
+  SELECT po.client, count(DISTINCT po.sk) AS orders, count(i.sk) AS items, sum(i.price * i.amount) AS gross, min(po.cts) AS first_order_at
+  FROM po LEFT JOIN i ON i.order_id = po.sk GROUP BY po.client)
+SELECT c.sk AS client, CAST(COALESCE(agg.orders, 0) AS BIGINT) AS orders, CAST(COALESCE(agg.items, 0) AS BIGINT) AS items,
+  CAST(COALESCE(agg.gross, 0) AS DECIMAL(38,2)) AS gross, agg.first_order_at
+FROM c LEFT JOIN agg ON agg.client = c.sk
+"""
+
+FIRST_ORDERS_SQL = r"""
+WITH o AS (SELECT * FROM retail_orders QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+f AS (SELECT client, sk, """ + _PARSED_CREATED + r""" AS created_ts FROM o)
+SELECT client, sk, created_ts FROM f WHERE client IS NOT NULL AND created_ts IS NOT NULL
+QUALIFY created_ts = min(created_ts) OVER (PARTITION BY client)
+"""
+
+_CATEGORY_WALK = r"""
+cat AS (SELECT * FROM retail_categories QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+walk AS (
+  SELECT sk AS start, sk AS node, category AS parent, [sk] AS seen, [bk] AS labels FROM cat
+  UNION ALL
+  SELECT w.start, c.sk, c.category, list_append(w.seen, c.sk), list_append(w.labels, c.bk)
+  FROM walk w JOIN cat c ON c.sk = w.parent WHERE NOT list_contains(w.seen, c.sk)),
+ends AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY len(seen) DESC) = 1),
+chains AS (
+  SELECT e.start AS sk, e.node, e.seen, e.labels,
+    e.parent IS NULL AS at_root,
+    e.parent IS NOT NULL AND list_contains(e.seen, e.parent) AS cycle
+  FROM ends e)
+"""
+
+CATEGORY_PATHS_SQL = r"""
+WITH RECURSIVE """ + _CATEGORY_WALK + r"""
+SELECT sk,
+  CASE WHEN cycle THEN NULL ELSE node END AS root_sk,
+  CASE WHEN cycle THEN NULL ELSE CAST(len(seen) AS INTEGER) END AS depth,
+  CASE WHEN cycle THEN NULL ELSE NULLIF(array_to_string(list_filter(list_reverse(labels), lambda x: x IS NOT NULL), ' > '), '') END AS path,
+  NOT at_root AS broken
+FROM chains
+"""
+
+CATEGORY_REVENUE_SQL = r"""
+WITH RECURSIVE """ + _CATEGORY_WALK + r""",
+roots AS (SELECT sk AS category, CASE WHEN cycle THEN NULL ELSE node END AS root_sk FROM chains),
+i AS (SELECT * FROM retail_order_items QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+p AS (SELECT * FROM retail_products QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1),
+placed AS (SELECT i.*, r.root_sk FROM i LEFT JOIN p ON p.sk = i.product LEFT JOIN roots r ON r.category = p.category)
+SELECT placed.root_sk, cat.bk AS root_bk, CAST(count(*) AS BIGINT) AS items,
+  CAST(COALESCE(sum(amount), 0) AS BIGINT) AS units, CAST(COALESCE(sum(price * amount), 0) AS DECIMAL(38,2)) AS gross
+FROM placed LEFT JOIN cat ON cat.sk = placed.root_sk
+GROUP BY placed.root_sk, cat.bk
+"""
+
+LEAF_CATEGORIES_SQL = r"""
+WITH cat AS (SELECT * FROM retail_categories QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT sk, bk FROM cat c WHERE NOT EXISTS (SELECT 1 FROM cat d WHERE d.category = c.sk)
+"""
+
+ROW_COUNTS_SQL = r"""
+SELECT 'retail_categories' AS table_name, count(*) AS total_rows, count(sk) AS key_count, count(DISTINCT sk) AS distinct_keys FROM retail_categories
+UNION ALL SELECT 'retail_clients', count(*), count(sk), count(DISTINCT sk) FROM retail_clients
+UNION ALL SELECT 'retail_products', count(*), count(sk), count(DISTINCT sk) FROM retail_products
+UNION ALL SELECT 'retail_orders', count(*), count(sk), count(DISTINCT sk) FROM retail_orders
+UNION ALL SELECT 'retail_order_items', count(*), count(sk), count(DISTINCT sk) FROM retail_order_items
+"""
+
+LOAD_SUMMARY_SQL = r"""
+SELECT 'retail_categories' AS table_name, count(DISTINCT uploaded_at) AS loads, min(uploaded_at) AS first_load, max(uploaded_at) AS last_load FROM retail_categories
+UNION ALL SELECT 'retail_clients', count(DISTINCT uploaded_at), min(uploaded_at), max(uploaded_at) FROM retail_clients
+UNION ALL SELECT 'retail_products', count(DISTINCT uploaded_at), min(uploaded_at), max(uploaded_at) FROM retail_products
+UNION ALL SELECT 'retail_orders', count(DISTINCT uploaded_at), min(uploaded_at), max(uploaded_at) FROM retail_orders
+UNION ALL SELECT 'retail_order_items', count(DISTINCT uploaded_at), min(uploaded_at), max(uploaded_at) FROM retail_order_items
+"""
+
+LOAD_RECONCILIATION_SQL = r"""
+WITH l AS (
+  SELECT 'retail_categories' AS table_name, uploaded_at, count(*) AS lines, count(DISTINCT sk) AS distinct_keys FROM retail_categories GROUP BY uploaded_at
+  UNION ALL SELECT 'retail_clients', uploaded_at, count(*), count(DISTINCT sk) FROM retail_clients GROUP BY uploaded_at
+  UNION ALL SELECT 'retail_products', uploaded_at, count(*), count(DISTINCT sk) FROM retail_products GROUP BY uploaded_at
+  UNION ALL SELECT 'retail_orders', uploaded_at, count(*), count(DISTINCT sk) FROM retail_orders GROUP BY uploaded_at
+  UNION ALL SELECT 'retail_order_items', uploaded_at, count(*), count(DISTINCT sk) FROM retail_order_items GROUP BY uploaded_at)
+SELECT table_name, uploaded_at, lines, distinct_keys, CASE WHEN lines = distinct_keys THEN 'ok' ELSE 'mismatch' END AS status FROM l
+"""
+
+REPEATED_ITEM_LINES_SQL = r"""
+SELECT sk, uploaded_at, count(*) AS copies FROM retail_order_items GROUP BY sk, uploaded_at HAVING count(*) > 1
+"""
+
+ORDERS_SHARING_BK_SQL = r"""
+WITH o AS (SELECT * FROM retail_orders QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT * FROM o WHERE bk IS NOT NULL QUALIFY count(*) OVER (PARTITION BY bk) > 1
+"""
+
+PRODUCTS_CSV_SQL = r"""
+WITH p AS (SELECT * FROM retail_products QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1)
+SELECT sk, NULLIF(bk, '') AS bk, category, NULLIF(description, '') AS description, NULLIF(service_time, '') AS service_time FROM p
+UNION ALL
+SELECT sk, NULLIF(bk, '') AS bk, category, NULLIF(description, '') AS description, NULLIF(service_time, '') AS service_time FROM p
+"""
+
+TRUNCATE_RELOAD_SQL = r"""
+SELECT sk, bk, client, created_at, closed_at, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS uploaded_at
+FROM retail_orders WHERE uploaded_at = (SELECT max(uploaded_at) FROM retail_orders)
+"""
+
+AMOUNT_WIDENED_SQL = r"""
+SELECT sk, bk, order_id, product, CAST(amount AS BIGINT) AS amount, price, discount, uploaded_at FROM retail_order_items
+"""
+
+_CURRENT = "SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY sk ORDER BY uploaded_at DESC) = 1"
+
+STAR_ORPHANS_SQL = r"""
+WITH cat AS (""" + _CURRENT.format(t="retail_categories") + r"""),
+cl AS (""" + _CURRENT.format(t="retail_clients") + r"""),
+p AS (""" + _CURRENT.format(t="retail_products") + r"""),
+o AS (""" + _CURRENT.format(t="retail_orders") + r"""),
+i AS (""" + _CURRENT.format(t="retail_order_items") + r""")
+SELECT 'retail_categories' AS child_table, 'category' AS fk_column, sk, category AS missing_value FROM cat
+  WHERE category IS NOT NULL AND category NOT IN (SELECT sk FROM cat)
+UNION ALL SELECT 'retail_products', 'category', sk, category FROM p WHERE category IS NOT NULL AND category NOT IN (SELECT sk FROM cat)
+UNION ALL SELECT 'retail_orders', 'client', sk, client FROM o WHERE client IS NOT NULL AND client NOT IN (SELECT sk FROM cl)
+UNION ALL SELECT 'retail_order_items', 'order_id', sk, order_id FROM i WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT sk FROM o)
+UNION ALL SELECT 'retail_order_items', 'product', sk, product FROM i WHERE product IS NOT NULL AND product NOT IN (SELECT sk FROM p)
+"""
+
+STAR_VIOLATIONS_SQL = r"""
+WITH cat AS (""" + _CURRENT.format(t="retail_categories") + r"""),
+cl AS (""" + _CURRENT.format(t="retail_clients") + r"""),
+p AS (""" + _CURRENT.format(t="retail_products") + r"""),
+o AS (""" + _CURRENT.format(t="retail_orders") + r"""),
+i AS (""" + _CURRENT.format(t="retail_order_items") + r"""),
+v AS (
+  SELECT 'retail_categories' AS table_name, sk, 'not_null' AS rule FROM cat WHERE sk IS NULL OR bk IS NULL
+  UNION ALL SELECT 'retail_clients', sk, 'not_null' FROM cl WHERE sk IS NULL OR bk IS NULL
+  UNION ALL SELECT 'retail_products', sk, 'not_null' FROM p WHERE sk IS NULL OR bk IS NULL OR category IS NULL OR service_time IS NULL
+  UNION ALL SELECT 'retail_orders', sk, 'not_null' FROM o WHERE sk IS NULL OR bk IS NULL OR client IS NULL OR created_at IS NULL
+  UNION ALL SELECT 'retail_order_items', sk, 'not_null' FROM i WHERE sk IS NULL OR bk IS NULL OR order_id IS NULL OR product IS NULL OR amount IS NULL OR price IS NULL
+  UNION ALL SELECT 'retail_clients', sk, 'unique' FROM cl WHERE inn IS NOT NULL QUALIFY count(*) OVER (PARTITION BY inn) > 1
+  UNION ALL SELECT 'retail_clients', sk, 'unique' FROM cl WHERE ogrn IS NOT NULL QUALIFY count(*) OVER (PARTITION BY ogrn) > 1
+  UNION ALL SELECT 'retail_orders', sk, 'unique' FROM o WHERE bk IS NOT NULL QUALIFY count(*) OVER (PARTITION BY bk) > 1
+  UNION ALL SELECT child_table, sk, 'reference' FROM (""" + STAR_ORPHANS_SQL + r""")
+  UNION ALL SELECT 'retail_order_items', sk, 'check' FROM i
+    WHERE amount <= 0 OR price <= 0 OR COALESCE(discount, 0) < 0 OR COALESCE(discount, 0) >= 1
+  UNION ALL SELECT 'retail_clients', sk, 'width' FROM cl WHERE length(inn) > 12 OR length(ogrn) > 15)
+SELECT DISTINCT table_name, sk, rule FROM v
+"""
+
+STAR_REPORT_SQL = r"""
+WITH v AS (""" + STAR_VIOLATIONS_SQL + r"""),
+grid AS (
+  SELECT t.table_name, r.rule FROM
+    (VALUES ('retail_categories'), ('retail_clients'), ('retail_products'), ('retail_orders'), ('retail_order_items')) t(table_name),
+    (VALUES ('not_null'), ('unique'), ('reference'), ('check'), ('width')) r(rule))
+SELECT g.table_name, g.rule, CAST(count(v.rule) AS BIGINT) AS violations
+FROM grid g LEFT JOIN v ON v.table_name = g.table_name AND v.rule = g.rule
+GROUP BY g.table_name, g.rule
+"""

@@ -50,3 +50,23 @@ def recent_failures(records: DataFrame, window: str = "1 hour", k: int = 50) ->
 
 def recent_errors(spark: SparkSession, root: str) -> DataFrame:
     return recent_failures(raw(spark, root, "topic_messages"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+
+PARTITION_OFFSETS_SQL = r"""
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+  max("offset") - min("offset") + 1 - count(*) AS gaps, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+RECENT_ERRORS_SQL = r"""
+WITH t AS (SELECT topic, "partition", "offset", "timestamp",
+             CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v FROM topic_messages),
+f AS (SELECT topic, "partition", "offset", "timestamp" FROM t WHERE COALESCE(json_type(v) = 'OBJECT', false) = false),
+m AS (SELECT max("timestamp") AS as_of FROM f)
+SELECT topic, "partition", "offset", "timestamp" FROM f, m
+WHERE "timestamp" >= as_of - INTERVAL 1 HOUR AND "timestamp" <= as_of
+ORDER BY "timestamp" DESC, topic, "partition", "offset" LIMIT 50
+"""
