@@ -120,16 +120,3 @@ SELECT COALESCE(max(ts), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS mark, count(*)
 INVENTORY_SQL = r"""
 SELECT CAST(ts AS DATE) AS event_date, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM app_installs GROUP BY 1
 """
-
-SECOND_RUN_SQL = r"""
-SELECT user_id, os, ts, CAST(ts AS DATE) AS event_date FROM app_installs
-WHERE ts > (SELECT max(ts) FROM app_installs WHERE ts < TIMESTAMPTZ '2026-06-16 00:00:00+00')
-"""
-
-JDBC_SCAN_SQL = r"""
-SELECT user_id, os, ts FROM app_installs WHERE ts > TIMESTAMPTZ '2026-06-15 00:00:00+00'
-"""
-
-MAX_DATE_SQL = r"""
-SELECT max(CAST(ts AS DATE)) AS max_date FROM app_installs
-"""
