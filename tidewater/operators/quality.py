@@ -78,6 +78,8 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name not in tables:
             continue
         for ref in rules.references:
+            if ref.parent not in tables:
+                continue
             child = tables[name].where(F.col(ref.column).isNotNull())
             parent = tables[ref.parent].select(F.col("sk").alias(ref.column))
             orphans = child.join(parent, ref.column, "left_anti")
@@ -89,6 +91,10 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.col(ref.column).cast("bigint").alias("missing_value"),
                 )
             )
+    if not parts:
+        any_table = next(iter(tables.values()))
+        schema = "child_table string, fk_column string, sk bigint, missing_value bigint"
+        return any_table.sparkSession.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

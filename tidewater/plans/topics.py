@@ -37,13 +37,17 @@ def undecodable(records: DataFrame) -> DataFrame:
 def recent_failures(records: DataFrame, window: str = "1 hour", k: int = 50) -> DataFrame:
     """The ``k`` newest undecodable messages within ``window`` of the newest failure.
 
-    Ordered newest first, ties by topic, partition and offset. The top-k runs as a
-    per-task top-k and a merge of k rows per task.
+    The newest failure time is read first as one value; the window then becomes a
+    literal time filter that the record scan can use to skip data. Ordered newest
+    first, ties by topic, partition and offset; the top-k runs as a per-task top-k
+    and a merge of k rows per task.
     """
     failed = undecodable(records).select("topic", "partition", "offset", "timestamp")
-    newest = failed.agg(F.max("timestamp").alias("_as_of"))
-    recent = failed.join(F.broadcast(newest), F.col("timestamp") >= F.col("_as_of") - F.expr(f"INTERVAL {window}"))
-    recent = recent.where(F.col("timestamp") <= F.col("_as_of")).drop("_as_of")
+    as_of = failed.agg(F.max("timestamp")).first()[0]
+    if as_of is None:
+        return failed.limit(0)
+    moment = F.lit(as_of).cast("timestamp")
+    recent = failed.where((F.col("timestamp") >= moment - F.expr(f"INTERVAL {window}")) & (F.col("timestamp") <= moment))
     ordered = recent.orderBy(F.col("timestamp").desc(), "topic", "partition", "offset")
     return ordered.limit(k)
 
