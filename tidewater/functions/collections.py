@@ -1,0 +1,26 @@
+"""Helpers over JSON objects and calendar arithmetic."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_total(c: Column | str) -> Column:
+    """Sum of the numeric values of a JSON object held as text, per row.
+
+    Non-numeric values count as NULL and are skipped; malformed text gives NULL.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    values = F.map_values(F.from_json(c, "map<string,string>"))
+    numbers = F.filter(F.transform(values, lambda v: v.try_cast("double")), lambda v: v.isNotNull())
+    return F.when(values.isNotNull(), F.aggregate(numbers, F.lit(0.0), lambda acc, v: acc + v))
+
+
+def shift(ts: Column | str, months: Column | int = 0, micros: Column | int = 0) -> Column:
+    """Move an instant by calendar months (end-of-month aware) and by exact microseconds."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    months = F.lit(months) if isinstance(months, int) else months
+    micros = F.lit(micros) if isinstance(micros, int) else micros
+    moved = ts + F.make_ym_interval(F.lit(0), months.cast("int"))
+    return F.timestamp_micros(F.unix_micros(moved) + micros.cast("bigint"))

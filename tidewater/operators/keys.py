@@ -25,14 +25,19 @@ def assign_dense_keys(
     """
     order_by = list(order_by)
     n = buckets or max(1, int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = new.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
-    within = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)))
+    # One shuffle: contiguous ranges of the ordering, each sorted in its own task.
+    ranged = new.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # monotonically_increasing_id() is (partition index << 33) + position within the task,
+    # so both the range and the position come out of it without another shuffle.
+    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_range", F.shiftright(F.col("_mid"), 33))
+    ranged = ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_range"), 33) + 1)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
     # ``offsets`` holds one row per range, a bounded size fixed by ``n``.
-    numbered = within.join(F.broadcast(offsets), "_range")
+    numbered = ranged.join(F.broadcast(offsets), "_range")
     key = F.lit(start_after) + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos")
     return numbered.select(*new.columns, key.cast("bigint").alias(out))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.catalog import STAR_RULES, TableRules
+from tidewater.operators.joins import join_lookup
 
 RULES = ("not_null", "unique", "reference", "check", "width")
 
@@ -61,13 +62,27 @@ def _unique_rule(df: DataFrame, rules: TableRules) -> DataFrame | None:
     for column in ("sk",) + tuple(rules.unique):
         keyed = df.where(F.col(column).isNotNull())
         clashes = keyed.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(column)
-        parts.append(keyed.join(clashes, column, "left_semi").select("sk"))
+        parts.append(join_lookup(keyed, clashes, column, how="left_semi").select("sk"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct().withColumn("rule", F.lit("unique"))
 
 
+def missing_references(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no parent key.
+
+    The distinct reference values are found first (a partial aggregate, so a value
+    carried by a third of all rows collapses before the shuffle) and checked against
+    the parents; only the missing values, joined back with a size-checked broadcast,
+    ever meet the child rows, which are therefore never shuffled by a skewed key.
+    """
+    refs = child.where(F.col(column).isNotNull())
+    values = refs.select(column).distinct()
+    missing = values.join(parent_keys.select(F.col("sk").alias(column)), column, "left_anti")
+    return join_lookup(refs, missing, column, how="left_semi")
+
+
 def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key.
 
@@ -80,9 +95,7 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         for ref in rules.references:
             if ref.parent not in tables:
                 continue
-            child = tables[name].where(F.col(ref.column).isNotNull())
-            parent = tables[ref.parent].select(F.col("sk").alias(ref.column))
-            orphans = child.join(parent, ref.column, "left_anti")
+            orphans = missing_references(tables[name], ref.column, tables[ref.parent])
             parts.append(
                 orphans.select(
                     F.lit(name).alias("child_table"),

@@ -84,7 +84,8 @@ def stage_table(spark: SparkSession, lines: DataFrame, name: str, staging: str)
     path = f"{staging}/{name}"
     history = spark.read.parquet(path) if storage.exists(spark, f"{path}/_SUCCESS") else None
     added = change_versions(lines, ["sk"], attributes(name), history=history)
-    added = added.checkpoint()
+    # The history's file list is fixed when the plan is built, so appending to the
+    # folder being read is safe; new files only become visible at job commit.
     added.write.mode("append").parquet(path)
     return added
 

@@ -129,9 +129,10 @@ def discover_batches(
     )
 
 
-def file_inventory(df: DataFrame, partition_col: str, ts_col: str) -> DataFrame:
-    """Row count and time range per stored partition of a partitioned table."""
-    return df.groupBy(partition_col).agg(
+def file_inventory(df: DataFrame, partition_col: str | None, ts_col: str) -> DataFrame:
+    """Row count and time range per stored partition (or per file when ``partition_col`` is None)."""
+    key = F.col("_metadata.file_path").alias("file_path") if partition_col is None else F.col(partition_col)
+    return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(ts_col).alias(f"first_{ts_col}"),
         F.max(ts_col).alias(f"last_{ts_col}"),
