@@ -291,7 +291,8 @@ def test_warehouse_rerun_appends_nothing(spark):
     root = os.path.join(data_dir(), "sf0.01")
     work = new_workspace(spark, "wh")
     first = retail.load_warehouse(spark, root, f"{work}/stg", f"{work}/prod").collect()
-    sizes = {t: spark.read.parquet(f"{work}/stg/{t}").count() for t in ("retail_orders", "retail_order_items")}
+    names = ("retail_orders", "retail_order_items", "retail_order_items_quarantine")
+    sizes = {t: spark.read.parquet(f"{work}/stg/{t}").count() for t in names}
     second = retail.load_warehouse(spark, root, f"{work}/stg", f"{work}/prod").collect()
     assert sorted(first) == sorted(second)
     assert sizes == {t: spark.read.parquet(f"{work}/stg/{t}").count() for t in sizes}

@@ -90,6 +90,14 @@ def stage_table(spark: SparkSession, lines: DataFrame, name: str, staging: str)
     return added
 
 
+def quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> None:
+    """Append rejected lines not quarantined before, so a rerun adds no copies."""
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        seen = spark.read.parquet(path).select("sk", "uploaded_at")
+        rejected = rejected.join(seen, ["sk", "uploaded_at"], "left_anti")
+    rejected.write.mode("append").parquet(path)
+
+
 def load_warehouse(spark: SparkSession, raw_root: str, staging: str, mart: str, raw_reader=None) -> DataFrame:
     """Raw extracts to staging history with fingerprints, then the product revenue mart.
 
@@ -103,7 +111,7 @@ def load_warehouse(spark: SparkSession, raw_root: str, staging: str, mart: str,
         lines = reader(name)
         if name == "retail_order_items":
             valid = item_is_valid(lines)
-            lines.where(~valid).write.mode("append").parquet(f"{staging}/{name}_quarantine")
+            quarantine(spark, lines.where(~valid), f"{staging}/{name}_quarantine")
             lines = lines.where(valid)
         stage_table(spark, lines, name, staging)
     items = latest_rows(spark.read.parquet(f"{staging}/retail_order_items"))
