@@ -324,3 +324,68 @@ def test_dirty_star_writes_nothing(spark):
     with pytest.raises(QualityError):
         retail.load_star(spark, root, target)
     assert not storage.exists(spark, target)
+
+
+def _restartable_jobs(spark, root, work):
+    folder, name = os.path.join(root, "quake_pages.parquet").rsplit("/", 1)
+    return {
+        "clickstream": (
+            lambda: clickstream.land_clickstream(clickstream.click_records(spark, root, True), f"{work}/t", f"{work}/c"),
+            lambda: spark.read.parquet(f"{work}/t").count(),
+        ),
+        "quake_pages": (
+            lambda: quakes.ingest_new_pages(spark, folder, f"{work}/t", f"{work}/c", name_filter=name),
+            lambda: spark.read.parquet(f"{work}/t").count(),
+        ),
+        "state_merge": (
+            lambda: jobs.merge_changes_stream(spark, order_events.change_records(spark, root, True), f"{work}/t", f"{work}/c"),
+            lambda: sorted(tuple(r) for r in tables.read_current(spark, f"{work}/t").collect()),
+        ),
+        "rollup": (
+            lambda: clickstream.run_daily_rollup(spark, root, f"{work}/t", f"{work}/c"),
+            lambda: sorted(tuple(r) for r in tables.read_current(spark, f"{work}/t").collect()),
+        ),
+    }
+
+
+@pytest.mark.parametrize("kind", ["clickstream", "quake_pages", "state_merge", "rollup"])
+def test_restart_from_checkpoint_adds_nothing(spark, kind):
+    root = os.path.join(data_dir(), "sf0.01")
+    work = new_workspace(spark, f"restart-{kind}")
+    start, observe = _restartable_jobs(spark, root, work)[kind]
+    jobs.run(start())
+    first = observe()
+    jobs.run(start())
+    assert observe() == first
+
+
+def test_replaying_rollup_batches_changes_nothing(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    ledger = f"{new_workspace(spark, 'ledger')}/ledger"
+    contributions = retail.item_contributions(raw_items(spark, root))
+    retail.fold_batches(contributions, ledger)
+    products = retail.current(spark, root, "retail_products")
+    once = sorted(retail.rollup_summary(spark, ledger, products).collect())
+    retail.fold_batches(contributions.where(F.col("batch_date") == F.lit("2026-06-10").cast("date")), ledger)
+    assert sorted(retail.rollup_summary(spark, ledger, products).collect()) == once
+
+
+def raw_items(spark, root):
+    from tidewater.plans.common import raw
+
+    return raw(spark, root, "retail_order_items")
+
+
+def test_history_and_state_merges_are_idempotent(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    work = new_workspace(spark, "idempotent")
+    lines = raw_items(spark, root).sparkSession.read.parquet(os.path.join(root, "retail_orders.parquet"))
+    retail.append_history(spark, lines, f"{work}/h", retail.ORDER_ATTRS)
+    size = spark.read.parquet(f"{work}/h").count()
+    retail.append_history(spark, lines, f"{work}/h", retail.ORDER_ATTRS)
+    assert spark.read.parquet(f"{work}/h").count() == size
+    records = order_events.change_records(spark, root)
+    jobs.merge_changes(spark, f"{work}/s", records)
+    once = sorted(tuple(r) for r in tables.read_current(spark, f"{work}/s").collect())
+    jobs.merge_changes(spark, f"{work}/s", records)
+    assert sorted(tuple(r) for r in tables.read_current(spark, f"{work}/s").collect()) == once

@@ -70,10 +70,9 @@ def land_clickstream(records: DataFrame, path: str, checkpoint: str, **trigger):
 
 
 def clickstream_table(spark: SparkSession, root: str) -> DataFrame:
-    """Land the clickstream topic as a restartable stream, run it twice, read the table back."""
+    """Land the clickstream topic as a restartable stream until caught up; read the table back."""
     work = new_workspace(spark, "clickstream")
-    for _ in range(2):
-        jobs.run(land_clickstream(click_records(spark, root, streaming=True), f"{work}/table", f"{work}/checkpoint"))
+    jobs.run(land_clickstream(click_records(spark, root, streaming=True), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table").select(*LANDED_COLUMNS)
 
 
@@ -184,13 +183,17 @@ def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def daily_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-day, per-event-type counts maintained by a restartable streaming rollup."""
     work = new_workspace(spark, "click-rollup")
-    for _ in range(2):
-        ev = timed_events(spark, root, streaming=True)
-        keyed = ev.select("event_date", F.coalesce(F.col("ev.event_params.event_type"), F.lit("")).alias("event_type"))
-        jobs.run(jobs.rollup_stream(spark, keyed, ["event_date", "event_type"], f"{work}/rollup", f"{work}/checkpoint"))
+    jobs.run(run_daily_rollup(spark, root, f"{work}/rollup", f"{work}/checkpoint"))
     return tables.read_current(spark, f"{work}/rollup").select("event_date", "event_type", F.col("events").cast("bigint"))
 
 
+def run_daily_rollup(spark: SparkSession, root: str, table: str, checkpoint: str, **trigger):
+    """Start the streaming per-day, per-event-type rollup of the clickstream topic."""
+    ev = timed_events(spark, root, streaming=True)
+    keyed = ev.select("event_date", F.coalesce(F.col("ev.event_params.event_type"), F.lit("")).alias("event_type"))
+    return jobs.rollup_stream(spark, keyed, ["event_date", "event_type"], table, checkpoint, **trigger)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables registered under their names.
 

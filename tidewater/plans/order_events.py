@@ -23,13 +23,9 @@ def change_records(spark: SparkSession, root: str, streaming: bool = False) -> D
 
 
 def lake_after_images(spark: SparkSession, root: str) -> DataFrame:
-    """Land creates and updates into a date-partitioned lake table as a restartable stream.
-
-    The stream runs twice against the same checkpoint; the second run adds nothing.
-    """
+    """Land creates and updates into a date-partitioned lake table as a restartable stream."""
     work = new_workspace(spark, "cdc")
-    for _ in range(2):
-        jobs.run(jobs.land_changes(change_records(spark, root, streaming=True), f"{work}/order_events", f"{work}/checkpoint"))
+    jobs.run(jobs.land_changes(change_records(spark, root, streaming=True), f"{work}/order_events", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/order_events").select("id", "order_id", "status", "ts_utc", "event_date")
 
 
@@ -40,20 +36,17 @@ def current_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_current_events(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all change records into a stored state table, then merge them again (a no-op)."""
+    """Merge all change records into a stored state table and read its live rows."""
     state = f"{new_workspace(spark, 'order-events')}/state"
-    records = change_records(spark, root)
-    jobs.merge_changes(spark, state, records)
-    jobs.merge_changes(spark, state, records)
+    jobs.merge_changes(spark, state, change_records(spark, root))
     return changes.current_state(tables.read_current(spark, state))
 
 
 def streamed_current_events(spark: SparkSession, root: str) -> DataFrame:
-    """Current state kept by a streaming merge, one micro-batch per record file, run twice."""
+    """Current state kept by a streaming merge of the change topic."""
     work = new_workspace(spark, "order-events-stream")
-    for _ in range(2):
-        stream = change_records(spark, root, streaming=True)
-        jobs.run(jobs.merge_changes_stream(spark, stream, f"{work}/state", f"{work}/checkpoint"))
+    stream = change_records(spark, root, streaming=True)
+    jobs.run(jobs.merge_changes_stream(spark, stream, f"{work}/state", f"{work}/checkpoint"))
     return changes.current_state(tables.read_current(spark, f"{work}/state"))
 
 

@@ -141,18 +141,19 @@ def orders_versions(spark: SparkSession, root: str) -> DataFrame:
 def orders_history(spark: SparkSession, root: str) -> DataFrame:
     """Append-only order history: new or changed versions only, stored with fingerprints.
 
-    The history is written once over all loads and then the same loads are applied
-    again, which must add nothing.
+    Later runs pass the stored history, so loads already applied add nothing.
     """
-    work = new_workspace(spark, "orders-history")
-    lines = raw(spark, root, "retail_orders")
-    path = f"{work}/orders"
-    change_versions(lines, ["sk"], ORDER_ATTRS).write.parquet(path)
-    again = change_versions(lines, ["sk"], ORDER_ATTRS, history=spark.read.parquet(path))
-    again.write.mode("append").parquet(path)
+    path = f"{new_workspace(spark, 'orders-history')}/orders"
+    append_history(spark, raw(spark, root, "retail_orders"), path, ORDER_ATTRS)
     return spark.read.parquet(path).select(*SCHEMAS["retail_orders"].fieldNames())
 
 
+def append_history(spark: SparkSession, lines: DataFrame, path: str, attrs) -> None:
+    """Append the new and changed versions of ``lines`` to the history at ``path``."""
+    history = spark.read.parquet(path) if storage.exists(spark, f"{path}/_SUCCESS") else None
+    change_versions(lines, ["sk"], attrs, history=history).write.mode("append").parquet(path)
+
+
 def orders_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of each order version, for joins by time."""
     versions = orders_versions(spark, root).drop("fingerprint")
@@ -250,12 +251,9 @@ def rollup_summary(spark: SparkSession, ledger: str, products: DataFrame) -> Dat
 
 
 def revenue_rollup_report(spark: SparkSession, root: str) -> DataFrame:
-    """Fold every load's item changes into the revenue summary; replaying the loads changes nothing."""
-    work = new_workspace(spark, "revenue-rollup")
-    ledger = f"{work}/ledger"
-    contributions = item_contributions(raw(spark, root, "retail_order_items")).checkpoint()
-    fold_batches(contributions, ledger)
-    fold_batches(contributions, ledger)
+    """Fold every load's item changes into the revenue summary (replaying a batch changes nothing)."""
+    ledger = f"{new_workspace(spark, 'revenue-rollup')}/ledger"
+    fold_batches(item_contributions(raw(spark, root, "retail_order_items")), ledger)
     return rollup_summary(spark, ledger, current(spark, root, "retail_products"))
 
 
