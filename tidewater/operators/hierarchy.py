@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def leaves(df: DataFrame, id_col: str = "sk", parent_col: str = "category") -> DataFrame:
     """Rows whose id is no other row's parent (self anti join)."""
@@ -63,8 +65,8 @@ def resolve_paths(
         )
         rounds += 1
         if rounds % checkpoint_every == 0:
-            chains = chains.checkpoint()
-            done = done.checkpoint()
+            chains = materialize(chains, "chains")
+            done = materialize(done, "chains-done")
         if chains.isEmpty():
             break
     depth = F.size("seen")

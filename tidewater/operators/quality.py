@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.catalog import STAR_RULES, TableRules
-from tidewater.operators.joins import join_lookup
+from tidewater.operators.joins import BROADCAST_ROW_LIMIT
+from tidewater.session import materialize
 
 RULES = ("not_null", "unique", "reference", "check", "width")
 
@@ -58,59 +59,80 @@ def _row_rules(df: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _unique_rule(df: DataFrame, rules: TableRules) -> DataFrame | None:
+    """Rows whose key or unique column value is shared with another row (NULLs never clash).
+
+    A count over a window partitioned by the value finds every row of a clash in one
+    shuffle; values of a key or unique column are near-unique, so no partition is hot.
+    """
     parts = []
     for column in ("sk",) + tuple(rules.unique):
-        keyed = df.where(F.col(column).isNotNull())
-        clashes = keyed.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(column)
-        parts.append(join_lookup(keyed, clashes, column, how="left_semi").select("sk"))
+        keyed = df.where(F.col(column).isNotNull()).select("sk", column)
+        counted = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(column)))
+        parts.append(counted.where(F.col("_n") > 1).select("sk"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct().withColumn("rule", F.lit("unique"))
 
 
-def missing_references(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent key.
+def _references(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
+    return [
+        (name, ref.column, ref.parent)
+        for name, rules in STAR_RULES.items()
+        if name in tables
+        for ref in rules.references
+        if ref.parent in tables
+    ]
+
 
-    The distinct reference values are found first (a partial aggregate, so a value
-    carried by a third of all rows collapses before the shuffle) and checked against
-    the parents; only the missing values, joined back with a size-checked broadcast,
-    ever meet the child rows, which are therefore never shuffled by a skewed key.
+def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(child_table, fk_column, value) for every non-NULL reference value that has no parent key.
+
+    All references are settled by one aggregation: child values and parent keys are
+    tagged with their reference, grouped by (reference, value), and values never seen
+    as a parent key remain. The aggregate combines map-side, so a value carried by a
+    third of all rows becomes one row per task before the single shuffle.
     """
-    refs = child.where(F.col(column).isNotNull())
-    values = refs.select(column).distinct()
-    missing = values.join(parent_keys.select(F.col("sk").alias(column)), column, "left_anti")
-    return join_lookup(refs, missing, column, how="left_semi")
+    parts = []
+    for name, column, parent in _references(tables):
+        ref = [F.lit(name).alias("child_table"), F.lit(column).alias("fk_column")]
+        values = tables[name].where(F.col(column).isNotNull())
+        parts.append(values.select(*ref, F.col(column).cast("bigint").alias("value"), F.lit(False).alias("_parent")))
+        keys = tables[parent].where(F.col("sk").isNotNull())
+        parts.append(keys.select(*ref, F.col("sk").cast("bigint").alias("value"), F.lit(True).alias("_parent")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    seen = out.groupBy("child_table", "fk_column", "value").agg(F.max("_parent").alias("_has_parent"))
+    return seen.where(~F.col("_has_parent")).drop("_has_parent")
 
 
 def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key.
 
-    Columns: child_table, fk_column, sk, missing_value.
+    Columns: child_table, fk_column, sk, missing_value. The missing values of all
+    references are found in one job and joined back to the child rows with a
+    size-checked broadcast, so child rows are never shuffled by a skewed key.
     """
-    parts = []
-    for name, rules in STAR_RULES.items():
-        if name not in tables:
-            continue
-        for ref in rules.references:
-            if ref.parent not in tables:
-                continue
-            orphans = missing_references(tables[name], ref.column, tables[ref.parent])
-            parts.append(
-                orphans.select(
-                    F.lit(name).alias("child_table"),
-                    F.lit(ref.column).alias("fk_column"),
-                    F.col("sk"),
-                    F.col(ref.column).cast("bigint").alias("missing_value"),
-                )
-            )
-    if not parts:
+    refs = _references(tables)
+    if not refs:
         any_table = next(iter(tables.values()))
         schema = "child_table string, fk_column string, sk bigint, missing_value bigint"
         return any_table.sparkSession.createDataFrame([], schema)
+    missing = materialize(missing_values(tables), "missing-references")
+    small = missing.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    parts = []
+    for name, column, _parent in refs:
+        wanted = missing.where((F.col("child_table") == name) & (F.col("fk_column") == column)).select(
+            F.col("value").alias("missing_value")
+        )
+        wanted = F.broadcast(wanted) if small else wanted
+        child = tables[name].where(F.col(column).isNotNull()).select("sk", F.col(column).cast("bigint").alias("missing_value"))
+        orphans = child.join(wanted, "missing_value", "left_semi")
+        parts.append(orphans.select(F.lit(name).alias("child_table"), F.lit(column).alias("fk_column"), "sk", "missing_value"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

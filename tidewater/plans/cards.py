@@ -20,6 +20,7 @@ from tidewater.plans.common import raw
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
 from tidewater.sources.files import read_csv
+from tidewater.session import materialize
 
 MART_NAME = "debit_cards"
 # Status text of an issued card, compared exactly.
@@ -113,7 +114,7 @@ def run_card_mart(
     built day to ``<out_root>/audit``. Returns the built rows.
     """
     days = day_range(first, last or first)
-    mart = build_card_mart(*card_inputs(spark, raw_root, days)).checkpoint()
+    mart = materialize(build_card_mart(*card_inputs(spark, raw_root, days)), "card-mart")
     tables.write_csv(
         mart.withColumn("partition_date", F.col("load_date")),
         f"{out_root}/{MART_NAME}",
@@ -160,7 +161,7 @@ def publish_mart(
         new = mart.join(present, "load_date", "left_anti")
     else:
         new = mart
-    new = new.checkpoint()
+    new = materialize(new, "card-mart-new")
     new.write.mode("append").partitionBy("load_date").parquet(target)
     counts = day_counts(spark, new, days)
     log_loads(spark, counts, audit_path, created_at)

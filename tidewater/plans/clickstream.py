@@ -14,6 +14,7 @@ from tidewater.session import new_workspace
 from tidewater.sinks import tables
 from tidewater.sources.topics import topic_records
 from tidewater.streaming import jobs
+from tidewater.session import materialize
 
 TOPIC = "music_clickstream"
 LANDED_COLUMNS = (
@@ -107,7 +108,8 @@ def republished_clickstream(spark: SparkSession, root: str) -> DataFrame:
     landed = flatten_clickstream(present.drop("ev", "ok")).withColumnRenamed("kafka_partition", "_p")
     out = landed.select(
         F.col("_p").cast("int").alias("partition"), F.col("kafka_offset").alias("offset"), encode_events(landed).alias("value")
-    ).checkpoint()
+    )
+    out = materialize(out, "encoded")
     write_topic(
         out.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")),
         f"{new_workspace(spark, 'topic')}/{TOPIC}_encoded",

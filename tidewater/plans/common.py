@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.catalog import RETAIL_TABLES, read_source
 from tidewater.operators.versions import latest_rows
+from tidewater.session import materialize
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,8 +19,24 @@ def current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return latest_rows(read_source(spark, root, name), ["sk"], ["uploaded_at"])
 
 
-def current_star(spark: SparkSession, root: str, tables=RETAIL_TABLES) -> dict[str, DataFrame]:
-    return {name: current(spark, root, name) for name in tables}
+def current_star(spark: SparkSession, root: str, tables=RETAIL_TABLES, stored: bool = False) -> dict[str, DataFrame]:
+    """Current image of each table; ``stored`` writes them once for jobs that read them many times."""
+    images = {name: current(spark, root, name) for name in tables}
+    if stored:
+        images = run_parallel({name: (lambda df=df, name=name: materialize(df, name)) for name, df in images.items()})
+    return images
+
+
+def run_parallel(tasks: dict, workers: int = 5) -> dict:
+    """Run independent Spark actions from several threads so their jobs share the cluster.
+
+    Each task is a callable; results are returned by name and the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(workers, max(len(tasks), 1))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def utc(text: str) -> Column:

@@ -11,6 +11,7 @@ from tidewater.plans.common import raw, utc
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
 from tidewater.sources.files import file_inventory, read_table
+from tidewater.session import materialize
 
 INSTALL_COLUMNS = ("user_id", "os", "ts")
 
@@ -40,7 +41,7 @@ def copy_after_mark(spark: SparkSession, source: DataFrame, path: str, ts_col: s
     """
     mark = target_mark(spark, path, ts_col)
     rows = source if mark is None else source.where(F.col(ts_col) > F.lit(mark))
-    rows = rows.checkpoint()
+    rows = materialize(rows, "copy")
     tables.append_by_date(rows, path, ts_col)
     return rows.withColumn("event_date", utc_date(ts_col))
 

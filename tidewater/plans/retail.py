@@ -18,10 +18,11 @@ from tidewater.operators import aggregates, hierarchy, quality
 from tidewater.operators.keys import assign_dense_keys
 from tidewater.operators.upsert import upsert
 from tidewater.operators.versions import change_versions, first_rows, latest_rows, rows_as_of, validity_intervals
-from tidewater.plans.common import current, current_star, distinct_lines, raw, utc
+from tidewater.plans.common import current, current_star, distinct_lines, raw, run_parallel, utc
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
 from tidewater.sources.files import CSV_TIMESTAMP_FORMAT, csv_options
+from tidewater.session import materialize
 
 ORDER_ATTRS = ("bk", "client", "created_at", "closed_at")
 
@@ -107,13 +108,17 @@ def load_warehouse(spark: SparkSession, raw_root: str, staging: str, mart: str,
     rerunning over the same raw lines appends nothing.
     """
     reader = raw_reader or (lambda name: raw(spark, raw_root, name))
-    for name in RETAIL_TABLES:
+
+    def stage(name: str) -> None:
         lines = reader(name)
         if name == "retail_order_items":
             valid = item_is_valid(lines)
             quarantine(spark, lines.where(~valid), f"{staging}/{name}_quarantine")
             lines = lines.where(valid)
         stage_table(spark, lines, name, staging)
+
+    # The five tables are independent: their jobs run side by side; any failure stops the mart.
+    run_parallel({name: (lambda name=name: stage(name)) for name in RETAIL_TABLES})
     items = latest_rows(spark.read.parquet(f"{staging}/retail_order_items"))
     products = latest_rows(spark.read.parquet(f"{staging}/retail_products"))
     path = tables.publish(aggregates.product_revenue(items, products), f"{mart}/product_revenue")
@@ -383,12 +388,12 @@ def category_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def star_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every current row breaking a not-null, unique, reference, check or width rule."""
-    return quality.violations(current_star(spark, root))
+    return quality.violations(current_star(spark, root, stored=True))
 
 
 def star_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Current child rows whose reference matches no current parent key."""
-    return quality.foreign_key_orphans(current_star(spark, root))
+    return quality.foreign_key_orphans(current_star(spark, root, stored=True))
 
 
 def load_star(
@@ -407,24 +412,24 @@ def load_star(
     its source lines.
     """
     statements = statements or {}
-    sources = {}
-    for name in table_names:
-        df = current(spark, raw_root, name)
-        sources[name] = statements.get(name, lambda x: x)(df)
+    images = current_star(spark, raw_root, table_names)
+    sources = {name: statements.get(name, lambda x: x)(df) for name, df in images.items()}
+    sources = run_parallel({name: (lambda df=df, name=name: materialize(df, name)) for name, df in sources.items()})
     report = quality.violation_counts(spark, quality.violations(sources), list(table_names))
     rows = [(r["table_name"], r["rule"], int(r["violations"])) for r in report.collect()]
     report = spark.createDataFrame(rows, "table_name string, rule string, violations bigint")
     if any(n for _, _, n in rows):
         raise quality.QualityError(rows)
     staging = f"{target}/_staging_{new_workspace(spark, 'load').rsplit('/', 1)[-1]}"
-    for name in table_names:
-        sources[name].write.parquet(f"{staging}/{name}")
-    for name in table_names:
-        staged = spark.read.parquet(f"{staging}/{name}")
+    run_parallel({name: (lambda df=df, name=name: df.write.parquet(f"{staging}/{name}")) for name, df in sources.items()})
+
+    def reconcile(name: str) -> None:
         lines = raw(spark, raw_root, name).select("sk").distinct().count()
-        loaded = staged.count()
+        loaded = spark.read.parquet(f"{staging}/{name}").count()
         if lines != loaded:
             raise quality.QualityError([(name, "row_count", abs(lines - loaded))])
+
+    run_parallel({name: (lambda name=name: reconcile(name)) for name in table_names})
     for name in [t for t in LOAD_ORDER if t in table_names]:
         staged = spark.read.parquet(f"{staging}/{name}")
         existing = tables.read_current(spark, f"{target}/{name}")

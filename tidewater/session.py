@@ -63,3 +63,15 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def materialize(df, name: str = "step"):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input a single time,
+    stores it column by column, and lives in the shared folder, so a lost executor
+    never forces the work to be redone.
+    """
+    path = new_workspace(df.sparkSession, f"materialized/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
