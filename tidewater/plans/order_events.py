@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.catalog import table_path
 from tidewater.operators import changes
 from tidewater.operators.mutations import advance_status, delete_latest
+from tidewater.functions.temporal import utc_date
 from tidewater.plans.common import utc
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
@@ -61,6 +62,25 @@ def without_latest_event(spark: SparkSession, root: str) -> DataFrame:
     return delete_latest(current_events(spark, root), ["ts", "id"])
 
 
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of the new image: how many committed updates moved an order event from one status to another.
+
+    A re-delivered copy of a change (same id and lsn) counts once.
+    """
+    env = changes.decode_changes(change_records(spark, root))
+    updates = env.where(
+        (F.col("env.op") == "u") & F.col("env.before").isNotNull() & F.col("env.after").isNotNull()
+    ).select(
+        F.col("env.after.id").alias("id"),
+        F.col("env.source.lsn").alias("lsn"),
+        F.col("env.before.status").alias("from_status"),
+        F.col("env.after.status").alias("to_status"),
+        utc_date(F.timestamp_micros(F.col("env.after.ts"))).alias("event_date"),
+    )
+    distinct = updates.dropDuplicates(["id", "lsn"])
+    return distinct.groupBy("event_date", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
 def event_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per created id: creation time, first delivery time and the hours between them."""
     env = changes.decode_changes(change_records(spark, root))
@@ -134,3 +154,12 @@ per AS (
 SELECT id, make_timestamp(c) AS created_ts, make_timestamp(d) AS delivered_ts, (d - c) / 3600000000.0 AS hours
 FROM per WHERE c IS NOT NULL
 """
+
+STATUS_TRANSITIONS_SQL = r"""
+WITH """ + _CHANGES + r""",
+u AS (SELECT DISTINCT env.after.id AS id, env.source.lsn AS lsn, env.before.status AS from_status,
+        env.after.status AS to_status, env.after.ts AS ts
+      FROM e WHERE env.op = 'u' AND env.before IS NOT NULL AND env.after IS NOT NULL)
+SELECT CAST(make_timestamp(ts) AS DATE) AS event_date, from_status, to_status, count(*) AS transitions
+FROM u GROUP BY 1, 2, 3
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.catalog import LOAD_ORDER, RETAIL_TABLES, SCHEMAS
@@ -166,6 +166,21 @@ def orders_intervals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sk", *ORDER_ATTRS, "valid_from", "valid_to", "is_current")
 
 
+def client_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Order versions whose client differs from the previous version's: orders moved between clients.
+
+    Built on the append-only history, so a re-sent line that changes nothing is no move.
+    """
+    versions = orders_versions(spark, root)
+    by_key = Window.partitionBy("sk").orderBy("uploaded_at")
+    chained = versions.select(
+        "sk", "uploaded_at", F.lag("client").over(by_key).alias("from_client"), F.col("client").alias("to_client"),
+        F.row_number().over(by_key).alias("_n"),
+    )
+    moved = chained.where((F.col("_n") > 1) & ~F.col("from_client").eqNullSafe(F.col("to_client")))
+    return moved.select("sk", "uploaded_at", "from_client", "to_client")
+
+
 def orders_at(spark: SparkSession, root: str, moment: str = "2026-06-15 12:00:00") -> DataFrame:
     """The orders table as it stood at ``moment`` (UTC)."""
     return rows_as_of(raw(spark, root, "retail_orders"), utc(moment))
@@ -203,8 +218,6 @@ def item_contributions(items: DataFrame) -> DataFrame:
     """
     versions = change_versions(items, ["sk"], attributes("retail_order_items"))
     terms = aggregates.revenue_terms(versions)
-    from pyspark.sql import Window
-
     by_key = Window.partitionBy("sk").orderBy("uploaded_at")
     chained = terms.select(
         "uploaded_at",
@@ -835,3 +848,10 @@ SELECT g.table_name, g.rule, CAST(count(v.rule) AS BIGINT) AS violations
 FROM grid g LEFT JOIN v ON v.table_name = g.table_name AND v.rule = g.rule
 GROUP BY g.table_name, g.rule
 """
+
+CLIENT_MOVES_SQL = r"""
+WITH v AS (""" + ORDERS_VERSIONS_SQL + r"""),
+c AS (SELECT sk, uploaded_at, lag(client) OVER w AS from_client, client AS to_client, row_number() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY sk ORDER BY uploaded_at))
+SELECT sk, uploaded_at, from_client, to_client FROM c WHERE n > 1 AND from_client IS DISTINCT FROM to_client
+"""
