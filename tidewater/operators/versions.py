@@ -15,13 +15,33 @@ from pyspark.sql import functions as F
 from tidewater.functions.hashing import fingerprint
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str] = ("sk",), order_by: Sequence[str] = ("uploaded_at",)) -> DataFrame:
+def latest_rows(
+    df: DataFrame,
+    keys: Sequence[str] = ("sk",),
+    order_by: Sequence[str] = ("uploaded_at",),
+    ties: str = "copies",
+) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values, all columns kept.
 
-    Rows that tie on the ordering are compared on their remaining columns, which
-    makes the choice deterministic (for copies it does not matter which survives).
+    With ``ties="copies"`` (the load contract: lines equal in key and load stamp are
+    copies) the plan uses no sort at all: the greatest stamp per key is a hash
+    aggregate of two narrow columns, the lines are joined back to it with a shuffled
+    hash join on the key, and exact copies are dropped by a hash aggregate that
+    reuses the key partitioning. With ``ties="any"`` rows tying on the ordering are
+    told apart by their remaining columns, which is exact for any input but runs as
+    a sort-based aggregate. Rows with a NULL key are not a key's version and drop out.
     """
     keys, order_by = list(keys), list(order_by)
+    if ties == "copies" and len(order_by) == 1:
+        stamp = order_by[0]
+        marks = df.groupBy(*keys).agg(F.max(stamp).alias("_mark"))
+        # No line is later than its key's mark, so ">=" selects exactly the latest lines; unlike
+        # "==" it is not turned into a join key, and the join stays on the key the marks are
+        # already partitioned by.
+        joined = df.join(marks.hint("shuffle_hash"), keys).where(
+            (F.col(stamp) >= F.col("_mark")) | F.col("_mark").isNull()
+        )
+        return joined.select(*df.columns).dropDuplicates()
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     packed = F.struct(*[F.col(c) for c in order_by + rest])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
