@@ -19,7 +19,7 @@ def resolve_paths(
     id_col: str = "sk",
     parent_col: str = "category",
     label_col: str = "bk",
-    checkpoint_every: int = 4,
+    store_every: int = 4,
 ) -> DataFrame:
     """Walk every node's parent chain to its root, at any depth.
 
@@ -27,12 +27,17 @@ def resolve_paths(
     expansion), so the work is one join per level of the deepest chain, never one
     job per node. A chain stops at a root (NULL parent), at a parent that does not
     exist (``broken``), or at a repeat (``broken`` with NULL root, depth and path).
-    Lineage is cut with ``checkpoint`` every few rounds.
+    The open chains are stored every ``store_every`` rounds, which keeps the lineage
+    of a deep walk short without paying a write for every level.
 
     Returns: id, root_sk, depth, path (labels top-down joined by ' > ', NULL labels
     skipped, NULL when no label is known), broken.
     """
-    nodes = df.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_parent"), F.col(label_col).alias("_label"))
+    # Every round joins the node table; store it once so rounds read it instead of re-deriving it.
+    nodes = materialize(
+        df.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_parent"), F.col(label_col).alias("_label")),
+        "nodes",
+    )
     chains = nodes.select(
         F.col("_node").alias("start"),
         F.col("_node").alias("last"),
@@ -40,23 +45,21 @@ def resolve_paths(
         F.array(F.col("_node")).alias("seen"),
         F.array(F.col("_label")).alias("labels"),
     )
-    done = None
+    finished = []
     rounds = 0
-    while True:
-        open_ = chains.where(F.col("next").isNotNull())
-        finished_root = chains.where(F.col("next").isNull()).select(
-            "start", F.col("last").alias("root_sk"), "seen", "labels", F.lit(False).alias("broken"), F.lit(False).alias("cycle")
-        )
-        done = finished_root if done is None else done.unionByName(finished_root)
-        stepped = open_.join(nodes, open_["next"] == nodes["_node"], "left")
-        missing = stepped.where(F.col("_node").isNull()).select(
-            "start", F.col("last").alias("root_sk"), "seen", "labels", F.lit(True).alias("broken"), F.lit(False).alias("cycle")
-        )
-        repeat = stepped.where(F.col("_node").isNotNull() & F.array_contains("seen", F.col("_node"))).select(
-            "start", F.lit(None).cast("bigint").alias("root_sk"), "seen", "labels", F.lit(True).alias("broken"), F.lit(True).alias("cycle")
-        )
-        done = done.unionByName(missing).unionByName(repeat)
-        chains = stepped.where(F.col("_node").isNotNull() & ~F.array_contains("seen", F.col("_node"))).select(
+
+    def ended(frame: DataFrame, root, broken: bool, cycle: bool) -> DataFrame:
+        return frame.select("start", root.cast("bigint").alias("root_sk"), "seen", "labels",
+                            F.lit(broken).alias("broken"), F.lit(cycle).alias("cycle"))
+
+    while not chains.isEmpty():
+        finished.append(ended(chains.where(F.col("next").isNull()), F.col("last"), False, False))
+        stepped = chains.where(F.col("next").isNotNull()).join(nodes, F.col("next") == F.col("_node"), "left")
+        finished.append(ended(stepped.where(F.col("_node").isNull()), F.col("last"), True, False))
+        repeat = F.col("_node").isNotNull() & F.array_contains("seen", F.col("_node"))
+        finished.append(ended(stepped.where(repeat), F.lit(None), True, True))
+        advancing = stepped.where(F.col("_node").isNotNull() & ~F.array_contains("seen", F.col("_node")))
+        chains = advancing.select(
             "start",
             F.col("_node").alias("last"),
             F.col("_parent").alias("next"),
@@ -64,15 +67,15 @@ def resolve_paths(
             F.concat("labels", F.array(F.col("_label"))).alias("labels"),
         )
         rounds += 1
-        if rounds % checkpoint_every == 0:
+        if rounds % store_every == 0:
             chains = materialize(chains, "chains")
-            done = materialize(done, "chains-done")
-        if chains.isEmpty():
-            break
+    done = finished[0]
+    for part in finished[1:]:
+        done = done.unionByName(part)
     depth = F.size("seen")
     return done.select(
         F.col("start").alias(id_col),
-        F.col("root_sk").cast("bigint").alias("root_sk"),
+        F.col("root_sk"),
         F.when(~F.col("cycle"), depth).cast("int").alias("depth"),
         F.when(~F.col("cycle"), F.nullif(F.array_join(F.reverse("labels"), " > "), F.lit(""))).alias("path"),
         F.col("broken"),
