@@ -84,7 +84,7 @@ class Reference:
 
 @dataclass(frozen=True)
 class TableRules:
-    """Keys, references and checks of one star table (its load contract)."""
+    """Keys, references and checks of one star table, as a validated load enforces them."""
 
     name: str
     keys: tuple[str, ...] = ("sk",)

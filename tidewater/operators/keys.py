@@ -20,8 +20,8 @@ def assign_dense_keys(
     ``order_by`` must be a total order (end it with a unique column). A global
     ``row_number()`` would pull every row into one task; instead the rows are
     range-partitioned on the ordering, numbered within each range, and shifted by
-    the row counts of all earlier ranges. Only one count per range crosses to the
-    driver side of the plan, and that table is as small as the number of ranges.
+    the row counts of all earlier ranges. The table of range offsets holds one row
+    per range, so broadcasting it is bounded by the number of ranges.
     """
     order_by = list(order_by)
     n = buckets or max(1, int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -23,8 +23,8 @@ def latest_rows(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values, all columns kept.
 
-    With ``ties="copies"`` (the load contract: lines equal in key and load stamp are
-    copies) the plan uses no sort at all: the greatest stamp per key is a hash
+    With ``ties="copies"`` (the tables' load rule: lines equal in key and load stamp
+    are copies) the plan uses no sort at all: the greatest stamp per key is a hash
     aggregate of two narrow columns, the lines are joined back to it with a shuffled
     hash join on the key, and exact copies are dropped by a hash aggregate that
     reuses the key partitioning. With ``ties="any"`` rows tying on the ordering are

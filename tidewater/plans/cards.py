@@ -217,7 +217,7 @@ def card_issue_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+# Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
 PSEUDONYMIZED_SQL = r"""
 SELECT md5(card_num) AS card_num_md5, amount, transaction_datetime, load_date FROM card_transactions

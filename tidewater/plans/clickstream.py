@@ -197,7 +197,7 @@ def run_daily_rollup(spark: SparkSession, root: str, table: str, checkpoint: str
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+# Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
 _CLICKS = r"""
 r AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM topic_messages WHERE topic = 'music_clickstream'),

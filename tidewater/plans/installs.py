@@ -97,7 +97,7 @@ def installs_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+# Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
 LAST_DAY_SQL = r"""
 SELECT user_id, os, ts FROM app_installs WHERE ts >= TIMESTAMPTZ '2026-06-30 00:00:00+00'

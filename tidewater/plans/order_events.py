@@ -100,7 +100,7 @@ def event_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+# Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
 _CHANGES = r"""
 r0 AS (SELECT "partition", "offset", decode(value) AS v0 FROM topic_messages WHERE topic = 'backend.public.order_events'),

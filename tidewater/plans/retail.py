@@ -556,7 +556,7 @@ def items_amount_widened(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what several of the jobs above return.
+# Expected results of several jobs above, stated in DuckDB SQL.
 # Each runs over the raw tables registered as views under their own names.
 
 ORDER_FINGERPRINT_SQL = r"""

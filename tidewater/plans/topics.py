@@ -57,7 +57,7 @@ def recent_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered under their names.
+# Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
 PARTITION_OFFSETS_SQL = r"""
 SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
