@@ -95,3 +95,18 @@ def test_json_documents_and_per_file_inventory(spark):
     tables.append_by_date(installs, path, "ts")
     per_file = file_inventory(spark.read.parquet(path), None, "ts")
     assert per_file.agg(F.sum("rows")).first()[0] == installs.count()
+
+
+def test_jdbc_append_and_split_read_round_trip(spark):
+    from tidewater.sources.jdbc import read_jdbc, read_jdbc_split, write_jdbc
+
+    url = "jdbc:derby:memory:roundtrip;create=true"
+    installs = raw(spark, os.path.join(data_dir(), "sf0.01"), "app_installs")
+    write_jdbc(installs, url, "installs", mode="overwrite")
+    write_jdbc(installs.limit(10), url, "installs", mode="append")
+    assert read_jdbc(spark, url, "installs").count() == installs.count() + 10
+    mark = F.col("ts") > utc("2026-06-15 00:00:00")
+    split = read_jdbc_split(spark, url, "installs", "user_id", 4, where=mark)
+    whole = read_jdbc(spark, url, "installs", where=mark)
+    assert split.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
