@@ -339,7 +339,7 @@ def _restartable_jobs(spark, root, work):
         ),
         "state_merge": (
             lambda: jobs.merge_changes_stream(spark, order_events.change_records(spark, root, True), f"{work}/t", f"{work}/c"),
-            lambda: sorted(tuple(r) for r in tables.read_current(spark, f"{work}/t").collect()),
+            lambda: sorted(tuple(r) for r in jobs.read_changes_state(spark, f"{work}/t").collect()),
         ),
         "rollup": (
             lambda: clickstream.run_daily_rollup(spark, root, f"{work}/t", f"{work}/c"),
@@ -389,3 +389,18 @@ def test_history_and_state_merges_are_idempotent(spark):
     once = sorted(tuple(r) for r in tables.read_current(spark, f"{work}/s").collect())
     jobs.merge_changes(spark, f"{work}/s", records)
     assert sorted(tuple(r) for r in tables.read_current(spark, f"{work}/s").collect()) == once
+
+
+def test_change_log_with_compaction_equals_a_full_merge(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    records = order_events.change_records(spark, root)
+    work = new_workspace(spark, "merge-on-read")
+    parts = [records.where(F.col("partition") == p) for p in range(4)]
+    for batch_id, part in enumerate(parts):
+        jobs.log_changes(part, f"{work}/state", batch_id)
+        if batch_id == 1:
+            jobs.compact_changes(spark, f"{work}/state", batch_id)
+    jobs.log_changes(parts[2], f"{work}/state", 2)
+    merged = sorted(tuple(r) for r in changes.current_state(jobs.read_changes_state(spark, f"{work}/state")).collect())
+    expected = sorted(tuple(r) for r in order_events.current_events(spark, root).collect())
+    assert merged == expected

@@ -44,11 +44,14 @@ def merged_current_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streamed_current_events(spark: SparkSession, root: str) -> DataFrame:
-    """Current state kept by a streaming merge of the change topic."""
+    """Current state kept by a streaming merge of the change topic (merge on read)."""
     work = new_workspace(spark, "order-events-stream")
     stream = change_records(spark, root, streaming=True)
     jobs.run(jobs.merge_changes_stream(spark, stream, f"{work}/state", f"{work}/checkpoint"))
-    return changes.current_state(tables.read_current(spark, f"{work}/state"))
+    state = jobs.read_changes_state(spark, f"{work}/state")
+    if state is None:
+        return spark.createDataFrame([], "id bigint, order_id bigint, status string, ts timestamp")
+    return changes.current_state(state)
 
 
 def advanced_events(spark: SparkSession, root: str, stamp: str = "2026-07-01 00:00:00") -> DataFrame:

@@ -35,6 +35,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def current_number(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest committed version, or None."""
+    path = current_version(spark, root)
+    return None if path is None else int(path.rsplit("/", 1)[-1][len(_PREFIX):])
+
+
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The newest committed version as a DataFrame; None when nothing was published."""
     path = current_version(spark, root)
@@ -44,11 +50,12 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its path."""
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), version: int | None = None) -> str:
+    """Write ``df`` as the next version (or as ``version``) of the table at ``root``; return its path."""
     spark = df.sparkSession
     versions = _versions(spark, root)
-    path = f"{root}/{_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
+    number = version if version is not None else (versions[-1] + 1 if versions else 1)
+    path = f"{root}/{_PREFIX}{number:06d}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import changes
-from tidewater.sinks import tables
+from tidewater.sinks import storage, tables
 
 
 def run(query: StreamingQuery) -> None:
@@ -67,7 +67,8 @@ def merge_changes(spark: SparkSession, state: str, batch: DataFrame) -> None:
     """Merge a batch of change records into the stored state (tombstones kept), as a new version.
 
     Per id the change with the greatest lsn wins, whichever batch brought it, so a
-    replayed batch or a late delivery leaves the state unchanged.
+    replayed batch or a late delivery leaves the state unchanged. This rewrites the
+    whole state; streams use :func:`log_changes` and :func:`compact_changes` instead.
     """
     rows = changes.change_rows(changes.decode_changes(batch))
     stored = tables.read_current(spark, state)
@@ -75,9 +76,59 @@ def merge_changes(spark: SparkSession, state: str, batch: DataFrame) -> None:
     tables.publish(merged, state)
 
 
-def merge_changes_stream(spark: SparkSession, records: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep a current-state table up to date from a change stream, one merge per micro-batch."""
-    return batch_stream(records, checkpoint, lambda batch, _id: merge_changes(spark, state, batch), **trigger)
+def log_changes(batch: DataFrame, state: str, batch_id: int) -> None:
+    """Record one micro-batch: its latest change per id goes to the log partition of its batch id.
+
+    The partition is overwritten, so a batch replayed after a restart replaces its
+    own rows; the work is proportional to the batch, not to the state.
+    """
+    rows = changes.latest_changes(changes.change_rows(changes.decode_changes(batch)))
+    tables.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{state}/log", ["batch"])
+
+
+def read_changes_state(spark: SparkSession, state: str) -> DataFrame | None:
+    """The change state: the newest snapshot merged with the log batches after it (merge on read).
+
+    Only log partitions newer than the snapshot are read (partition pruning).
+    """
+    snapshot = tables.read_current(spark, f"{state}/snapshot")
+    through = tables.current_number(spark, f"{state}/snapshot")
+    parts = [] if snapshot is None else [snapshot]
+    if storage.exists(spark, f"{state}/log"):
+        log = spark.read.parquet(f"{state}/log")
+        if through is not None:
+            log = log.where(F.col("batch") > through)
+        parts.append(log.drop("batch"))
+    if not parts:
+        return None
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return changes.latest_changes(merged)
+
+
+def compact_changes(spark: SparkSession, state: str, through_batch: int) -> None:
+    """Fold the log into a new snapshot numbered by the last batch it covers."""
+    merged = read_changes_state(spark, state)
+    if merged is not None:
+        tables.publish(merged, f"{state}/snapshot", version=through_batch)
+
+
+def merge_changes_stream(
+    spark: SparkSession, records: DataFrame, state: str, checkpoint: str, compact_every: int = 20, **trigger
+) -> StreamingQuery:
+    """Keep a current-state table up to date from a change stream (merge on read).
+
+    Each micro-batch appends its reduced changes to the log; every ``compact_every``
+    batches the log is folded into a snapshot. Readers use :func:`read_changes_state`.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log_changes(batch, state, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_changes(spark, state, batch_id)
+
+    return batch_stream(records, checkpoint, handle, **trigger)
 
 
 def upsert_counts(spark: SparkSession, table: str, updated: DataFrame, keys: list[str]) -> None:
