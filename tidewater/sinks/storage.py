@@ -45,24 +45,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _jvm_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging copies, superseded versions)."""
     fs, jpath = _jvm_path(spark, path)
