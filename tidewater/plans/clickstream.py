@@ -45,7 +45,11 @@ def ts_ms() -> Column:
 
 def flatten_clickstream(records: DataFrame) -> DataFrame:
     """Twelve typed columns with defaults; a malformed record keeps its Kafka columns and defaults."""
-    ev = decoded(records)
+    return flatten_decoded(decoded(records))
+
+
+def flatten_decoded(ev: DataFrame) -> DataFrame:
+    """The twelve landed columns of records already passed through :func:`decoded`."""
     event_type_id = to_long(_field("event_type_id"))
     return ev.select(
         F.coalesce(F.when(event_type_id.between(-2147483648, 2147483647), event_type_id.cast("int")), F.lit(0)).alias("event_type_id"),
@@ -105,7 +109,7 @@ def republished_clickstream(spark: SparkSession, root: str) -> DataFrame:
     """Landed clickstream rows encoded back into the producer's message shape and published."""
     ev = decoded(click_records(spark, root))
     present = ev.where(F.col("ok") & F.col("ev.event_params.event_type_id").isNotNull())
-    landed = flatten_clickstream(present.drop("ev", "ok")).withColumnRenamed("kafka_partition", "_p")
+    landed = flatten_decoded(present).withColumnRenamed("kafka_partition", "_p")
     out = landed.select(
         F.col("_p").cast("int").alias("partition"), F.col("kafka_offset").alias("offset"), encode_events(landed).alias("value")
     )
