@@ -110,3 +110,26 @@ def test_jdbc_append_and_split_read_round_trip(spark):
     whole = read_jdbc(spark, url, "installs", where=mark)
     assert split.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_database_entry_points(spark):
+    from tidewater.plans import installs, quakes
+    from tidewater.sources.jdbc import read_jdbc, write_jdbc
+
+    root = os.path.join(data_dir(), "sf0.01")
+    url = "jdbc:derby:memory:entry;create=true"
+    source = raw(spark, root, "app_installs")
+    write_jdbc(source.where(F.col("ts") < utc("2026-06-16 00:00:00")), url, "app_installs", mode="overwrite")
+    lake = new_workspace(spark, "db-copy")
+    first = installs.copy_from_database(spark, url, "app_installs", f"{lake}/installs", ts_col="ts").count()
+    write_jdbc(source.where(F.col("ts") >= utc("2026-06-16 00:00:00")), url, "app_installs")
+    second = installs.copy_from_database(spark, url, "app_installs", f"{lake}/installs", ts_col="ts").count()
+    assert first + second == source.where(F.col("ts").isNotNull()).count()
+    snapshot = installs.copy_from_database(spark, url, "app_installs", f"{lake}/snapshot")
+    assert snapshot.count() == first + second
+    pages = os.path.join(root, "quake_pages.parquet")
+    regions_path = os.path.join(root, "quake_regions.parquet")
+    added = quakes.enrich_to_warehouse(spark, "EARTHQUAKES", regions_path, pages, url=url).count()
+    again = quakes.enrich_to_warehouse(spark, "EARTHQUAKES", regions_path, pages, url=url).count()
+    assert added > 0 and again == 0
+    assert read_jdbc(spark, url, "EARTHQUAKES").count() == added

@@ -404,3 +404,13 @@ def test_change_log_with_compaction_equals_a_full_merge(spark):
     merged = sorted(tuple(r) for r in changes.current_state(jobs.read_changes_state(spark, f"{work}/state")).collect())
     expected = sorted(tuple(r) for r in order_events.current_events(spark, root).collect())
     assert merged == expected
+
+
+def test_topic_entry_points_read_landed_records(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    location = os.path.join(root, "topic_messages.parquet")
+    work = new_workspace(spark, "topic-entry")
+    jobs.run(order_events.land_order_events(spark, order_events.TOPIC, None, f"{work}/oe", f"{work}/c1", location=location))
+    assert spark.read.parquet(f"{work}/oe").count() == order_events.lake_after_images(spark, root).count()
+    jobs.run(clickstream.land_clickstream_topic(spark, clickstream.TOPIC, None, f"{work}/cs", f"{work}/c2", location=location))
+    assert spark.read.parquet(f"{work}/cs").count() == clickstream.click_records(spark, root).count()

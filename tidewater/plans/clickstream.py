@@ -12,7 +12,7 @@ from tidewater.functions.payloads import CLICK_EVENT, CORRUPT, decode_json, pars
 from tidewater.functions.temporal import utc_date
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
-from tidewater.sources.topics import topic_records
+from tidewater.sources.topics import source_records, topic_records
 from tidewater.streaming import jobs
 from tidewater.session import materialize
 
@@ -74,6 +74,15 @@ def land_clickstream(records: DataFrame, path: str, checkpoint: str, **trigger):
     return jobs.append_stream(rows, path, checkpoint, ["event_date"], **trigger)
 
 
+def land_clickstream_topic(
+    spark: SparkSession, topic: str, servers: str | None, path: str, checkpoint: str,
+    location: str | None = None, **trigger,
+):
+    """Entry point: stream ``topic`` (Kafka at ``servers``, or landed records at ``location``) into ``path``."""
+    records = source_records(spark, location, topic, servers=servers, streaming=True)
+    return land_clickstream(records, path, checkpoint, **trigger)
+
+
 def clickstream_table(spark: SparkSession, root: str) -> DataFrame:
     """Land the clickstream topic as a restartable stream until caught up; read the table back."""
     work = new_workspace(spark, "clickstream")

@@ -11,6 +11,7 @@ from tidewater.plans.common import raw, utc
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
 from tidewater.sources.files import file_inventory, read_table
+from tidewater.sources.jdbc import read_jdbc
 from tidewater.session import materialize
 
 INSTALL_COLUMNS = ("user_id", "os", "ts")
@@ -54,6 +55,23 @@ def copy_table(spark: SparkSession, source: DataFrame, path: str, ts_col: str |
     return copy_after_mark(spark, source, path, ts_col)
 
 
+def copy_from_database(
+    spark: SparkSession, url: str, table: str, path: str, ts_col: str | None = None, fetch_size: int = 1000
+) -> DataFrame:
+    """Copy a database table to the lake: after the stored mark of ``ts_col``, or a full snapshot.
+
+    The target's mark is read first and becomes a literal filter of the JDBC read,
+    so the database evaluates it and only new rows cross the connection.
+    """
+    if ts_col is None:
+        return copy_table(spark, read_jdbc(spark, url, table, fetch_size=fetch_size), path)
+    mark = target_mark(spark, path, ts_col)
+    where = None if mark is None else F.col(ts_col) > F.lit(mark)
+    rows = materialize(read_jdbc(spark, url, table, where=where, fetch_size=fetch_size), "copy")
+    tables.append_by_date(rows, path, ts_col)
+    return rows.withColumn("event_date", utc_date(ts_col))
+
+
 def installs_first_copy(spark: SparkSession, root: str) -> DataFrame:
     """First incremental copy (missing target): every row, read back from the lake table."""
     path = f"{new_workspace(spark, 'installs')}/app_installs"

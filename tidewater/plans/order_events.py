@@ -12,7 +12,7 @@ from tidewater.functions.temporal import utc_date
 from tidewater.plans.common import utc
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
-from tidewater.sources.topics import topic_records
+from tidewater.sources.topics import source_records, topic_records
 from tidewater.streaming import jobs
 
 TOPIC = "backend.public.order_events"
@@ -23,6 +23,16 @@ def change_records(spark: SparkSession, root: str, streaming: bool = False) -> D
     return topic_records(spark, table_path(root, "topic_messages"), TOPIC, streaming=streaming)
 
 
+def land_order_events(
+    spark: SparkSession, topic: str, servers: str | None, lake_path: str, checkpoint: str,
+    location: str | None = None, **trigger,
+):
+    """Entry point: stream ``topic`` (from Kafka at ``servers``, or landed records at ``location``)
+    into the date-partitioned after-image table at ``lake_path``."""
+    records = source_records(spark, location, topic, servers=servers, streaming=True)
+    return jobs.land_changes(records, lake_path, checkpoint, **trigger)
+
+
 def lake_after_images(spark: SparkSession, root: str) -> DataFrame:
     """Land creates and updates into a date-partitioned lake table as a restartable stream."""
     work = new_workspace(spark, "cdc")
