@@ -194,6 +194,19 @@ def published_mart_monitoring(spark: SparkSession, root: str, created_at: str =
     return rebuild_monitoring(spark, f"{work}/audit")
 
 
+def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per load day: transactions, and distinct cards, whose card was never ordered on any day.
+
+    The card number is hashed to the order key and anti-joined with the distinct ordered keys.
+    """
+    ordered = raw(spark, root, "card_orders").select("card_num_md5").distinct()
+    tx = raw(spark, root, "card_transactions").withColumn("card_num_md5", F.md5("card_num"))
+    unmatched = tx.join(ordered, "card_num_md5", "left_anti")
+    return unmatched.groupBy(F.to_date("load_date").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.countDistinct("card_num").alias("cards")
+    )
+
+
 def card_issue_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per load day of card orders: distinct ordered cards, how many were issued that day, and the rate."""
     ordered = raw(spark, root, "card_orders").select("load_date", "card_num_md5").distinct()
@@ -260,3 +273,10 @@ SELECT CAST(o.load_date AS DATE) AS load_date, count(*) AS ordered, count(s.card
 FROM o LEFT JOIN s ON s.load_date = o.load_date AND s.card_num_md5 = o.card_num_md5
 GROUP BY o.load_date
 """
+
+ORPHAN_TRANSACTIONS_SQL = r"""
+SELECT CAST(load_date AS DATE) AS load_date, count(*) AS transactions, count(DISTINCT card_num) AS cards
+FROM card_transactions t
+WHERE md5(t.card_num) NOT IN (SELECT card_num_md5 FROM card_orders WHERE card_num_md5 IS NOT NULL)
+GROUP BY 1
+"""
