@@ -173,7 +173,7 @@ def rebuild_monitoring(spark: SparkSession, audit_path: str) -> DataFrame:
     summary = audit_summary(log)
     return summary.select(
         "datamart_name",
-        F.to_date("load_date").alias("load_date"),
+        F.try_to_date("load_date", "yyyy-MM-dd").alias("load_date"),
         "total_rows",
         parse_local_text("created_at").alias("created_at"),
     )
@@ -202,7 +202,7 @@ def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     ordered = raw(spark, root, "card_orders").select("card_num_md5").distinct()
     tx = raw(spark, root, "card_transactions").withColumn("card_num_md5", F.md5("card_num"))
     unmatched = tx.join(ordered, "card_num_md5", "left_anti")
-    return unmatched.groupBy(F.to_date("load_date").alias("load_date")).agg(
+    return unmatched.groupBy(F.try_to_date("load_date", "yyyy-MM-dd").alias("load_date")).agg(
         F.count(F.lit(1)).alias("transactions"), F.countDistinct("card_num").alias("cards")
     )
 
@@ -222,7 +222,7 @@ def card_issue_rates(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("ordered"), F.count("_issued").alias("issued")
     )
     return per_day.select(
-        F.to_date("load_date").alias("load_date"),
+        F.try_to_date("load_date", "yyyy-MM-dd").alias("load_date"),
         "ordered",
         "issued",
         (F.col("issued") / F.col("ordered")).cast("double").alias("issue_rate"),

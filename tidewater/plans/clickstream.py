@@ -146,7 +146,8 @@ def listener_id() -> Column:
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct listeners per day and event type id."""
-    ev = timed_events(spark, root).withColumn("event_type_id", to_long(F.col("ev.event_params.event_type_id")))
+    type_id = to_long(F.col("ev.event_params.event_type_id"))
+    ev = timed_events(spark, root).withColumn("event_type_id", F.when(type_id.between(-2147483648, 2147483647), type_id))
     ev = ev.where(F.col("event_type_id").isNotNull())
     return ev.groupBy("event_date", F.col("event_type_id").cast("int").alias("event_type_id")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct(listener_id()).alias("listeners")
@@ -268,7 +269,7 @@ DAILY_SUMMARY_SQL = r"""
 WITH """ + _CLICKS + r"""
 SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS event_date, CAST(type_id AS INTEGER) AS event_type_id,
   count(*) AS events, count(DISTINCT listener) AS listeners
-FROM k WHERE ts_ms IS NOT NULL AND type_id IS NOT NULL GROUP BY 1, 2
+FROM k WHERE ts_ms IS NOT NULL AND type_id BETWEEN -2147483648 AND 2147483647 GROUP BY 1, 2
 """
 
 DAILY_ROLLUP_SQL = r"""
