@@ -133,3 +133,22 @@ def test_database_entry_points(spark):
     again = quakes.enrich_to_warehouse(spark, "EARTHQUAKES", regions_path, pages, url=url).count()
     assert added > 0 and again == 0
     assert read_jdbc(spark, url, "EARTHQUAKES").count() == added
+
+
+def test_cluster_settings_are_accepted_by_a_session(spark):
+    from tidewater.session import cluster_settings
+
+    conf = cluster_settings(4000)
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    runtime = {k: v for k, v in conf.items() if not k.startswith("spark.sql.streaming.stateStore")}
+    before = {k: spark.conf.get(k, None) for k in runtime}
+    try:
+        for key, value in runtime.items():
+            spark.conf.set(key, value)
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

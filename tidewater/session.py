@@ -20,6 +20,34 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for large runs on a cluster with ``total_cores`` executor cores.
+
+    * Shuffles start with three partitions per core; adaptive execution then merges them
+      towards 256 MB each, and splits a partition five times larger than the median
+      (and over 512 MB) when it feeds a join, so a hot key is read by several tasks.
+    * File scans split at 256 MB, so a scan task's input fits comfortably in memory.
+    * Tables below 64 MB are broadcast by the planner; the jobs broadcast larger lookups
+      only after checking their row count.
+    * Streaming state (the per-day rollup) lives in RocksDB, off the JVM heap, and its
+      changes are checkpointed incrementally.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "tidewater", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
