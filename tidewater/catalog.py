@@ -133,6 +133,7 @@ LOAD_ORDER = RETAIL_TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of raw table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

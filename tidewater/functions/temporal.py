@@ -34,11 +34,13 @@ def parse_local_text(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
 
 
 def from_epoch_millis(c: Column | str, whole_seconds: bool = False) -> Column:
+    """Epoch milliseconds to an instant, optionally cut to whole seconds."""
     ts = F.timestamp_millis(_col(c))
     return F.date_trunc("second", ts) if whole_seconds else ts
 
 
 def from_epoch_micros(c: Column | str, whole_seconds: bool = False) -> Column:
+    """Epoch microseconds to an instant, optionally cut to whole seconds."""
     ts = F.timestamp_micros(_col(c))
     return F.date_trunc("second", ts) if whole_seconds else ts
 

@@ -135,6 +135,7 @@ def load_days(spark: SparkSession, root: str) -> list[str]:
 
 
 def card_mart_report(spark: SparkSession, root: str) -> DataFrame:
+    """The debit-card mart of every load day present in the inputs, built in one job."""
     days = load_days(spark, root)
     return run_card_mart(spark, root, new_workspace(spark, "card-mart"), days[0], days[-1])
 

@@ -25,6 +25,7 @@ OBJECT_ONLY = StructType([StructField(CORRUPT, CLICK_EVENT[CORRUPT].dataType)])
 
 
 def click_records(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """Records of the clickstream topic landed in folder ``root``, as a batch or a file stream."""
     return topic_records(spark, table_path(root, "topic_messages"), TOPIC, streaming=streaming)
 
 
@@ -40,6 +41,7 @@ def _field(name: str) -> Column:
 
 
 def ts_ms() -> Column:
+    """Event time in epoch milliseconds of a well-formed record; NULL when missing or not integral."""
     return F.when(F.col("ok"), to_long(F.col("ev.event_timestamp_ms.ts_ms")))
 
 

@@ -11,6 +11,7 @@ from tidewater.session import materialize
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Every line of raw table ``name`` as loaded, read with its declared schema."""
     return read_source(spark, root, name)
 
 

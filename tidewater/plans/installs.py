@@ -99,6 +99,7 @@ def installs_mark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def installs_lake(spark: SparkSession, root: str) -> str:
+    """Write the installs as a lake table partitioned by event date; return its folder."""
     path = f"{new_workspace(spark, 'installs-lake')}/app_installs"
     tables.append_by_date(raw(spark, root, "app_installs"), path, "ts")
     return path

@@ -20,6 +20,7 @@ STATE_COLUMNS = ("id", "order_id", "status", "ts")
 
 
 def change_records(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """Records of the order-event change topic landed in folder ``root``, as a batch or a file stream."""
     return topic_records(spark, table_path(root, "topic_messages"), TOPIC, streaming=streaming)
 
 

@@ -66,6 +66,7 @@ def with_item_defaults(items: DataFrame) -> DataFrame:
 
 
 def items_with_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct order-item lines completed with column defaults, shaped as the staging table."""
     return with_item_defaults(distinct_lines(raw(spark, root, "retail_order_items")))
 
 
@@ -126,6 +127,7 @@ def load_warehouse(spark: SparkSession, raw_root: str, staging: str, mart: str,
 
 
 def warehouse_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Run the warehouse load into fresh staging and mart layers and return the published mart."""
     work = new_workspace(spark, "warehouse")
     return load_warehouse(spark, root, f"{work}/stg", f"{work}/prod")
 
@@ -140,6 +142,7 @@ def product_revenue_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every order: lines that are new for their key or change its attributes."""
     return change_versions(raw(spark, root, "retail_orders"), ["sk"], ORDER_ATTRS)
 
 
@@ -468,18 +471,22 @@ def star_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five raw retail tables by name."""
     return {name: raw(spark, root, name) for name in RETAIL_TABLES}
 
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, keyed lines and distinct keys of each raw retail table."""
     return aggregates.row_counts(raw_tables(spark, root))
 
 
 def raw_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of loads and the first and last load time of each raw retail table."""
     return aggregates.load_summary(raw_tables(spark, root))
 
 
 def load_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each load's line count against the distinct keys it delivered, per table."""
     return aggregates.load_reconciliation(raw_tables(spark, root))
 
 

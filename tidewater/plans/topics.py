@@ -53,6 +53,7 @@ def recent_failures(records: DataFrame, window: str = "1 hour", k: int = 50) ->
 
 
 def recent_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty newest undecodable messages of the hour before the newest failure, across all topics."""
     return recent_failures(raw(spark, root, "topic_messages"))
 
 

@@ -17,6 +17,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, jpath = _jvm_path(spark, path)
     return bool(fs.exists(jpath))
 
@@ -53,6 +54,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (creating the parent folder); raise when the store refuses."""
     fs, jsrc = _jvm_path(spark, src)
     jvm = spark.sparkContext._jvm
     jdst = jvm.org.apache.hadoop.fs.Path(dst)

@@ -77,5 +77,6 @@ def register(spark) -> None:
 
 
 def read_daily_feed(spark, url: str, start: str, end: str):
+    """Fetch the documents of the days of [start, end) from the ``url`` template, one task per day."""
     register(spark)
     return spark.read.format("daily_feed").option("url", url).option("start", start).option("end", end).load()
