@@ -93,3 +93,17 @@ def test_dense_keys_equal_a_sorted_enumeration(spark, arrivals, buckets):
     got = {r["bk"]: r["new_sk"] for r in assign_dense_keys(df, ["arrival", "bk"], start_after=10, buckets=buckets).collect()}
     order = sorted(rows, key=lambda r: (r[1], r[0].encode()))
     assert got == {bk: 11 + i for i, (bk, _) in enumerate(order)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5), st.sampled_from([None, "p", "q"])), max_size=40))
+def test_both_latest_methods_agree_when_ties_are_copies(spark, lines):
+    first = {}
+    for key, load, value in lines:
+        first.setdefault((key, load), value)
+    # Every (key, load) line appears twice, as exact copies.
+    rows = [(k, v, BASE + dt.timedelta(minutes=load)) for (k, load), v in first.items()] * 2
+    df = spark.createDataFrame(rows, "sk long, v string, uploaded_at timestamp")
+    by_aggregate = sorted(tuple(r) for r in latest_rows(df).collect())
+    by_join = sorted(tuple(r) for r in latest_rows(df, method="join").collect())
+    assert by_aggregate == by_join and len(by_aggregate) == len({k for k, _ in first})

@@ -19,20 +19,25 @@ def latest_rows(
     df: DataFrame,
     keys: Sequence[str] = ("sk",),
     order_by: Sequence[str] = ("uploaded_at",),
-    ties: str = "copies",
+    method: str = "aggregate",
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values, all columns kept.
 
-    With ``ties="copies"`` (the tables' load rule: lines equal in key and load stamp
-    are copies) the plan uses no sort at all: the greatest stamp per key is a hash
-    aggregate of two narrow columns, the lines are joined back to it with a shuffled
-    hash join on the key, and exact copies are dropped by a hash aggregate that
-    reuses the key partitioning. With ``ties="any"`` rows tying on the ordering are
-    told apart by their remaining columns, which is exact for any input but runs as
-    a sort-based aggregate. Rows with a NULL key are not a key's version and drop out.
+    ``method="aggregate"`` (the default) reduces ``max(struct(order..., rest...))``
+    per key. Spark runs it as a sort-based aggregate with a map-side partial step, so
+    every task collapses its own copies and versions of a key before the shuffle: a
+    key, or a group of copies, holding a third of all rows still sends one row per
+    task. Rows tying on the ordering are told apart by their remaining columns, so the
+    result is deterministic for any input.
+
+    ``method="join"`` avoids sorting: the greatest stamp per key is a hash aggregate of
+    two narrow columns, the lines are joined back to it with a shuffled hash join on
+    the key, and exact copies are dropped afterwards. It is faster when no key is hot,
+    but the lines are shuffled by key before copies collapse, and lines tying on key
+    and stamp must be copies. Rows with a NULL key drop out of this method.
     """
     keys, order_by = list(keys), list(order_by)
-    if ties == "copies" and len(order_by) == 1:
+    if method == "join" and len(order_by) == 1:
         stamp = order_by[0]
         marks = df.groupBy(*keys).agg(F.max(stamp).alias("_mark"))
         # No line is later than its key's mark, so ">=" selects exactly the latest lines; unlike
