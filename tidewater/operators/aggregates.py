@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import join_lookup
+
 REVENUE_COLUMNS = ("ordered_amount", "earned_total", "discount_total")
 
 
@@ -128,12 +130,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], out: str = "copies") -> D
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose (non-NULL) key is carried by at least one other row."""
+    """Every row whose (non-NULL) key is carried by at least one other row.
+
+    Repeated keys are counted first (a partial aggregate) and joined back with a
+    size-checked broadcast, so rows are not shuffled by a key that may be hot.
+    """
     keyed = df
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
     dups = duplicate_keys(keyed, keys).select(*keys)
-    return keyed.join(dups, list(keys), "left_semi").select(*df.columns)
+    return join_lookup(keyed, dups, list(keys), how="left_semi", store=True).select(*df.columns)
 
 
 def audit_summary(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.catalog import STAR_RULES, TableRules
@@ -58,20 +58,47 @@ def _row_rules(df: DataFrame, rules: TableRules) -> DataFrame:
     return exploded.where(F.col("rule").isNotNull())
 
 
-def _unique_rule(df: DataFrame, rules: TableRules) -> DataFrame | None:
+def clashing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, column, value) for every key or unique-column value carried by more than one row.
+
+    All unique columns of all tables are counted in one aggregation, which combines
+    map-side, so a value shared by a third of all rows collapses before the shuffle.
+    """
+    parts = []
+    for name, df in tables.items():
+        for column in ("sk",) + tuple(STAR_RULES[name].unique):
+            parts.append(
+                df.where(F.col(column).isNotNull()).select(
+                    F.lit(name).alias("table_name"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value")
+                )
+            )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    counts = out.groupBy("table_name", "column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > 1).drop("_n")
+
+
+def _unique_rule(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows whose key or unique column value is shared with another row (NULLs never clash).
 
-    A count over a window partitioned by the value finds every row of a clash in one
-    shuffle; values of a key or unique column are near-unique, so no partition is hot.
+    The clashing values are found by one aggregation and joined back with a
+    size-checked broadcast, so rows are never shuffled by a value that may be hot.
     """
+    clashes = materialize(clashing_values(tables), "clashes")
+    small = clashes.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     parts = []
-    for column in ("sk",) + tuple(rules.unique):
-        keyed = df.where(F.col(column).isNotNull()).select("sk", column)
-        counted = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(column)))
-        parts.append(counted.where(F.col("_n") > 1).select("sk"))
+    for name, df in tables.items():
+        for column in ("sk",) + tuple(STAR_RULES[name].unique):
+            wanted = clashes.where((F.col("table_name") == name) & (F.col("column") == column)).select(
+                F.col("value").alias("_value")
+            )
+            wanted = F.broadcast(wanted) if small else wanted
+            keyed = df.where(F.col(column).isNotNull()).select("sk", F.col(column).cast("string").alias("_value"))
+            parts.append(keyed.join(wanted, "_value", "left_semi").select(F.lit(name).alias("table_name"), "sk"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.distinct().withColumn("rule", F.lit("unique"))
 
 
@@ -142,7 +169,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         rules = STAR_RULES[name]
         parts.append(_row_rules(df, rules).select(F.lit(name).alias("table_name"), "sk", "rule"))
-        parts.append(_unique_rule(df, rules).select(F.lit(name).alias("table_name"), "sk", "rule"))
+    parts.append(_unique_rule(tables).select("table_name", "sk", "rule"))
     refs = foreign_key_orphans(tables).select(
         F.col("child_table").alias("table_name"), "sk", F.lit("reference").alias("rule")
     )

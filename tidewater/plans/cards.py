@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.hashing import pseudonymize
 from tidewater.functions.temporal import parse_local_text
 from tidewater.operators.aggregates import audit_summary
+from tidewater.operators.relational import new_batches
 from tidewater.operators.versions import first_rows
 from tidewater.plans.common import raw
 from tidewater.session import new_workspace
@@ -40,6 +41,10 @@ def build_card_mart(orders: DataFrame, statuses: DataFrame, transactions: DataFr
     First transactions per (day, card) keep ties; they join statuses on the card
     number and orders on the status's card hash, within the same day.
     """
+    # Repeated lines are collapsed first (map-side), so copies never pile up in one join task;
+    # the mart is a set of distinct groups, so copies do not change it.
+    transactions = transactions.select("load_date", "card_num", "amount", "transaction_datetime").dropDuplicates()
+    orders = orders.select("load_date", "card_num_md5", "card_order_dt", "url", "cookie").dropDuplicates()
     tx = transactions.withColumn("_tx_ts", parse_local_text("transaction_datetime"))
     first = first_rows(tx, ["load_date", "card_num"], "_tx_ts").select(
         "load_date", "card_num", "_tx_ts", F.col("amount").try_cast("decimal(38,10)").alias("_amount")
@@ -157,11 +162,8 @@ def publish_mart(
         raise ValueError("a mart day (load_date) is NULL")
     if mart.where(F.col("load_date").isNull()).limit(1).count():
         raise ValueError("mart rows without a load_date")
-    if storage.exists(spark, target):
-        present = spark.read.parquet(target).select("load_date").distinct()
-        new = mart.join(present, "load_date", "left_anti")
-    else:
-        new = mart
+    existing = spark.read.parquet(target) if storage.exists(spark, target) else None
+    new = new_batches(mart, existing, "load_date")
     new = materialize(new, "card-mart-new")
     new.write.mode("append").partitionBy("load_date").parquet(target)
     counts = day_counts(spark, new, days)
@@ -201,10 +203,12 @@ def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     The card number is hashed to the order key and anti-joined with the distinct ordered keys.
     """
     ordered = raw(spark, root, "card_orders").select("card_num_md5").distinct()
-    tx = raw(spark, root, "card_transactions").withColumn("card_num_md5", F.md5("card_num"))
-    unmatched = tx.join(ordered, "card_num_md5", "left_anti")
+    # Collapse transactions per (day, card) before the join, so a card with most of the
+    # transactions reaches it as one row per day.
+    per_card = raw(spark, root, "card_transactions").groupBy("load_date", "card_num").agg(F.count(F.lit(1)).alias("_n"))
+    unmatched = per_card.withColumn("card_num_md5", F.md5("card_num")).join(ordered, "card_num_md5", "left_anti")
     return unmatched.groupBy(F.try_to_date("load_date", "yyyy-MM-dd").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.countDistinct("card_num").alias("cards")
+        F.sum("_n").alias("transactions"), F.countDistinct("card_num").alias("cards")
     )
 
 
