@@ -79,14 +79,15 @@ def clashing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.where(F.col("_n") > 1).drop("_n")
 
 
-def _unique_rule(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _unique_rule(tables: Mapping[str, DataFrame], clashes: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Rows whose key or unique column value is shared with another row (NULLs never clash).
 
     The clashing values are found by one aggregation and joined back with a
     size-checked broadcast, so rows are never shuffled by a value that may be hot.
     """
-    clashes = materialize(clashing_values(tables), "clashes")
-    small = clashes.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    if clashes is None:
+        clashes = materialize(clashing_values(tables), "clashes")
+        small = clashes.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     parts = []
     for name, df in tables.items():
         for column in ("sk",) + tuple(STAR_RULES[name].unique):
@@ -134,7 +135,9 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return seen.where(~F.col("_has_parent")).drop("_has_parent")
 
 
-def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key_orphans(
+    tables: Mapping[str, DataFrame], missing: DataFrame | None = None, small: bool | None = None
+) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key.
 
     Columns: child_table, fk_column, sk, missing_value. The missing values of all
@@ -146,8 +149,9 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         any_table = next(iter(tables.values()))
         schema = "child_table string, fk_column string, sk bigint, missing_value bigint"
         return any_table.sparkSession.createDataFrame([], schema)
-    missing = materialize(missing_values(tables), "missing-references")
-    small = missing.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    if missing is None:
+        missing = materialize(missing_values(tables), "missing-references")
+        small = missing.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     parts = []
     for name, column, _parent in refs:
         wanted = missing.where((F.col("child_table") == name) & (F.col("fk_column") == column)).select(
@@ -169,8 +173,24 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         rules = STAR_RULES[name]
         parts.append(_row_rules(df, rules).select(F.lit(name).alias("table_name"), "sk", "rule"))
-    parts.append(_unique_rule(tables).select("table_name", "sk", "rule"))
-    refs = foreign_key_orphans(tables).select(
+    # Clashing values and missing references are found together and stored once, so both
+    # join-backs read one small table and one size check covers both broadcasts.
+    clash = clashing_values(tables).select(F.lit("unique").alias("kind"), "table_name", "column", "value")
+    refs_only = _references(tables)
+    lookups = clash
+    if refs_only:
+        missing = missing_values(tables).select(
+            F.lit("reference").alias("kind"), F.col("child_table").alias("table_name"),
+            F.col("fk_column").alias("column"), F.col("value").cast("string").alias("value"),
+        )
+        lookups = clash.unionByName(missing)
+    lookups = materialize(lookups, "rule-lookups")
+    small = lookups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    parts.append(_unique_rule(tables, lookups.where(F.col("kind") == "unique"), small).select("table_name", "sk", "rule"))
+    missing_refs = lookups.where(F.col("kind") == "reference").select(
+        F.col("table_name").alias("child_table"), F.col("column").alias("fk_column"), F.col("value").cast("bigint").alias("value")
+    )
+    refs = foreign_key_orphans(tables, missing_refs, small).select(
         F.col("child_table").alias("table_name"), "sk", F.lit("reference").alias("rule")
     )
     parts.append(refs)
