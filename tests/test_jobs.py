@@ -299,6 +299,7 @@ def test_warehouse_rerun_appends_nothing(spark):
 
 
 def test_clean_star_is_published_parents_first(spark):
+    # A tiny star made up for the test, with one row per table and every reference satisfied.
     ts = dt.datetime(2026, 6, 1)
     folder = table_folder(
         spark,

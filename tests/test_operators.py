@@ -1,4 +1,4 @@
-"""Relational operators on small made-up tables."""
+"""Relational operators on small tables made up for the tests (keys, names and codes are invented)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Properties of the core operators on generated inputs, checked against plain-Python models."""
+"""Properties of the core operators on inputs generated for the tests, checked against plain-Python models."""
 
 from __future__ import annotations
 
