@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.conftest import data_dir
-from tidewater.functions.collections import json_total, shift
+from tidewater.functions.payloads import json_total
+from tidewater.functions.temporal import shift
 from tidewater.operators.relational import clean_values, conform, flatten, new_batches, preview, recent, stamp
 from tidewater.plans.common import raw, utc
 from tidewater.session import new_workspace
