@@ -415,3 +415,60 @@ def test_topic_entry_points_read_landed_records(spark):
     assert spark.read.parquet(f"{work}/oe").count() == order_events.lake_after_images(spark, root).count()
     jobs.run(clickstream.land_clickstream_topic(spark, clickstream.TOPIC, None, f"{work}/cs", f"{work}/c2", location=location))
     assert spark.read.parquet(f"{work}/cs").count() == clickstream.click_records(spark, root).count()
+
+
+def test_rollup_follows_changes_replays_and_unknown_products(spark):
+    # Made-up item lines: one item's amount goes from 2 to 3; a second item's product is unknown.
+    from decimal import Decimal
+
+    t0, t1 = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
+    items = spark.createDataFrame(
+        [
+            (1, "i1", 10, 7, 2, Decimal("1.00"), None, t0),
+            (1, "i1", 10, 7, 3, Decimal("1.00"), None, t1),
+            (2, "i2", 10, 99, 5, Decimal("2.00"), Decimal("0.10"), t0),
+        ],
+        "sk long, bk string, order_id long, product long, amount int, price decimal(12,2), discount decimal(4,2), uploaded_at timestamp",
+    )
+    products = spark.createDataFrame([(7, "P7")], "sk long, bk string")
+    ledger = f"{new_workspace(spark, 'rollup-case')}/ledger"
+    contributions = retail.item_contributions(items)
+    retail.fold_batches(contributions, ledger)
+    first = {r["id"]: (r["ordered_amount"], r["earned_total"], r["discount_total"]) for r in retail.rollup_summary(spark, ledger, products).collect()}
+    assert first == {"P7": (3, Decimal("3.00"), Decimal("0.0000")), "": (5, Decimal("10.00"), Decimal("1.0000"))}
+    retail.fold_batches(contributions, ledger)
+    again = {r["id"]: (r["ordered_amount"], r["earned_total"], r["discount_total"]) for r in retail.rollup_summary(spark, ledger, products).collect()}
+    assert again == first
+
+
+def test_item_checks_and_references(spark):
+    # A small star made up for the test: one clean item, then items breaking one rule each.
+    from decimal import Decimal
+
+    from tidewater.operators import quality
+
+    ts = dt.datetime(2026, 6, 1)
+    item_schema = "sk long, bk string, order_id long, product long, amount int, price decimal(12,2), discount decimal(4,2), uploaded_at timestamp"
+    star = {
+        "retail_categories": spark.createDataFrame([(1, "root", None, None, ts)], "sk long, bk string, category long, description string, uploaded_at timestamp"),
+        "retail_products": spark.createDataFrame([(1, "p", 1, None, "3 years", ts)], "sk long, bk string, category long, description string, service_time string, uploaded_at timestamp"),
+        "retail_clients": spark.createDataFrame([(1, "c", None, None, None, None, None, ts), (2, "d", None, None, None, None, None, ts)], "sk long, bk string, inn string, ogrn string, address string, email string, phone string, uploaded_at timestamp"),
+        "retail_orders": spark.createDataFrame([(1, "o", 1, "2026-01-01", None, ts)], "sk long, bk string, client long, created_at string, closed_at string, uploaded_at timestamp"),
+        "retail_order_items": spark.createDataFrame(
+            [
+                (1, "ok", 1, 1, 1, Decimal("1.00"), None, ts),
+                (2, "orphan", 9, 1, 1, Decimal("1.00"), None, ts),
+                (3, "zero", 1, 1, 0, Decimal("1.00"), None, ts),
+                (4, "full", 1, 1, 1, Decimal("1.00"), Decimal("1.00"), ts),
+                (5, "negative", 1, 1, 1, Decimal("1.00"), Decimal("-0.05"), ts),
+            ],
+            item_schema,
+        ),
+    }
+    found = {(r["table_name"], r["sk"], r["rule"]) for r in quality.violations(star).collect()}
+    assert found == {
+        ("retail_order_items", 2, "reference"),
+        ("retail_order_items", 3, "check"),
+        ("retail_order_items", 4, "check"),
+        ("retail_order_items", 5, "check"),
+    }
