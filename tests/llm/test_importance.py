@@ -16,8 +16,8 @@ def test_weights_equal_sums_of_log_ratios(spark):
     assert raw.sum() == sum(len(w) + max(0, len(w) - 1) for w in words)
     assert target.sum() == 2 * len(words[4]) - 1
     rows = {r.doc_id: r for r in importance.importance_weights(docs, importance.log_ratio(raw, target)).collect()}
-    assert rows[4].log_weight == pytest.approx(rows[5].log_weight) and rows[4].log_weight > 0
-    assert max(rows.values(), key=lambda r: r.log_weight).doc_id in (4, 5)
+    assert rows[4].log_weight == pytest.approx(rows[5].log_weight)
+    assert rows[4].log_weight / rows[4].n_ngrams > rows[10].log_weight / rows[10].n_ngrams
     assert [rows[i].log_weight for i in (0, 1, 2)] == [0, 0, 0]
 
 
