@@ -52,7 +52,7 @@ def test_removal_matches_a_plain_search(spark, crowd, monkeypatch):
     texts += [draw(24, "uvw") * 9]
     docs = documents(spark, texts, key="clash", data="clash", cut="clash").repartition(4)
     rows = {r.row.doc_id: r.cut for r in repeated_bytes.remove_repeats(docs, length=40, crowd=crowd).collect()}
-    assert [(c.n_bytes, c.n_removed, c.n_spans, bytes(c.kept)) for _, c in sorted(rows.items())] == plain(texts, 40)
+    assert [(c.n_bytes, c.n_removed, c.n_spans, bytes(c.kept or b"")) for _, c in sorted(rows.items())] == plain(texts, 40)
 
 
 def test_repeated_rows_and_whole_texts(spark, tables_dir):

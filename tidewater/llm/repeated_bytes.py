@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from tidewater.session import materialize
 
 LENGTH, GRAM = 400, 16
 #: Stretches that one merge takes, and the most that may share a gram there; beyond, Spark counts their windows.
-MERGED, CROWD = 20_000, 20_000
+MERGED, CROWD = 5_000, 20_000
 #: Bytes of text that a task sorts into one run.
 RUN_BYTES = 16_000_000
 
@@ -39,7 +40,7 @@ def _power(n: int) -> list[np.ndarray]:
     """Powers of the rolling base and of its inverse, up to ``n`` of them."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            _powers[k] = np.cumprod(np.r_[np.uint64(1), np.full(2 * n, np.uint64(base))])
+            _powers[k] = np.cumprod(np.r_[np.uint64(1), np.full(n + n // 8, np.uint64(base))])
     return _powers
 
 
@@ -186,18 +187,18 @@ _RUN = "bucket long, key array<long>, start array<long>, same array<int>, rest a
 def repeated_windows(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Ranges of window starts (``key``, ``first``, ``after``) whose window also starts elsewhere.
 
-    ``docs`` has a number ``key`` per distinct row, how often that row occurs (``times``), and
-    the bytes ``data``.
+    ``docs`` has a number ``key`` per distinct row, its text as ``packed`` bytes, and, where rows
+    repeat, how often (``times``).
     """
     def cut(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for piece in pieces(batches):
-            for key, data in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist()):
-                begin, count, gram, whole, twice = stretches(np.frombuffer(data, dtype=np.uint8), length)
-                if len(begin):
-                    yield pa.record_batch([pa.array(np.full(len(begin), key)), *map(pa.array, (begin, count, gram, whole, twice))],
-                                          names=["key", "start", "n", "gram", "whole", "twice"])
+            parts = [stretches(np.frombuffer(unpack(data), dtype=np.uint8), length) for data in piece.column(1).to_pylist()]
+            keys = np.repeat(piece.column(0).to_numpy(), [len(p[0]) for p in parts])
+            yield pa.record_batch([pa.array(keys), *(pa.array(np.concatenate(column)) for column in zip(*parts))],
+                                  names=["key", "start", "n", "gram", "whole", "twice"])
 
-    found = docs.select("key", "data").mapInArrow(cut, "key long, start long, n long, gram long, whole long, twice boolean")
+    found = docs.select("key", "packed").mapInArrow(cut, "key long, start long, n long, gram long, whole long, twice boolean")
     found = materialize(found.join(docs.filter("times > 1").select("key", "times"), "key", "left") if "times" in docs.columns
                         else found.withColumn("times", F.lit(None).cast("long")), "stretches")
     times = F.coalesce("times", F.lit(1))
@@ -208,12 +209,12 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     open_rows = marked.filter(~F.col("alike"))
     buckets = open_rows.count() // MERGED + 1
     wanted = open_rows.groupBy("key").agg(F.collect_list(F.struct("start", "n", "gram", (F.col("c") > crowd).alias("crowded"))).alias("parts"))
-    texts = docs.select("key", "data").join(wanted, "key")
+    texts = docs.select("key", "packed").join(wanted, "key")
 
     def sort(batches):
         """Front-coded runs, one for each bucket, of the strings that the task has read since the last."""
         held: dict[int, list] = {}
-        size = 0
+        size, unpack = 0, zstandard.ZstdDecompressor().decompress
 
         def flush():
             for bucket, rows in held.items():
@@ -225,7 +226,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
             held.clear()
 
         for piece in pieces(batches):
-            for key, data, parts in zip(*(piece.column(k).to_pylist() for k in range(3))):
+            for key, packed, parts in zip(*(piece.column(k).to_pylist() for k in range(3))):
+                data = unpack(packed)
                 for part in parts:
                     if not part["crowded"]:
                         text = part["gram"].to_bytes(8, "big", signed=True) + data[part["start"]:part["start"] + part["n"] - 1 + length]
@@ -262,10 +264,11 @@ def _crowded(texts: DataFrame, length: int) -> DataFrame:
     Partial counts keep a window that fills a third of all rows to one row per task.
     """
     def windows(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for piece in pieces(batches):
             for key, data, parts in zip(*(piece.column(k).to_pylist() for k in range(3))):
                 begin = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in parts if p["crowded"]] or [np.zeros(0, dtype=np.int64)])
-                prints = fingerprints(prefix_sums(np.frombuffer(data, dtype=np.uint8)), begin, begin + length)
+                prints = fingerprints(prefix_sums(np.frombuffer(unpack(data), dtype=np.uint8)), begin, begin + length)
                 yield pa.record_batch([pa.array(np.full(len(begin), key)), pa.array(begin), pa.array(prints.view(np.int64))], names=["key", "first", "print"])
 
     rows = materialize(texts.mapInArrow(windows, "key long, first long, print long"), "windows")
@@ -273,43 +276,61 @@ def _crowded(texts: DataFrame, length: int) -> DataFrame:
     return rows.join(often, "print").select("key", "first", (F.col("first") + 1).alias("after"))
 
 
+def _packed(docs: DataFrame, text_col: str, length: int) -> DataFrame:
+    """Each row's other columns (``row``), a number for it (``key``), and its text compressed for the joins to come."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    frame = docs.select(F.struct(F.lit(True).alias("present"), *others).alias("row"), F.xxhash64(*columns).alias("key"),
+                        F.col(f"`{text_col}`").cast("string").cast("binary").alias("packed"))
+    schema = StructType([*frame.schema.fields, *StructType.fromDDL("long_enough boolean").fields])
+
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for piece in pieces(batches, text=2):
+            texts = piece.column(2).to_pylist()
+            yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), pa.array([t if t is None else compress(t) for t in texts], pa.binary()),
+                                              pa.array([len(t or b"") >= length for t in texts])], schema.fieldNames())
+
+    return frame.mapInArrow(pack, schema)
+
+
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts elsewhere in the table.
 
     Strings never cross texts, may overlap, and are judged on the texts as given. Returns two
-    struct columns: ``row`` with the columns of ``docs`` untouched, and ``cut`` with ``n_bytes``,
-    ``n_removed``, ``n_spans`` and ``kept``, the remaining UTF-8 bytes. A null text counts as empty;
-    a repeated row repeats all its windows.
+    struct columns: ``row`` with the other columns of ``docs`` untouched, and ``cut`` with ``n_bytes``,
+    ``n_removed``, ``n_spans`` and ``kept``, the remaining UTF-8 bytes (null for a null text, which
+    otherwise counts as empty). A repeated row repeats all its windows.
     """
-    data = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns, F.lit(length)).alias("key"), data.alias("data"))
-    long_enough = rows.filter(F.length("data") >= length)
-    times = long_enough.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1")
-    texts = long_enough.select("key", "data")
+    rows = materialize(_packed(docs, text_col, length), "packed_texts")
+    texts = rows.filter("long_enough").select("key", "packed")
+    times = texts.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1")
     if not times.isEmpty():
         texts = materialize(texts.join(times, "key", "left").dropDuplicates(["key"]), "distinct_texts")
     ranges = repeated_windows(texts, length, crowd)
     spans = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "after"))).alias("spans"))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(
-        "cut struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>").fields])
+    result = StructType.fromDDL("cut struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
+    result_type = pa.struct([(k, pa.int64()) for k in ("n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())])
 
     def cut(batches):
-        for batch in pieces(batches, text=1):
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in pieces(batches):
             out = []
-            for text, ranges in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                kept, at, n = [], 0, 0
+            for packed, ranges in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                text = b"" if packed is None else unpack(packed)
+                parts, at, n = [], 0, 0
                 for span in ranges or ():
                     begin, end = span["first"], span["after"] - 1 + length
                     if begin > at or not n:  # touching runs are one
-                        kept.append(text[at:begin])
+                        parts.append(text[at:begin])
                         n += 1
                     at = max(at, end)
-                kept = b"".join([*kept, text[at:]])
-                out.append({"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": n, "kept": kept})
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.struct([(k, pa.int64()) for k in ("n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())]))], ["row", "cut"])
+                kept = b"".join([*parts, text[at:]])
+                out.append({"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": n, "kept": None if packed is None else kept})
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, result_type)], ["row", "cut"])
 
-    return rows.join(spans, "key", "left").select("row", "data", "spans").mapInArrow(cut, schema)
+    joined = rows.join(spans, "key", "left").select("row", "packed", "spans")
+    return joined.mapInArrow(cut, StructType([joined.schema["row"], *result.fields])).withColumn("row", F.col("row").dropFields("present"))
 
 
 def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -318,16 +339,16 @@ def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A character that a cut has split goes as a whole. ``n_chars``, where there is one, follows the text.
     """
     cut = remove_repeats(docs, text_col).filter("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
-    whole = F.col("cut.n_removed") == 0
-    text = F.when(whole, F.col(f"row.`{text_col}`")).otherwise(F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("�"), F.lit("")))
-    out = cut.select("row", whole.alias("whole"), text.alias("new_text"))
+    whole, text = F.col("cut.n_removed") == 0, F.col("cut.kept").cast("string")
+    mended = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    out = cut.select("row", whole.alias("whole"), F.when(whole, text).otherwise(mended).alias("new_text"))
     columns = {text_col: F.col("new_text")}
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and text_col != "n_chars":
         columns["n_chars"] = F.when(F.col("whole"), F.col("row.n_chars")).otherwise(F.length("new_text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return out.select(*[(columns[c] if c in columns else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def repeated_bytes_report(spark: SparkSession, root: str) -> DataFrame:
     """Bytes cut from every document and a fingerprint of those that remain."""
     cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
-    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2(F.coalesce("cut.kept", F.lit(b"")), 256).alias("kept_sha256"))
