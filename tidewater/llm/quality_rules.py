@@ -118,7 +118,9 @@ def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RUL
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with their columns unchanged."""
-    return judge(docs, text_col).filter("quality.kept").select("row.*")
+    # A filter is not pushed below explode, so the measures are planned and computed once.
+    judged = judge(docs, text_col).select("row", F.explode(F.array("quality")).alias("verdict"))
+    return judged.filter("verdict.kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
