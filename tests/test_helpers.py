@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from tidewater.operators.relational import clean_values, conform, flatten, new_b
 from tidewater.plans.common import raw, utc
 from tidewater.session import new_workspace
 from tidewater.sinks import layers, tables
+from tidewater.operators.keys import assign_dense_keys
 from tidewater.sources.daily_feed import read_daily_feed
 from tidewater.sources.files import file_inventory, read_json
 from tidewater.sources.series import series
@@ -76,10 +78,20 @@ def test_daily_feed_source_fetches_one_document_per_day(spark, tmp_path):
     (tmp_path / "2026-05-02.json").write_text(json.dumps(day1))
     (tmp_path / "2026-05-03.json").write_text(json.dumps({"type": "FeatureCollection", "features": []}))
     url = "file://" + str(tmp_path) + "/{day}.json"
-    df = read_daily_feed(spark, url, "2026-05-02", "2026-05-05")
-    rows = df.collect()
+    rows = read_daily_feed(spark, url, "2026-05-02", "2026-05-04").collect()
     assert [(r["feed_day"], r["page"]) for r in rows] == [(dt.date(2026, 5, 2), 0)]
     assert json.loads(rows[0]["body"]) == day1
+    with pytest.raises(Exception, match="2026-05-04"):
+        read_daily_feed(spark, url, "2026-05-02", "2026-05-05").collect()
+    (tmp_path / "2026-05-04.json").write_text("Service unavailable")
+    with pytest.raises(Exception):
+        read_daily_feed(spark, url, "2026-05-04", "2026-05-05").collect()
+
+
+def test_dense_keys_repeat_for_no_row_with_further_columns(spark):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("a"), "id", F.col("id").cast("string").alias("extra"))
+    keys = assign_dense_keys(rows.repartition(7), ["a", "id"]).select("new_sk").agg(F.countDistinct("new_sk"), F.min("new_sk"), F.max("new_sk")).first()
+    assert tuple(keys) == (400_000, 1, 400_000)
 
 
 def test_json_documents_and_per_file_inventory(spark):

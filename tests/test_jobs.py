@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import table_folder
-from tidewater.functions.payloads import CLICK_EVENT, decode_json
 from tidewater.operators import changes
 from tidewater.plans import cards, clickstream, installs, order_events, quakes, retail
+from tidewater.plans.common import raw
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
 from tidewater.sources.files import read_csv, read_partition
@@ -259,21 +259,41 @@ def test_stream_restart_only_adds_new_files(spark):
     assert spark.read.parquet(f"{work}/t").count() == expected
 
 
-def test_encoded_messages_decode_to_the_landed_fields(spark):
+def test_encoded_messages_hold_the_source_fields(spark):
     root = os.path.join(data_dir(), "sf0.01")
-    out = clickstream.republished_clickstream(spark, root)
-    back = out.select("partition", "offset", decode_json(F.col("value"), CLICK_EVENT).alias("e"))
-    landed = clickstream.flatten_clickstream(clickstream.click_records(spark, root))
-    joined = back.join(landed, (back["partition"] == landed["kafka_partition"]) & (back["offset"] == landed["kafka_offset"]))
-    mismatched = joined.where(
-        (F.col("e.event_params.event_type_id").cast("int") != F.col("event_type_id"))
-        | ~F.col("e.event_params.user_id").eqNullSafe(F.col("user_id"))
-        | ~F.col("e.event_params.ipv4").eqNullSafe(F.col("ipv4"))
-        | ~F.col("e.event_params.country").eqNullSafe(F.col("country"))
-        | (F.col("e.event_timestamp_ms.ts_ms").cast("long") != F.col("ts"))
-        | (F.col("e.event_timestamp_ms.ts").cast("long") != F.floor(F.col("ts") / 1000))
-    )
-    assert joined.count() == out.count() > 0 and mismatched.count() == 0
+    out = {(r["partition"], r["offset"]): json.loads(r["value"]) for r in clickstream.republished_clickstream(spark, root).collect()}
+    seen = 0
+    for r in clickstream.click_records(spark, root).select("partition", "offset", F.col("value").cast("string")).collect():
+        try:
+            source = json.loads(r["value"])
+        except ValueError:
+            continue
+        names = ("event_type_id", "event_type", "user_id", "platform_token", "ipv4", "country")
+        own = {k: source["event_params"][k] for k in names if source["event_params"].get(k) is not None}
+        found = out[r["partition"], r["offset"]]
+        assert found["event_params"] == own
+        assert found["event_timestamp_ms"]["ts_ms"] == source["event_timestamp_ms"]["ts_ms"]
+        assert found["event_timestamp_ms"]["ts"] == source["event_timestamp_ms"]["ts_ms"] // 1000
+        seen += 1
+    assert seen == len(out) > 0
+
+
+def test_a_record_with_any_event_time_lands(spark):
+    # Made-up records: event times in nanoseconds, negative, beyond every calendar, and ordinary.
+    times = [1_780_000_000_000_000_000, -(2**62), 2**63 - 1, 1_780_000_000_000]
+    rows = [(json.dumps({"event_params": {"event_type_id": 1}, "event_timestamp_ms": {"ts": 0, "ts_ms": t}}).encode(), "t", 0, i) for i, t in enumerate(times)]
+    records, work = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long"), new_workspace(spark, "any-time")
+    records.write.parquet(f"{work}/in/1")
+    stream = spark.readStream.schema(records.schema).parquet(f"{work}/in/*")
+    jobs.run(clickstream.land_clickstream(stream, f"{work}/t", f"{work}/c"))
+    assert sorted(r["ts"] for r in spark.read.parquet(f"{work}/t").collect()) == sorted(times)
+
+
+def test_an_empty_first_copy_is_followed_by_a_full_one(spark):
+    source = raw(spark, os.path.join(data_dir(), "sf0.001"), "app_installs")
+    path = f"{new_workspace(spark, 'late-start')}/installs"
+    installs.copy_after_mark(spark, source.limit(0), path)
+    assert installs.copy_after_mark(spark, source, path).count() == source.count()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])

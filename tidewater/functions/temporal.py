@@ -34,8 +34,9 @@ def parse_local_text(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
 
 
 def from_epoch_millis(c: Column | str, whole_seconds: bool = False) -> Column:
-    """Epoch milliseconds to an instant, optionally cut to whole seconds."""
-    ts = F.timestamp_millis(_col(c))
+    """Epoch milliseconds to an instant, optionally cut to whole seconds; NULL outside the years 1 to 9999."""
+    millis = _col(c)
+    ts = F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
     return F.date_trunc("second", ts) if whole_seconds else ts
 
 

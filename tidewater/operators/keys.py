@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def assign_dense_keys(
     new: DataFrame,
@@ -32,6 +34,8 @@ def assign_dense_keys(
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     ranged = ranged.withColumn("_range", F.shiftright(F.col("_mid"), 33))
     ranged = ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_range"), 33) + 1)
+    # Range bounds are sampled anew whenever the plan runs, so sizes and positions must come from one stored run.
+    ranged = materialize(ranged, "ranged")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.catalog import STAR_RULES, TableRules
-from tidewater.operators.joins import BROADCAST_ROW_LIMIT
 from tidewater.session import materialize
 
 RULES = ("not_null", "unique", "reference", "check", "width")
@@ -79,22 +78,21 @@ def clashing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.where(F.col("_n") > 1).drop("_n")
 
 
-def _unique_rule(tables: Mapping[str, DataFrame], clashes: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+def _unique_rule(tables: Mapping[str, DataFrame], clashes: DataFrame | None = None) -> DataFrame:
     """Rows whose key or unique column value is shared with another row (NULLs never clash).
 
-    The clashing values are found by one aggregation and joined back with a
-    size-checked broadcast, so rows are never shuffled by a value that may be hot.
+    The clashing values are found by one aggregation and stored, so
+    the planner knows their size when it joins them back: a small set is broadcast, and
+    adaptive execution splits a hot value of a large one.
     """
     if clashes is None:
         clashes = materialize(clashing_values(tables), "clashes")
-        small = clashes.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     parts = []
     for name, df in tables.items():
         for column in ("sk",) + tuple(STAR_RULES[name].unique):
             wanted = clashes.where((F.col("table_name") == name) & (F.col("column") == column)).select(
                 F.col("value").alias("_value")
             )
-            wanted = F.broadcast(wanted) if small else wanted
             keyed = df.where(F.col(column).isNotNull()).select("sk", F.col(column).cast("string").alias("_value"))
             parts.append(keyed.join(wanted, "_value", "left_semi").select(F.lit(name).alias("table_name"), "sk"))
     out = parts[0]
@@ -136,13 +134,13 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_orphans(
-    tables: Mapping[str, DataFrame], missing: DataFrame | None = None, small: bool | None = None
+    tables: Mapping[str, DataFrame], missing: DataFrame | None = None
 ) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key.
 
     Columns: child_table, fk_column, sk, missing_value. The missing values of all
-    references are found in one job and joined back to the child rows with a
-    size-checked broadcast, so child rows are never shuffled by a skewed key.
+    references are found in one job and stored, so the planner
+    knows their size when it joins them back to the child rows.
     """
     refs = _references(tables)
     if not refs:
@@ -151,13 +149,11 @@ def foreign_key_orphans(
         return any_table.sparkSession.createDataFrame([], schema)
     if missing is None:
         missing = materialize(missing_values(tables), "missing-references")
-        small = missing.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     parts = []
     for name, column, _parent in refs:
         wanted = missing.where((F.col("child_table") == name) & (F.col("fk_column") == column)).select(
             F.col("value").alias("missing_value")
         )
-        wanted = F.broadcast(wanted) if small else wanted
         child = tables[name].where(F.col(column).isNotNull()).select("sk", F.col(column).cast("bigint").alias("missing_value"))
         orphans = child.join(wanted, "missing_value", "left_semi")
         parts.append(orphans.select(F.lit(name).alias("child_table"), F.lit(column).alias("fk_column"), "sk", "missing_value"))
@@ -174,7 +170,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         rules = STAR_RULES[name]
         parts.append(_row_rules(df, rules).select(F.lit(name).alias("table_name"), "sk", "rule"))
     # Clashing values and missing references are found together and stored once, so both
-    # join-backs read one small table and one size check covers both broadcasts.
+    # join-backs read one table whose size the planner knows.
     clash = clashing_values(tables).select(F.lit("unique").alias("kind"), "table_name", "column", "value")
     refs_only = _references(tables)
     lookups = clash
@@ -185,12 +181,11 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         lookups = clash.unionByName(missing)
     lookups = materialize(lookups, "rule-lookups")
-    small = lookups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    parts.append(_unique_rule(tables, lookups.where(F.col("kind") == "unique"), small).select("table_name", "sk", "rule"))
+    parts.append(_unique_rule(tables, lookups.where(F.col("kind") == "unique")).select("table_name", "sk", "rule"))
     missing_refs = lookups.where(F.col("kind") == "reference").select(
         F.col("table_name").alias("child_table"), F.col("column").alias("fk_column"), F.col("value").cast("bigint").alias("value")
     )
-    refs = foreign_key_orphans(tables, missing_refs, small).select(
+    refs = foreign_key_orphans(tables, missing_refs).select(
         F.col("child_table").alias("table_name"), "sk", F.lit("reference").alias("rule")
     )
     parts.append(refs)

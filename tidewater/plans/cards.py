@@ -162,7 +162,7 @@ def publish_mart(
         raise ValueError("a mart day (load_date) is NULL")
     if mart.where(F.col("load_date").isNull()).limit(1).count():
         raise ValueError("mart rows without a load_date")
-    existing = spark.read.parquet(target) if storage.exists(spark, target) else None
+    existing = spark.read.schema(mart.schema).parquet(target) if storage.exists(spark, target) else None
     new = new_batches(mart, existing, "load_date")
     new = materialize(new, "card-mart-new")
     new.write.mode("append").partitionBy("load_date").parquet(target)

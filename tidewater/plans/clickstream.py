@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tidewater.catalog import table_path
 from tidewater.functions.network import ipv4_or_null, ipv4_to_long, is_uuid, uuid_or_default
 from tidewater.functions.payloads import CLICK_EVENT, CORRUPT, decode_json, parsed_ok, to_long
-from tidewater.functions.temporal import utc_date
+from tidewater.functions.temporal import from_epoch_millis, utc_date
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
 from tidewater.sources.topics import source_records, topic_records
@@ -72,7 +72,7 @@ def flatten_decoded(ev: DataFrame) -> DataFrame:
 def land_clickstream(records: DataFrame, path: str, checkpoint: str, **trigger):
     """Stream raw clickstream records into typed rows partitioned by the UTC event date."""
     rows = flatten_clickstream(records)
-    rows = rows.withColumn("event_date", utc_date(F.timestamp_millis("ts")))
+    rows = rows.withColumn("event_date", utc_date(from_epoch_millis("ts")))
     return jobs.append_stream(rows, path, checkpoint, ["event_date"], **trigger)
 
 
@@ -99,10 +99,11 @@ def listener_ipv4(spark: SparkSession, root: str) -> DataFrame:
     return ev.select("partition", "offset", ip.alias("ipv4"), ipv4_to_long(ip).alias("ipv4_num"))
 
 
-def encode_events(landed: DataFrame) -> Column:
-    """Producer-shaped JSON of a landed row; NULL fields are omitted."""
-    params = F.struct("event_type_id", "event_type", "user_id", "platform_token", "ipv4", "country")
-    stamp = F.struct(F.floor(F.col("ts") / 1000).cast("bigint").alias("ts"), F.col("ts").alias("ts_ms"))
+def encode_events() -> Column:
+    """Producer-shaped JSON of a decoded record's own fields; those it lacks are omitted."""
+    names = ("event_type", "user_id", "platform_token", "ipv4", "country")
+    params = F.struct(to_long(_field("event_type_id")).alias("event_type_id"), *[_field(name).alias(name) for name in names])
+    stamp = F.struct(F.floor(ts_ms() / 1000).cast("bigint").alias("ts"), ts_ms().alias("ts_ms"))
     return F.to_json(F.struct(params.alias("event_params"), stamp.alias("event_timestamp_ms")))
 
 
@@ -117,13 +118,10 @@ def write_topic(messages: DataFrame, target: str, topic: str, servers: str | Non
 
 
 def republished_clickstream(spark: SparkSession, root: str) -> DataFrame:
-    """Landed clickstream rows encoded back into the producer's message shape and published."""
+    """Clickstream records encoded back into the producer's message shape, with their own fields, and published."""
     ev = decoded(click_records(spark, root))
     present = ev.where(F.col("ok") & F.col("ev.event_params.event_type_id").isNotNull())
-    landed = flatten_decoded(present).withColumnRenamed("kafka_partition", "_p")
-    out = landed.select(
-        F.col("_p").cast("int").alias("partition"), F.col("kafka_offset").alias("offset"), encode_events(landed).alias("value")
-    )
+    out = present.select(F.col("partition").cast("int"), "offset", encode_events().alias("value"))
     out = materialize(out, "encoded")
     write_topic(
         out.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")),
@@ -137,7 +135,7 @@ def timed_events(spark: SparkSession, root: str, streaming: bool = False) -> Dat
     """Well-formed records with a numeric ts_ms and their UTC event date."""
     ev = decoded(click_records(spark, root, streaming=streaming)).withColumn("ts_ms", ts_ms())
     ev = ev.where(F.col("ts_ms").isNotNull())
-    return ev.withColumn("event_date", utc_date(F.timestamp_millis("ts_ms")))
+    return ev.withColumn("event_date", utc_date(from_epoch_millis("ts_ms")))
 
 
 def listener_id() -> Column:

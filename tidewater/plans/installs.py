@@ -30,7 +30,8 @@ def target_mark(spark: SparkSession, path: str, ts_col: str = "ts"):
     """
     if not storage.exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(ts_col)).first()[0]
+    # With a declared schema a target that holds no file yet reads as empty.
+    return spark.read.schema(f"`{ts_col}` timestamp").parquet(path).agg(F.max(ts_col)).first()[0]
 
 
 def copy_after_mark(spark: SparkSession, source: DataFrame, path: str, ts_col: str = "ts") -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``spark.read.format("daily_feed")`` with options ``url`` (a template holding
 ``{day}``), ``start`` and ``end`` (``[start, end)``, yyyy-MM-dd) returns
-``feed_day, page, fetched_at, body``; a day whose document cannot be fetched
-or has no features returns no rows, so one empty day never stops the others.
+``feed_day, page, fetched_at, body``; a day without features returns no
+rows. A day that cannot be fetched, or whose answer is no feature document, raises, so a
+bookmark never moves past it.
 Any scheme ``urllib`` understands works (``file://`` in tests, ``https://`` in use).
 """
 
@@ -46,16 +47,12 @@ class DailyFeedReader(DataSourceReader):
         import urllib.request
 
         url = self.url.format(day=partition.day)
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                body = response.read().decode("utf-8")
-        except OSError:
-            return
-        try:
-            features = json.loads(body).get("features") or []
-        except (ValueError, AttributeError):
-            return
-        if features:
+        with urllib.request.urlopen(url, timeout=self.timeout) as response:
+            body = response.read().decode("utf-8")
+        document = json.loads(body)
+        if not isinstance(document, dict) or "features" not in document:
+            raise ValueError(f"the answer for {partition.day} is no feature document")
+        if document["features"]:
             yield (dt.date.fromisoformat(partition.day), 0, dt.datetime.now(dt.timezone.utc), body)
 
 
