@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import table_folder
+from tidewater.catalog import SCHEMAS
+from tidewater.functions.temporal import utc_date
 from tidewater.operators import changes
 from tidewater.plans import cards, clickstream, installs, order_events, quakes, retail
 from tidewater.plans.common import raw
@@ -147,10 +149,10 @@ def test_feed_bookmark_moves_to_last_landed_day_and_refetches_it(spark):
     raw_path, store = quakes.feed_run(spark, root)
     landed = spark.read.parquet(raw_path)
     landed_rows = landed.count()
-    mark = quakes.get_bookmark(spark, store, "quake_pages", "2026-05-02")
+    mark = quakes.get_bookmark(spark, store, "quake_pages")
     assert mark == landed.agg(F.max("feed_day")).first()[0]
     fetched = spark.read.parquet(os.path.join(root, "quake_pages.parquet"))
-    quakes.land_feed(spark, fetched, raw_path, store, "quake_pages", "2026-05-02", "2026-07-01")
+    quakes.land_feed(spark, quakes.stored_answers(fetched), raw_path, store, "quake_pages", "2026-05-02", "2026-07-01")
     assert spark.read.parquet(raw_path).count() == landed_rows
 
 
@@ -380,15 +382,88 @@ def test_restart_from_checkpoint_adds_nothing(spark, kind):
     assert observe() == first
 
 
-def test_replaying_rollup_batches_changes_nothing(spark):
+def test_replaying_loads_changes_nothing(spark):
     root = os.path.join(data_dir(), "sf0.01")
-    ledger = f"{new_workspace(spark, 'ledger')}/ledger"
-    contributions = retail.item_contributions(raw_items(spark, root))
-    retail.fold_batches(contributions, ledger)
+    folder = new_workspace(spark, "rollup")
+    items = raw_items(spark, root)
+    retail.fold_loads(spark, items, folder)
     products = retail.current(spark, root, "retail_products")
-    once = sorted(retail.rollup_summary(spark, ledger, products).collect())
-    retail.fold_batches(contributions.where(F.col("batch_date") == F.lit("2026-06-10").cast("date")), ledger)
-    assert sorted(retail.rollup_summary(spark, ledger, products).collect()) == once
+    once = sorted(retail.rollup_summary(spark, folder, products).collect())
+    retail.fold_loads(spark, items.where(utc_date("uploaded_at") == F.lit("2026-06-10").cast("date")), folder)
+    assert sorted(retail.rollup_summary(spark, folder, products).collect()) == once
+
+
+def test_loads_folded_one_by_one_equal_a_recompute(spark):
+    # Made-up lines of three loads, two of them on one day; the second load is replayed.
+    from decimal import Decimal
+
+    def line(sk, product, amount, hour):
+        return (sk, f"i{sk}", 1, product, amount, Decimal("2.00"), None, dt.datetime(2026, 6, 1) + dt.timedelta(hours=hour))
+
+    loads = [[line(1, 7, 2, 1), line(2, 7, 5, 1)], [line(1, 7, 3, 2), line(3, 8, 1, 2)], [line(1, 8, 4, 30), line(4, 8, 1, 30)]]
+    products = spark.createDataFrame([(7, "P7"), (8, "P8")], "sk long, bk string")
+    folder, seen = new_workspace(spark, "one-by-one"), []
+    for k in (0, 1, 1, 2):
+        retail.fold_loads(spark, spark.createDataFrame(loads[k], SCHEMAS["retail_order_items"]), folder)
+        seen += loads[k]
+        items = retail.latest_rows(spark.createDataFrame(seen, SCHEMAS["retail_order_items"]))
+        expected = sorted(map(tuple, retail.aggregates.product_revenue(items, products).collect()))
+        assert sorted(map(tuple, retail.rollup_summary(spark, folder, products).collect())) == expected
+    # The last load again, as if its run had ended before its versions were stored.
+    versions, ledger = spark.read.parquet(f"{folder}/versions"), spark.read.parquet(f"{folder}/ledger")
+    again = new_workspace(spark, "interrupted")
+    versions.where("uploaded_at < '2026-06-02'").write.parquet(f"{again}/versions")
+    ledger.write.parquet(f"{again}/ledger")
+    retail.fold_loads(spark, spark.createDataFrame(loads[2], SCHEMAS["retail_order_items"]), again)
+    assert sorted(map(tuple, retail.rollup_summary(spark, again, products).collect())) == expected
+
+
+def test_rerun_days_that_lost_their_rows_are_emptied(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    orders, statuses, transactions = cards.card_inputs(spark, root)
+    out = new_workspace(spark, "emptied")
+    built = cards.run_card_mart(spark, root, out, "2026-06-14", "2026-06-16")
+    fewer = table_folder(spark, {"card_orders": orders.where("load_date <> '2026-06-15'"), "card_statuses": statuses, "card_transactions": transactions})
+    cards.run_card_mart(spark, fewer, out, "2026-06-15")
+    kept = spark.read.option("header", "true").csv(f"{out}/debit_cards")
+    assert kept.count() == built.where("load_date <> '2026-06-15'").count() > 0
+    assert built.where("load_date = '2026-06-15'").count() > 0
+
+
+def test_quake_revised_below_the_threshold_is_no_longer_counted(spark):
+    # Made-up pages: the only strong quake of a day is revised, and its time moves to another month.
+    day, work = dt.date(2026, 6, 1), new_workspace(spark, "revised")
+    may, june = 1_780_200_000_000, 1_780_300_000_000
+    for magnitude, when in ((5.2, may), (4.9, june)):
+        body = _page([_feature("q", magnitude, "Town, Land", when)])
+        pages = table_folder(spark, {"quake_pages": [(day, 0, dt.datetime(2026, 6, 2), body)]})
+        quakes.load_quake_day(spark, f"{pages}/quake_pages.parquet", "2026-06-01", f"{work}/d", f"{work}/c", "2026-07-01 00:00:00")
+        assert quakes.strong_quake_summary(spark, f"{work}/c").count() == (magnitude > 5)
+        assert [r["magnitude"] for r in spark.read.parquet(f"{work}/d").collect()] == [magnitude]
+
+
+def test_a_failed_day_keeps_the_days_before_it(spark):
+    # Made-up feed of four days: the second has no feature, the third fails at first.
+    pages = spark.createDataFrame(
+        [(dt.date(2026, 6, d), 0, _page([_feature(f"q{d}", 1.0, None, 0)] if d != 2 else [])) for d in (1, 2, 3, 4)],
+        "feed_day date, page int, body string",
+    )
+    answers, failures = quakes.stored_answers(pages), [dt.date(2026, 6, 3)]
+
+    def fetch(day):
+        if day in failures:
+            failures.remove(day)
+            raise OSError("no answer")
+        return answers(day)
+
+    work = new_workspace(spark, "failing-feed")
+    run = (f"{work}/raw", f"{work}/marks", "feed", "2026-06-01", "2026-06-05")
+    with pytest.raises(quakes.FeedError):
+        quakes.land_feed(spark, fetch, *run)
+    assert quakes.get_bookmark(spark, f"{work}/marks", "feed") == dt.date(2026, 6, 1)
+    quakes.land_feed(spark, fetch, *run)
+    assert quakes.get_bookmark(spark, f"{work}/marks", "feed") == dt.date(2026, 6, 4)
+    assert sorted(r["feed_day"].day for r in spark.read.parquet(f"{work}/raw").collect()) == [1, 3, 4]
 
 
 def raw_items(spark, root):
@@ -421,6 +496,8 @@ def test_change_log_with_compaction_equals_a_full_merge(spark):
         jobs.log_changes(part, f"{work}/state", batch_id)
         if batch_id == 1:
             jobs.compact_changes(spark, f"{work}/state", batch_id)
+        if batch_id == 2:  # the second batch again, after its snapshot was committed
+            jobs.compact_changes(spark, f"{work}/state", 1)
     jobs.log_changes(parts[2], f"{work}/state", 2)
     merged = sorted(tuple(r) for r in changes.current_state(jobs.read_changes_state(spark, f"{work}/state")).collect())
     expected = sorted(tuple(r) for r in order_events.current_events(spark, root).collect())
@@ -451,12 +528,11 @@ def test_rollup_follows_changes_replays_and_unknown_products(spark):
         "sk long, bk string, order_id long, product long, amount int, price decimal(12,2), discount decimal(4,2), uploaded_at timestamp",
     )
     products = spark.createDataFrame([(7, "P7")], "sk long, bk string")
-    ledger = f"{new_workspace(spark, 'rollup-case')}/ledger"
-    contributions = retail.item_contributions(items)
-    retail.fold_batches(contributions, ledger)
+    ledger = new_workspace(spark, "rollup-case")
+    retail.fold_loads(spark, items, ledger)
     first = {r["id"]: (r["ordered_amount"], r["earned_total"], r["discount_total"]) for r in retail.rollup_summary(spark, ledger, products).collect()}
     assert first == {"P7": (3, Decimal("3.00"), Decimal("0.0000")), "": (5, Decimal("10.00"), Decimal("1.0000"))}
-    retail.fold_batches(contributions, ledger)
+    retail.fold_loads(spark, items, ledger)
     again = {r["id"]: (r["ordered_amount"], r["earned_total"], r["discount_total"]) for r in retail.rollup_summary(spark, ledger, products).collect()}
     assert again == first
 

@@ -27,13 +27,14 @@ def revenue_terms(items: DataFrame) -> DataFrame:
     )
 
 
-def sum_terms(df: DataFrame, keys: Sequence[str], sign: Column | None = None) -> DataFrame:
-    """Sum the revenue terms per ``keys`` (optionally multiplied by a +1/-1 sign)."""
+def sum_terms(df: DataFrame, keys: Sequence[str], sign: Column | None = None, more: Sequence[Column] = ()) -> DataFrame:
+    """Sum the revenue terms per ``keys`` (optionally multiplied by a +1/-1 sign), with ``more`` aggregates."""
     sign = sign if sign is not None else F.lit(1)
     return df.groupBy(*keys).agg(
         F.sum(F.col("_amount") * sign).alias("ordered_amount"),
         F.sum((F.col("_gross") * sign).cast("decimal(38,2)")).cast("decimal(38,2)").alias("earned_total"),
         F.sum((F.col("_discount") * sign).cast("decimal(38,4)")).cast("decimal(38,4)").alias("discount_total"),
+        *more,
     )
 
 

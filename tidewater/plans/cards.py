@@ -49,8 +49,10 @@ def build_card_mart(orders: DataFrame, statuses: DataFrame, transactions: DataFr
     first = first_rows(tx, ["load_date", "card_num"], "_tx_ts").select(
         "load_date", "card_num", "_tx_ts", F.col("amount").try_cast("decimal(38,10)").alias("_amount")
     )
-    linked = first.join(statuses.select("load_date", "card_num", "card_num_md5", "status"), ["load_date", "card_num"])
-    linked = linked.join(orders.select("load_date", "card_num_md5", "card_order_dt", "url", "cookie"), ["load_date", "card_num_md5"])
+    # Tied first transactions share their time, so only the greatest amount of each card matters.
+    first = first.groupBy("load_date", "card_num", "_tx_ts").agg(F.max("_amount").alias("_amount"))
+    statuses = statuses.select("load_date", "card_num", "card_num_md5", "status").dropDuplicates()
+    linked = first.join(statuses, ["load_date", "card_num"]).join(orders, ["load_date", "card_num_md5"])
     grouped = linked.groupBy("load_date", "card_num", "_tx_ts", "status", "card_order_dt", "url", "cookie").agg(
         F.max("_amount").alias("_top")
     )
@@ -115,18 +117,14 @@ def run_card_mart(
     """Build the mart for the execution day (or the inclusive range ``first``..``last``).
 
     Writes headed CSV partitioned by ``partition_date``; exactly the built days'
-    partitions are replaced, other days are untouched. Appends one audit line per
-    built day to ``<out_root>/audit``. Returns the built rows.
+    partitions are replaced, also by nothing, and other days are untouched. Appends
+    one audit line per built day to ``<out_root>/audit``. Returns the built rows.
     """
     days = day_range(first, last or first)
     mart = materialize(build_card_mart(*card_inputs(spark, raw_root, days)), "card-mart")
-    tables.write_csv(
-        mart.withColumn("partition_date", F.col("load_date")),
-        f"{out_root}/{MART_NAME}",
-        mode="overwrite",
-        header=True,
-        partition_by=["partition_date"],
-    )
+    dated, target = mart.withColumn("partition_date", F.col("load_date")), f"{out_root}/{MART_NAME}"
+    tables.write_csv(dated, target, partition_by=["partition_date"])
+    tables.clear_stale(dated, target, ["partition_date"], "partition_date", days, tables.write_csv)
     log_loads(spark, day_counts(spark, mart, days), f"{out_root}/audit", created_at)
     return mart
 

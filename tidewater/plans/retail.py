@@ -213,55 +213,55 @@ def current_items(spark: SparkSession, root: str) -> DataFrame:
 # Incremental revenue rollup
 
 
-def item_contributions(items: DataFrame) -> DataFrame:
-    """Signed per-product contributions of each load: new versions add, replaced ones retract.
+def item_contributions(added: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Signed per-product contributions of new item versions: each adds itself and retracts the one it replaces.
 
-    Returns (batch_id, batch_date, product, _amount, _gross, _discount) rows, one
-    per added version and one per retracted predecessor.
+    ``added`` has the new versions; what they replace is among them or the latest of the
+    ``stored`` ones. Returns (batch_id, batch_date, sk, product, _amount, _gross, _discount, _sign) rows.
     """
-    versions = change_versions(items, ["sk"], attributes("retail_order_items"))
-    terms = aggregates.revenue_terms(versions)
+    versions = added.withColumn("_new", F.lit(True))
+    if stored is not None:
+        touched = stored.join(added.select("sk").distinct(), "sk", "left_semi")
+        versions = versions.unionByName(latest_rows(touched).withColumn("_new", F.lit(False)))
     by_key = Window.partitionBy("sk").orderBy("uploaded_at")
-    chained = terms.select(
-        "uploaded_at",
-        "product",
-        "_amount",
-        "_gross",
-        "_discount",
-        F.lag(F.struct("product", "_amount", "_gross", "_discount")).over(by_key).alias("_prev"),
+    terms = ("product", "_amount", "_gross", "_discount")
+    chained = aggregates.revenue_terms(versions).select(
+        "sk", "uploaded_at", "_new", F.struct(*terms).alias("_now"), F.lag(F.struct(*terms)).over(by_key).alias("_prev")
     )
-    added = chained.select(
-        F.col("uploaded_at").alias("batch_id"), "product", "_amount", "_gross", "_discount", F.lit(1).alias("_sign")
+    signed = F.array(
+        F.struct(F.col("_now").alias("t"), F.lit(1).alias("s")), F.struct(F.col("_prev").alias("t"), F.lit(-1).alias("s"))
     )
-    retracted = chained.where(F.col("_prev").isNotNull()).select(
-        F.col("uploaded_at").alias("batch_id"),
-        F.col("_prev.product").alias("product"),
-        F.col("_prev._amount").alias("_amount"),
-        F.col("_prev._gross").alias("_gross"),
-        F.col("_prev._discount").alias("_discount"),
-        F.lit(-1).alias("_sign"),
+    both = chained.where("_new").select("sk", F.col("uploaded_at").alias("batch_id"), F.explode(signed).alias("_c"))
+    return both.where(F.col("_c.t").isNotNull()).select(
+        "batch_id", utc_date("batch_id").alias("batch_date"), "sk", *[F.col(f"_c.t.{c}").alias(c) for c in terms],
+        F.col("_c.s").alias("_sign"),
     )
-    both = added.unionByName(retracted)
-    return both.withColumn("batch_date", utc_date("batch_id"))
 
 
-def fold_batches(contributions: DataFrame, ledger: str) -> None:
-    """Record each batch's per-product deltas in the ledger, replacing a replayed batch.
+def fold_loads(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Fold the item lines of one or more loads into the rollup at ``folder``, in any grouping of the loads.
 
-    The ledger is partitioned by batch day and overwritten partition by partition,
-    so applying the same batches again leaves it unchanged (exactly-once folding).
+    ``versions`` keeps the item versions applied so far, so a replayed load has nothing new to
+    add. Its deltas per batch and product go to ``ledger`` first: if the run ends between the two
+    writes, its repetition adds the same ledger rows again, and readers take equal rows once.
+    ``items`` tells apart equal deltas of different items.
     """
-    deltas = aggregates.sum_terms(contributions, ["batch_date", "batch_id", "product"], sign=F.col("_sign"))
-    tables.overwrite_partitions(deltas, ledger, ["batch_date"])
+    path = f"{folder}/versions"
+    stored = spark.read.parquet(path) if storage.exists(spark, f"{path}/_SUCCESS") else None
+    added = materialize(change_versions(lines, ["sk"], attributes("retail_order_items"), history=stored), "item-versions")
+    items = F.sum(F.xxhash64("sk", "_sign").cast("decimal(38,0)")).alias("items")
+    deltas = aggregates.sum_terms(item_contributions(added, stored), ["batch_date", "batch_id", "product"], F.col("_sign"), [items])
+    deltas.write.mode("append").parquet(f"{folder}/ledger")
+    added.write.mode("append").parquet(path)
 
 
-def rollup_summary(spark: SparkSession, ledger: str, products: DataFrame) -> DataFrame:
-    """Summary per product bk from the ledger; ids whose three sums are zero have no row.
+def rollup_summary(spark: SparkSession, folder: str, products: DataFrame) -> DataFrame:
+    """Summary per product bk of the rollup at ``folder``; ids whose three sums are zero have no row.
 
     The ledger is keyed by product sk, so a product whose bk changes simply moves its
     totals to the new id when the summary is rebuilt from the ledger.
     """
-    per_product = spark.read.parquet(ledger).groupBy("product").agg(
+    per_product = spark.read.parquet(f"{folder}/ledger").distinct().groupBy("product").agg(
         F.sum("ordered_amount").alias("ordered_amount"),
         F.sum("earned_total").cast("decimal(38,2)").alias("earned_total"),
         F.sum("discount_total").cast("decimal(38,4)").alias("discount_total"),
@@ -273,9 +273,9 @@ def rollup_summary(spark: SparkSession, ledger: str, products: DataFrame) -> Dat
 
 def revenue_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     """Fold every load's item changes into the revenue summary (replaying a batch changes nothing)."""
-    ledger = f"{new_workspace(spark, 'revenue-rollup')}/ledger"
-    fold_batches(item_contributions(raw(spark, root, "retail_order_items")), ledger)
-    return rollup_summary(spark, ledger, current(spark, root, "retail_products"))
+    folder = new_workspace(spark, "revenue-rollup")
+    fold_loads(spark, raw(spark, root, "retail_order_items"), folder)
+    return rollup_summary(spark, folder, current(spark, root, "retail_products"))
 
 
 def item_sums_by_product(spark: SparkSession, root: str) -> DataFrame:

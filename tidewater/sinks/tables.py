@@ -10,7 +10,7 @@ may read the current version while writing the next one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tidewater.sinks import storage
 from tidewater.sources.files import csv_options
 
 _PREFIX = "v"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -51,12 +52,15 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), version: int | None = None) -> str:
-    """Write ``df`` as the next version (or as ``version``) of the table at ``root``; return its path."""
+    """Write ``df`` as the next version of the table at ``root``; return its path.
+
+    With ``version`` the number is given, and a half-written version of that number is replaced.
+    """
     spark = df.sparkSession
     versions = _versions(spark, root)
     number = version if version is not None else (versions[-1] + 1 if versions else 1)
     path = f"{root}/{_PREFIX}{number:06d}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists" if version is None else "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -111,6 +115,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     writer.format(fmt).save(path)
 
 
+def clear_stale(
+    written: DataFrame, path: str, partition_by: Sequence[str], column: str, values: Iterable[object],
+    write: Callable[[DataFrame, str], None] = lambda rows, folder: rows.write.mode("overwrite").parquet(folder),
+) -> None:
+    """Overwrite with no rows each stored partition of the loaded ``values`` of ``column`` that ``written`` does not fill.
+
+    Dynamic overwrite leaves a partition alone when the new rows have none for it, so a rerun whose
+    rows moved or went would keep the old ones. ``write(rows, folder)`` writes one partition.
+    """
+    spark = written.sparkSession
+    rows = written.select(*partition_by).distinct().collect()  # one row per partition
+    filled = {tuple(f"{c}={_NULL_PARTITION if v is None else v}" for c, v in zip(partition_by, row)) for row in rows}
+    loaded = {f"{column}={v}" for v in values}
+    folders: list[tuple[str, ...]] = [()]
+    for _ in partition_by:
+        folders = [(*f, n) for f in folders for n in storage.list_names(spark, "/".join([path, *f])) if "=" in n]
+    for folder in folders:
+        if loaded.intersection(folder) and folder not in filled:
+            write(written.drop(*partition_by).where(F.lit(False)), "/".join([path, *folder]))
+
+
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str], mode: str = "append") -> None:
     """Partition by ``partition_by`` and sort within files by it and ``order_by``.
 

@@ -108,7 +108,13 @@ def read_changes_state(spark: SparkSession, state: str) -> DataFrame | None:
 
 
 def compact_changes(spark: SparkSession, state: str, through_batch: int) -> None:
-    """Fold the log into a new snapshot numbered by the last batch it covers."""
+    """Fold the log into a new snapshot numbered by the last batch it covers.
+
+    A batch replayed after its snapshot was committed changes nothing.
+    """
+    covered = tables.current_number(spark, f"{state}/snapshot")
+    if covered is not None and covered >= through_batch:
+        return
     merged = read_changes_state(spark, state)
     if merged is not None:
         tables.publish(merged, f"{state}/snapshot", version=through_batch)
