@@ -65,6 +65,7 @@ SCHEMAS: dict[str, StructType] = {
         ("timestampType", IntegerType()),
     ),
     "app_installs": _schema(("user_id", L), ("os", S), ("ts", TS)),
+    "install_arrivals": _schema(("install_id", L), ("user_id", L), ("os", S), ("ts", TS), ("received_at", TS)),
 }
 
 RETAIL_TABLES = (

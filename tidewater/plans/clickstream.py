@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -210,6 +210,34 @@ def run_daily_rollup(spark: SparkSession, root: str, table: str, checkpoint: str
     return jobs.rollup_stream(spark, keyed, ["event_date", "event_type"], table, checkpoint, **trigger)
 
 
+def listener_sessions(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Listening sessions: a listener's events with no more than ``gap_ms`` between neighbours.
+
+    Events within one time slot of that length always share a session, so slots are summed first
+    and only they are put in order: a busy listener brings one row per slot, not one per event.
+    """
+    ev = decoded(click_records(spark, root).select("value").dropDuplicates())
+    track = F.col("ev.event_params.uuid_track")
+    ev = ev.select(
+        listener_id().alias("user_id"), ts_ms().alias("ts"),
+        F.when((to_long(F.col("ev.event_params.event_type_id")) == 1) & is_uuid(track), F.lower(track)).alias("track"),
+    ).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    ev = ev.withColumn("slot", F.try_subtract("ts", F.pmod("ts", F.lit(gap_ms))))
+    plays = materialize(ev.groupBy("user_id", "slot", "track").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")), "plays")
+    slots = plays.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    apart = F.coalesce(F.try_subtract("first", F.lag("last").over(in_order)) > gap_ms, F.lit(True))
+    begun = slots.withColumn("_begin", F.when(apart, F.col("first")))
+    placed = begun.withColumn("start_ms", F.last("_begin", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = placed.groupBy("user_id", "start_ms").agg(F.max("last").alias("end_ms"), F.sum("n").alias("events"))
+    played = plays.where(F.col("track").isNotNull()).join(placed.select("user_id", "slot", "start_ms"), ["user_id", "slot"])
+    tracks = played.groupBy("user_id", "start_ms").agg(F.countDistinct("track").alias("tracks"))
+    return sessions.join(tracks, ["user_id", "start_ms"], "left").select(
+        "user_id", "start_ms", "end_ms", "events", F.coalesce("tracks", F.lit(0)).alias("tracks")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
@@ -299,3 +327,14 @@ SELECT "partition", "offset", "timestamp" AS first_seen, copies FROM (
   SELECT *, count(*) OVER (PARTITION BY value) AS copies FROM topic_messages WHERE topic = 'music_clickstream'
   QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1)
 """
+
+LISTENER_SESSIONS_SQL = r"""
+WITH """ + _CLICKS.replace('SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM', 'SELECT DISTINCT decode(value) AS v FROM') + r""",
+u AS (SELECT listener, ts_ms, CASE WHEN type_id = 1 AND regexp_matches(json_extract_string(jv, '$.event_params.uuid_track'),
+    '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$') THEN lower(json_extract_string(jv, '$.event_params.uuid_track')) END AS track
+  FROM k WHERE listener IS NOT NULL AND ts_ms IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY listener ORDER BY ts_ms) <= 1800000 THEN 0 ELSE 1 END AS begins FROM u),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY listener ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS number FROM g)
+SELECT listener AS user_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS events, count(DISTINCT track) AS tracks
+FROM s GROUP BY listener, number
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import utc_date
@@ -116,6 +116,24 @@ def installs_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     return file_inventory(read_table(spark, installs_lake(spark, root)), "event_date", "ts")
 
 
+def late_installs(spark: SparkSession, root: str) -> DataFrame:
+    """Arrived installs that a copy run every minute skips, with the high-water mark that hid them.
+
+    The mark is the greatest ts received in earlier minutes. It is built from one maximum per
+    minute, in order within each day, and one per day before that.
+    """
+    minute = F.date_trunc("minute", "received_at")
+    arrivals = raw(spark, root, "install_arrivals")
+    minutes = arrivals.groupBy(minute.alias("_minute")).agg(F.max("ts").alias("_top")).withColumn("_day", utc_date("_minute"))
+    earlier = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.groupBy("_day").agg(F.max("_top").alias("_top"))
+    days = days.select("_day", F.max("_top").over(earlier("_day")).alias("_before"))  # a row per day
+    marks = minutes.withColumn("_today", F.max("_top").over(earlier("_day", "_minute"))).join(days, "_day")
+    marks = marks.select("_minute", F.greatest("_today", "_before").alias("mark"))
+    late = arrivals.withColumn("_minute", minute).join(marks, "_minute").where(F.col("ts") <= F.col("mark"))
+    return late.select(*arrivals.columns, "mark")
+
+
 # ---------------------------------------------------------------------------
 # Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
@@ -141,3 +159,9 @@ SELECT COALESCE(max(ts), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS mark, count(*)
 INVENTORY_SQL = r"""
 SELECT CAST(ts AS DATE) AS event_date, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM app_installs GROUP BY 1
 """
+
+LATE_INSTALLS_SQL = r"""
+WITH m AS (SELECT a.install_id, max(b.ts) AS mark FROM install_arrivals a
+  JOIN install_arrivals b ON date_trunc('minute', b.received_at) < date_trunc('minute', a.received_at) GROUP BY a.install_id)
+SELECT a.*, m.mark FROM install_arrivals a JOIN m USING (install_id) WHERE a.ts <= m.mark
+"""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.catalog import table_path
 from tidewater.operators import changes
 from tidewater.operators.mutations import advance_status, delete_latest
 from tidewater.functions.temporal import utc_date
-from tidewater.plans.common import utc
+from tidewater.plans.common import distinct_lines, raw, utc
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
 from tidewater.sources.topics import source_records, topic_records
@@ -113,6 +113,34 @@ def event_durations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def delivery_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered event: the client who held its order at the first delivery time, and the order's client today."""
+    after = changes.decode_changes(change_records(spark, root)).select("env.after", "env.source.lsn")
+    delivered = after.where((F.col("after.status") == "delivered") & F.col("after.id").isNotNull())
+    first = F.min(F.struct(F.col("after.ts").isNull().alias("n"), F.col("after.ts").alias("ts"), (-F.col("lsn")).alias("l"), F.col("after.order_id").alias("order_id")))
+    deliveries = delivered.groupBy(F.col("after.id").alias("id")).agg(first.alias("_d")).select(
+        "id", F.col("_d.order_id").alias("order_id"), F.timestamp_micros("_d.ts").alias("delivered_ts")
+    )
+    lines = distinct_lines(raw(spark, root, "retail_orders").select("sk", "client", "uploaded_at"))
+    held = F.struct("uploaded_at", "client")
+    found = deliveries.join(lines, F.col("order_id") == F.col("sk"), "left").groupBy("id", "order_id", "delivered_ts").agg(
+        F.max(F.when(F.col("uploaded_at") <= F.col("delivered_ts"), held)).alias("_then"),
+        F.max(F.when(F.col("sk").isNotNull(), held)).alias("_now"),
+    )
+    return found.select("id", "order_id", "delivered_ts", F.col("_then.client").alias("client"), F.col("_now.client").alias("current_client"))
+
+
+def lost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes whose before image is not what the preceding change of their row left: one between them is missing."""
+    env = changes.decode_changes(change_records(spark, root)).select("env.before", "env.after", "env.source.lsn")
+    rows = env.dropDuplicates(["lsn"]).withColumn("id", F.coalesce("after.id", "before.id")).where(F.col("id").isNotNull())
+    by_row = Window.partitionBy("id").orderBy("lsn")
+    chained = rows.withColumn("_known", F.lag("after").over(by_row)).withColumn("previous_lsn", F.lag("lsn").over(by_row))
+    return chained.where(~F.col("before").eqNullSafe(F.col("_known"))).select(
+        "id", "lsn", "previous_lsn", F.col("_known.status").alias("known_status"), F.col("before.status").alias("before_status")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected results stated in DuckDB SQL, over the raw tables registered as views under their names.
 
@@ -177,3 +205,22 @@ u AS (SELECT DISTINCT env.after.id AS id, env.source.lsn AS lsn, env.before.stat
 SELECT CAST(make_timestamp(ts) AS DATE) AS event_date, from_status, to_status, count(*) AS transitions
 FROM u GROUP BY 1, 2, 3
 """
+
+DELIVERY_CLIENTS_SQL = r"""
+WITH """ + _CHANGES + r""",
+d AS (SELECT env.after.id AS id, env.after.order_id AS order_id, make_timestamptz(env.after.ts) AS delivered_ts
+  FROM e WHERE env.after.status = 'delivered' AND env.after.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY env.after.id ORDER BY env.after.ts NULLS LAST, env.source.lsn DESC) = 1)
+SELECT id, order_id, delivered_ts,
+  (SELECT arg_max(struct_pack(c := o.client), o.uploaded_at).c FROM retail_orders o WHERE o.sk = d.order_id AND o.uploaded_at <= d.delivered_ts) AS client,
+  (SELECT arg_max(struct_pack(c := o.client), o.uploaded_at).c FROM retail_orders o WHERE o.sk = d.order_id) AS current_client
+FROM d
+"""
+
+LOST_CHANGES_SQL = r"""
+WITH """ + _CHANGES + r""",
+one AS (SELECT COALESCE(env.after.id, env.before.id) AS id, env.source.lsn AS lsn, env.before AS b, env.after AS a FROM e
+  QUALIFY row_number() OVER (PARTITION BY env.source.lsn) = 1),
+chained AS (SELECT *, lag(a) OVER w AS known, lag(lsn) OVER w AS previous_lsn FROM one WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY lsn))
+SELECT id, lsn, previous_lsn, known.status AS known_status, b.status AS before_status FROM chained WHERE b IS DISTINCT FROM known
+"""
