@@ -27,8 +27,7 @@ def cluster_settings(total_cores: int) -> dict[str, str]:
       towards 256 MB each, and splits a partition five times larger than the median
       (and over 512 MB) when it feeds a join, so a hot key is read by several tasks.
     * File scans split at 256 MB, so a scan task's input fits comfortably in memory.
-    * Tables below 64 MB are broadcast by the planner; the jobs broadcast larger lookups
-      only after checking their row count.
+    * The planner broadcasts tables below 64 MB; the jobs force no broadcast beyond that.
     * Streaming state (the per-day rollup) lives in RocksDB, off the JVM heap, and its
       changes are checkpointed incrementally.
     """
