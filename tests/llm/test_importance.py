@@ -38,3 +38,14 @@ def test_good_documents_are_drawn(spark, tables_dir):
     share = lambda keep: np.mean([r.selected for r in rows if keep(r)])
     assert share(lambda r: r.quality == 1 and not r.toxic) > 0.95
     assert share(lambda r: r.quality == 0) < 0.1
+
+
+def test_texts_are_marked_by_their_labels(spark):
+    docs = documents(spark, wanted="clash", id="clash")
+    labels = spark.createDataFrame([(1, True), (1, True), (2, False), (3, None), (4, True), (None, True)], "doc_id long, wanted boolean")
+    rows = importance.mark_wanted(docs, labels).collect()
+    assert len(rows) == len(ODD_TEXTS)
+    assert sorted(r.text or "" for r in rows if r.wanted) == sorted(ODD_TEXTS[i] or "" for i in (1, 4))
+    many = spark.range(20_000).selectExpr("id as doc_id", "'a' as text")
+    picked = importance.mark_wanted(many, many.selectExpr("doc_id", "true as wanted"), learn_from=5_000).filter("wanted").count()
+    assert 4_500 < picked < 5_500

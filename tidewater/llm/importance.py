@@ -19,6 +19,8 @@ from tidewater.session import materialize
 
 BUCKETS = 1 << 16
 SMOOTHING = 1.0
+#: About as many labelled documents the wanted model learns from at most.
+LEARN_FROM = 200_000
 
 
 def ngram_buckets(words: WordBytes, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
@@ -103,15 +105,29 @@ def select_by_importance(weights: DataFrame, share: float, id_col: str = "doc_id
     return keyed.withColumn("selected", order >= F.struct(F.lit(last.gumbel_key).alias("gumbel_key"), F.lit(last.tie).alias("tie")))
 
 
+def mark_wanted(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FROM, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """``text`` and ``wanted`` of every document: true if ``labels`` (``id_col``, ``wanted``) wants it and the model learns from it.
+
+    Of more than ``learn_from`` wanted ids about that many are taken, chosen by a hash of the id,
+    so the broadcast set of ids has a fixed bound and no text is shuffled.
+    """
+    ids = labels.filter("wanted").select(F.col(id_col).alias("id")).distinct()
+    share = min(1.0, learn_from / max(1, ids.count()))
+    ids = ids.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(share * (1 << 30))).withColumn("wanted", F.lit(True))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(ids), "id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+
+
 def selection_report(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight of every document and whether it is drawn.
 
     Wanted are documents labelled good and not toxic; as large a share of all documents is drawn
-    as is wanted among the labelled ones.
+    as is wanted among the labelled ones. The model of all texts counts every document.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").groupBy("doc_id").agg(
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("wanted"))
     wanted, labelled = labels.agg(F.count_if("wanted"), F.count("*")).first()
-    raw, target = count_ngrams(docs.join(labels, "doc_id", "left"))
+    raw, target = count_ngrams(mark_wanted(docs, labels))
     return select_by_importance(importance_weights(docs, log_ratio(raw, target)), wanted / labelled if labelled else 1.0)
