@@ -30,6 +30,20 @@ def test_files_give_back_every_document_in_order(spark, tmp_path):
     assert len(token_records.read_at(folder, part, last["offset"])) == last["n_tokens"]
 
 
+def test_library_encoder_gives_the_same_ids(spark):
+    own = bpe.load_encoder(spark)()
+    library = bpe.load_encoder(spark, build=token_records.LibraryEncoder)()
+    for text in [*(t or "" for t in ODD_TEXTS), "ΣΑΣ don't ½²ªº <|endoftext|>x 漢字", "theinarso" * 500]:
+        assert library.text(text) == own.text(text)
+
+
+@pytest.mark.parametrize("ids, width", [([], 2), ([0, 65_535], 2), ([1, 65_536], 4)])
+def test_ids_take_as_many_bytes_as_they_need(ids, width):
+    data = token_records.serialized(np.array(ids, dtype="<u4"))
+    assert len(data) == 1 + width * len(ids)
+    assert token_records.restored(data).tolist() == ids
+
+
 def test_damage_is_noticed():
     whole = token_records.frame(b"12345678")
     assert token_records.read_record(io.BytesIO(whole)) == b"12345678"

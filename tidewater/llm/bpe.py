@@ -35,7 +35,7 @@ _LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN_LETTERS}]+|[0-9²
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary, mapped back to the byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -49,7 +49,7 @@ class Vocabulary:
         spec = json.loads(source)
         self.end = spec["model"]["end_of_word_suffix"]
         self.words = self._words_pattern(spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner: dict[bytes, int] = {}
         self.final: dict[bytes, int] = {}
         self.texts = [""] * (max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])]) + 1)
@@ -247,15 +247,16 @@ def _encoder(source: str) -> Encoder:
     return Encoder(Vocabulary(source))
 
 
-def load_encoder(spark: SparkSession, tokenizer: str | None = None):
+def load_encoder(spark: SparkSession, tokenizer: str | None = None, build=_encoder):
     """A function for tasks that gives the encoder of ``tokenizer``, a file on the driver's machine.
 
     The default is the 49k word vocabulary in the folder that TOKENIZER_DIR names. The file, a
-    few MB of fixed size, is broadcast, so tasks need no copy of their own.
+    few MB of fixed size, is broadcast, so tasks need no copy of their own. ``build`` makes the
+    encoder from the file's content.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         source = spark.sparkContext.broadcast(file.read())
-    return lambda: _encoder(source.value)
+    return lambda: build(source.value)
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,8 +1,8 @@
 """Token ids in length-delimited binary files, with an offset index for shuffled reads.
 
-A record is an unsigned 64-bit length, a masked checksum of the length's eight bytes, the ids
-as little-endian unsigned 32-bit numbers, and a masked checksum of those ids; all numbers are
-little-endian. Beside each ``part-N.tokens`` file, ``part-N.index.parquet`` lists the id of
+A record is an unsigned 64-bit length, a masked checksum of the length's eight bytes, the data,
+and a masked checksum of the data. The data is one byte that says how wide an id is, 2 or 4 bytes,
+followed by the ids; all numbers are little-endian and unsigned. Beside each ``part-N.tokens`` file, ``part-N.index.parquet`` lists the id of
 each document with the offset of its record and the number of its tokens.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import load_encoder
+from tidewater.llm.bpe import Encoder, Vocabulary, byte_letters, load_encoder
 from tidewater.llm.frames import pieces, read_table
 from tidewater.session import new_workspace
 
@@ -28,12 +29,43 @@ HEAD, TAIL = 12, 4
 INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
 
 
+class LibraryEncoder(Encoder):
+    """Asks the tokenizers library for the ids of each word that it has not met yet."""
+
+    def __init__(self, source: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(Vocabulary(source))
+        self.model = Tokenizer.from_str(source).model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def word(self, word: bytes) -> bytes:
+        pieces_of_word = self.model.tokenize(word.decode("latin-1").translate(self.letters))
+        return np.array([piece.id for piece in pieces_of_word], dtype="<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def _library_encoder(source: str) -> LibraryEncoder:
+    return LibraryEncoder(source)
+
+
 def masked(data: bytes) -> int:
     """CRC-32 turned by 15 bits plus a constant, so that a checksum of checksums stays telling."""
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def serialized(ids: np.ndarray) -> bytes:
+    """The data of a record; ids take two bytes each where all of a document's fit."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    """The ids in the data of a record, as little-endian unsigned 32-bit numbers."""
+    return np.frombuffer(data, dtype=f"<u{data[0]}", offset=1).astype("<u4")
+
+
 def frame(data: bytes) -> bytes:
     """One record around ``data``."""
     length = struct.pack("<Q", len(data))
@@ -68,7 +100,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, id_
     whole file. Returns one row per file: ``part``, ``n_records`` and ``n_tokens``; an empty table
     writes no file. The folder must be one that every executor reaches.
     """
-    encoder_of = load_encoder(docs.sparkSession, tokenizer)
+    encoder_of = load_encoder(docs.sparkSession, tokenizer, _library_encoder)
 
     def write(batches):
         encoder, end = encoder_of(), struct.pack("<I", END_ID)
@@ -80,11 +112,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, id_
             if file is None:
                 system.create_dir(root, recursive=True)
                 file = system.open_output_stream(f"{name}.{attempt}")
-            ids = [encoder.text(text or "") + end for text in piece.column(1).to_pylist()]
-            sizes = np.array([len(x) for x in ids], dtype=np.int64)
-            file.write(b"".join(map(frame, ids)))
-            steps = np.cumsum(sizes + HEAD + TAIL)
-            index.append(pa.record_batch([piece.column(0), pa.array(offset + np.r_[0, steps[:-1]]), pa.array(sizes // 4)], schema=INDEX))
+            ids = [np.frombuffer(encoder.text(text or "") + end, dtype="<u4") for text in piece.column(1).to_pylist()]
+            records = [frame(serialized(x)) for x in ids]
+            file.write(b"".join(records))
+            steps = np.cumsum([len(x) for x in records])
+            index.append(pa.record_batch([piece.column(0), pa.array(offset + np.r_[0, steps[:-1]]), pa.array([len(x) for x in ids])], schema=INDEX))
             offset += int(steps[-1])
         if file is not None:
             file.close()
@@ -118,7 +150,7 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
                     index = pq.read_table(file)
                 with system.open_input_stream(f"{name}.tokens", buffer_size=1 << 20) as file:
                     for rows in index.to_batches(max_chunksize=500):
-                        ids = [read_record(file, name) for _ in range(rows.num_rows)]
+                        ids = [restored(read_record(file, name)).tobytes() for _ in range(rows.num_rows)]
                         counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                         starts = start + np.cumsum(counts) - counts
                         start += int(counts.sum())
@@ -134,7 +166,7 @@ def read_at(folder: str, part: int, offset: int) -> np.ndarray:
     system, root = _open(folder)
     with system.open_input_file(f"{root}/part-{part:05d}.tokens") as file:
         file.seek(offset)
-        return np.frombuffer(read_record(file, folder), dtype="<u4")
+        return restored(read_record(file, folder))
 
 
 def token_file_report(spark: SparkSession, root: str) -> DataFrame:
