@@ -165,3 +165,24 @@ def test_cluster_settings_are_accepted_by_a_session(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_compaction_merges_small_files_and_nothing_else(spark, tmp_path):
+    path = str(tmp_path / "lake")
+    rows = "select id, timestamp'2026-06-01 12:00:00' + make_interval(0, 0, 0, int(id % 2)) as ts from range(20)"
+    for part in range(3):
+        tables.append_by_date(spark.sql(rows).where(F.col("id") % 3 == part), path, "ts")
+        tables.append_by_date(spark.sql("select id, cast(null as timestamp) as ts from range(5)"), path, "ts")
+    tables.append_by_date(spark.sql("select 99L as id, timestamp'2026-07-01 12:00:00' as ts"), path, "ts")
+    names = lambda: {r[0] for r in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()}
+    content = lambda: sorted(map(str, spark.read.parquet(path).collect()))
+    before, files = content(), names()
+    broken = spark.read.parquet(path).withColumn("id", F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.compact_by_date(broken, path)
+    assert (content(), names()) == (before, files)
+    assert len(tables.compact_by_date(spark.read.parquet(path), path)) == 3
+    assert content() == before and len(names()) == 4
+    assert {f for f in files if "2026-07-01" in f} <= names()
+    files = names()
+    assert tables.compact_by_date(spark.read.parquet(path), path) == [] and names() == files

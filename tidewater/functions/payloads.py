@@ -7,7 +7,7 @@ parse failure. A record is malformed only when its text is not a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -103,6 +103,16 @@ def decode_json(c: Column, schema: StructType) -> Column:
     return F.from_json(c.cast("string"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_decoded(df: DataFrame, value: Column | str, schema: StructType, name: str) -> DataFrame:
+    """``df`` with ``value`` decoded as column ``name``, each message parsed once.
+
+    The struct comes out of an explode of one element: later filters and projections then refer
+    to it instead of each repeating the parse.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return df.select("*", F.explode(F.array(decode_json(value, schema))).alias(name))
+
+
 def parsed_ok(decoded: Column) -> Column:
     """True when the decoded text was a complete JSON object."""
     return decoded.isNotNull() & decoded[CORRUPT].isNull()

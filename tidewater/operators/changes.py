@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.payloads import CHANGE_ENVELOPE, decode_json, parsed_ok
+from tidewater.functions.payloads import CHANGE_ENVELOPE, parsed_ok, with_decoded
 from tidewater.functions.temporal import from_epoch_micros, utc_date
 
 
@@ -14,7 +14,7 @@ def decode_changes(records: DataFrame, value: str = "value") -> DataFrame:
 
     Output: the record's columns plus ``env`` (before, after, source, op, ts_ms).
     """
-    decoded = records.withColumn("env", decode_json(F.col(value), CHANGE_ENVELOPE))
+    decoded = with_decoded(records, value, CHANGE_ENVELOPE, "env")
     return decoded.where(parsed_ok(F.col("env")))
 
 

@@ -10,7 +10,7 @@ from tidewater.session import materialize
 
 def leaves(df: DataFrame, id_col: str = "sk", parent_col: str = "category") -> DataFrame:
     """Rows whose id is no other row's parent (self anti join)."""
-    parents = df.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias(id_col))
+    parents = df.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias(id_col)).distinct()
     return df.join(parents, id_col, "left_anti")
 
 

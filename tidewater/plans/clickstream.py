@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tidewater.catalog import table_path
 from tidewater.functions.network import ipv4_or_null, ipv4_to_long, is_uuid, uuid_or_default
-from tidewater.functions.payloads import CLICK_EVENT, CORRUPT, decode_json, parsed_ok, to_long
+from tidewater.functions.payloads import CLICK_EVENT, CORRUPT, parsed_ok, to_long, with_decoded
 from tidewater.functions.temporal import from_epoch_millis, utc_date
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
@@ -31,8 +31,7 @@ def click_records(spark: SparkSession, root: str, streaming: bool = False) -> Da
 
 def decoded(records: DataFrame) -> DataFrame:
     """Records with ``ev`` (the decoded event) and ``ok`` (the value was a JSON object)."""
-    ev = decode_json(F.col("value"), CLICK_EVENT)
-    return records.withColumn("ev", ev).withColumn("ok", parsed_ok(F.col("ev")))
+    return with_decoded(records, "value", CLICK_EVENT, "ev").withColumn("ok", parsed_ok(F.col("ev")))
 
 
 def _field(name: str) -> Column:

@@ -15,9 +15,14 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_source(spark, root, name)
 
 
-def current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Latest line per sk (greatest uploaded_at) of a raw retail table."""
-    return latest_rows(read_source(spark, root, name), ["sk"], ["uploaded_at"])
+def current(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
+    """Latest line per sk (greatest uploaded_at) of a raw retail table.
+
+    With ``columns`` only those are read besides sk and uploaded_at. The reduction packs what it
+    is given into one value, so the scan can't leave out columns by itself.
+    """
+    lines = read_source(spark, root, name)
+    return latest_rows(lines.select("sk", "uploaded_at", *columns) if columns else lines, ["sk"], ["uploaded_at"])
 
 
 def current_star(spark: SparkSession, root: str, tables=RETAIL_TABLES, stored: bool = False) -> dict[str, DataFrame]:

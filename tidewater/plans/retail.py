@@ -134,7 +134,8 @@ def warehouse_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def product_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """Units, gross and discount totals per product bk over current items."""
-    return aggregates.product_revenue(current(spark, root, "retail_order_items"), current(spark, root, "retail_products"))
+    items = current(spark, root, "retail_order_items", "product", "amount", "price", "discount")
+    return aggregates.product_revenue(items, current(spark, root, "retail_products", "bk"))
 
 
 # ---------------------------------------------------------------------------
@@ -275,7 +276,7 @@ def revenue_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     """Fold every load's item changes into the revenue summary (replaying a batch changes nothing)."""
     folder = new_workspace(spark, "revenue-rollup")
     fold_loads(spark, raw(spark, root, "retail_order_items"), folder)
-    return rollup_summary(spark, folder, current(spark, root, "retail_products"))
+    return rollup_summary(spark, folder, current(spark, root, "retail_products", "bk"))
 
 
 def item_sums_by_product(spark: SparkSession, root: str) -> DataFrame:
@@ -320,11 +321,11 @@ def client_summary(spark: SparkSession, root: str) -> DataFrame:
     Items are collapsed per order and orders per client before any join, so the
     skewed client and product keys only ever meet partial aggregates.
     """
-    clients = current(spark, root, "retail_clients").select(F.col("sk").alias("client"))
-    orders = current(spark, root, "retail_orders").select(
+    clients = raw(spark, root, "retail_clients").select(F.col("sk").alias("client")).distinct()
+    orders = current(spark, root, "retail_orders", "client", "created_at").select(
         F.col("sk").alias("order_id"), "client", parse_iso_timestamp("created_at").alias("created_ts")
     )
-    items = current(spark, root, "retail_order_items")
+    items = current(spark, root, "retail_order_items", "order_id", "amount", "price")
     per_order = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum(F.col("price") * F.col("amount")).cast("decimal(38,2)").alias("_gross"),
@@ -352,7 +353,7 @@ def client_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def first_orders(spark: SparkSession, root: str) -> DataFrame:
     """Each client's earliest current order or orders (ties kept)."""
-    orders = current(spark, root, "retail_orders").withColumn("created_ts", parse_iso_timestamp("created_at"))
+    orders = current(spark, root, "retail_orders", "client", "created_at").withColumn("created_ts", parse_iso_timestamp("created_at"))
     return first_rows(orders, ["client"], "created_ts").select("client", "sk", "created_ts")
 
 
@@ -364,9 +365,9 @@ def category_roots(categories: DataFrame) -> DataFrame:
 
 def root_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Items, units and gross of current items rolled up to root categories."""
-    items = current(spark, root, "retail_order_items")
-    products = current(spark, root, "retail_products").select(F.col("sk").alias("product"), "category")
-    categories = current(spark, root, "retail_categories")
+    items = current(spark, root, "retail_order_items", "product", "amount", "price")
+    products = current(spark, root, "retail_products", "category").select(F.col("sk").alias("product"), "category")
+    categories = current(spark, root, "retail_categories", "bk", "category")
     per_product = items.groupBy("product").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum("amount").alias("_units"),
@@ -390,12 +391,12 @@ def root_category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def leaf_categories(spark: SparkSession, root: str) -> DataFrame:
     """Current categories that are no category's parent."""
-    return hierarchy.leaves(current(spark, root, "retail_categories")).select("sk", "bk")
+    return hierarchy.leaves(current(spark, root, "retail_categories", "bk", "category")).select("sk", "bk")
 
 
 def category_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each current category's chain to its root: root, depth, path and a broken flag."""
-    return hierarchy.resolve_paths(current(spark, root, "retail_categories"))
+    return hierarchy.resolve_paths(current(spark, root, "retail_categories", "bk", "category"))
 
 
 # ---------------------------------------------------------------------------

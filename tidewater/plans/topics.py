@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.functions.payloads import CORRUPT, decode_json
+from tidewater.functions.payloads import CORRUPT, parsed_ok, with_decoded
 from tidewater.plans.common import raw
 
 _ANY_OBJECT = StructType([StructField(CORRUPT, StringType())])
@@ -30,26 +30,21 @@ def partition_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def undecodable(records: DataFrame) -> DataFrame:
     """Records whose value is not a complete JSON object."""
-    parsed = decode_json(F.col("value"), _ANY_OBJECT)
-    return records.where(parsed.isNull() | parsed[CORRUPT].isNotNull())
+    return with_decoded(records, "value", _ANY_OBJECT, "_parsed").where(~parsed_ok(F.col("_parsed"))).drop("_parsed")
 
 
 def recent_failures(records: DataFrame, window: str = "1 hour", k: int = 50) -> DataFrame:
     """The ``k`` newest undecodable messages within ``window`` of the newest failure.
 
-    The newest failure time is read first as one value; the window then becomes a
-    literal time filter that the record scan can use to skip data. Ordered newest
-    first, ties by topic, partition and offset; the top-k runs as a per-task top-k
-    and a merge of k rows per task.
+    The ``k`` newest failures hold the newest one, so the messages are parsed once: first the
+    top-k, as a per-task top-k and a merge of k rows per task, then the time window over those
+    rows. Ordered newest first, ties by topic, partition and offset.
     """
     failed = undecodable(records).select("topic", "partition", "offset", "timestamp")
-    as_of = failed.agg(F.max("timestamp")).first()[0]
-    if as_of is None:
-        return failed.limit(0)
-    moment = F.lit(as_of).cast("timestamp")
-    recent = failed.where((F.col("timestamp") >= moment - F.expr(f"INTERVAL {window}")) & (F.col("timestamp") <= moment))
-    ordered = recent.orderBy(F.col("timestamp").desc(), "topic", "partition", "offset")
-    return ordered.limit(k)
+    order = [F.col("timestamp").desc(), "topic", "partition", "offset"]
+    newest = failed.where(F.col("timestamp").isNotNull()).orderBy(*order).limit(k)
+    marked = newest.withColumn("_top", F.max("timestamp").over(Window.partitionBy(F.lit(0))))  # k rows
+    return marked.where(F.col("timestamp") >= F.col("_top") - F.expr(f"INTERVAL {window}")).drop("_top").orderBy(*order)
 
 
 def recent_errors(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import utc_date
+from tidewater.session import materialize
 from tidewater.sinks import storage
 from tidewater.sources.files import csv_options
 
@@ -98,16 +99,21 @@ def retype(spark: SparkSession, root: str, column: str, dtype: str) -> str:
 def append_by_date(df: DataFrame, path: str, ts_col: str, date_col: str = "event_date") -> None:
     """Append rows partitioned by the UTC date of ``ts_col`` (NULL time: NULL date partition).
 
-    Sorting within tasks by the date keeps one open file per task at a time.
+    Rows are gathered by date first, so a date gets few files; adaptive execution splits a date
+    that is too large for one task. Sorting by the date keeps one open file per task at a time.
     """
-    out = df.withColumn(date_col, utc_date(ts_col))
+    out = df.withColumn(date_col, utc_date(ts_col)).hint("rebalance", date_col)
     out.sortWithinPartitions(date_col).write.mode("append").partitionBy(date_col).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", **options) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions are untouched."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
+                         gather: bool = True, **options) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions are untouched.
+
+    ``gather`` brings the rows of a partition together first, so that it gets few files.
+    """
     writer = (
-        df.write.mode("overwrite")
+        (df.hint("rebalance", *partition_by) if gather else df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .options(**options)
@@ -115,6 +121,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     writer.format(fmt).save(path)
 
 
+def compact_by_date(table: DataFrame, path: str, date_col: str = "event_date", file_bytes: int = 128 << 20) -> list:
+    """Rewrite each date of the table at ``path`` that has more files than its size needs; return those dates.
+
+    ``table`` is the table as read from ``path``. Its other dates stay untouched. The rows are
+    stored apart before Spark swaps in the new partitions on commit, so a failure while reading
+    or writing leaves the table as it was. Should the swap itself be cut off, the rows are still in
+    the stored copy below ``spark.checkpoint.dir``.
+    """
+    files = table.select(date_col, "_metadata.file_path", "_metadata.file_size").distinct()
+    days = files.groupBy(date_col).agg(
+        F.count("*").alias("files"), F.ceil(F.sum("file_size") / file_bytes).cast("int").alias("_pieces"))
+    crowded = days.where("files > _pieces").drop("files").collect()  # one row per date
+    if not crowded:
+        return []
+    dates = [row[0] for row in crowded]
+    picked = F.col(date_col).isin([d for d in dates if d is not None]) | (F.col(date_col).isNull() & F.lit(None in dates))
+    pieces = table.sparkSession.createDataFrame(crowded, "_date date, _pieces int")
+    rows = table.where(picked).join(pieces, F.col(date_col).eqNullSafe(F.col("_date"))).drop("_date")
+    rows = materialize(rows.withColumn("_piece", F.floor(F.rand(7) * F.col("_pieces"))), "compaction")
+    overwrite_partitions(rows.repartition(date_col, "_piece").select(*table.columns), path, [date_col], gather=False)
+    return dates
+
+
 def clear_stale(
     written: DataFrame, path: str, partition_by: Sequence[str], column: str, values: Iterable[object],
     write: Callable[[DataFrame, str], None] = lambda rows, folder: rows.write.mode("overwrite").parquet(folder),

@@ -83,7 +83,7 @@ def log_changes(batch: DataFrame, state: str, batch_id: int) -> None:
     own rows; the work is proportional to the batch, not to the state.
     """
     rows = changes.latest_changes(changes.change_rows(changes.decode_changes(batch)))
-    tables.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{state}/log", ["batch"])
+    tables.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{state}/log", ["batch"], gather=False)
 
 
 def read_changes_state(spark: SparkSession, state: str) -> DataFrame | None:
