@@ -11,6 +11,9 @@ from tidewater.llm import bpe, decontaminate, quality_rules, repeated_bytes, sim
 from tidewater.llm.frames import read_table
 from tidewater.session import new_workspace
 
+#: Bytes of the shortest repeated passage: 50 words of three letters with the blanks between them.
+PASSAGE_BYTES = 199
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
@@ -23,8 +26,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    return repeated_bytes.without_repeats(docs)
+    """Documents without the passages of about 50 words or more that occur more than once."""
+    return repeated_bytes.without_repeats(docs, length=PASSAGE_BYTES)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
 from tidewater.llm import repeated_bytes
 
@@ -75,3 +76,14 @@ def test_texts_stay_readable_and_emptied_ones_go(spark):
     rows = {r.doc_id: r for r in kept.collect()}
     assert sorted(rows) == [0, 1, 3, 4]
     assert all(r.text is None or "�" not in r.text and r.n_chars == len(r.text) for r in rows.values())
+
+
+def test_the_pipeline_cuts_shared_passages_of_fifty_words(spark):
+    random.seed(4)
+    words = lambda n: " ".join(draw(random.randrange(3, 7), "abcdefghijklmnop") for _ in range(n))
+    passage, own = words(51), [words(80) for _ in range(3)]
+    assert len(passage) < repeated_bytes.LENGTH
+    docs = documents(spark, [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage}", own[1][:150]])
+    rows = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert len(rows) == 3 and not any(passage[5:-5] in text for text in rows.values())
+    assert rows[0].startswith(own[0]) and rows[0].endswith(own[1]) and rows[1].startswith(own[2]) and rows[2] == own[1][:150]

@@ -333,12 +333,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     return joined.mapInArrow(cut, StructType([joined.schema["row"], *result.fields])).withColumn("row", F.col("row").dropFields("present"))
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with repeated strings cut from their texts; texts of nothing else go.
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """The rows of ``docs`` with repeated strings of ``length`` bytes or more cut from their texts; texts of nothing else go.
 
     A character that a cut has split goes as a whole. ``n_chars``, where there is one, follows the text.
     """
-    cut = remove_repeats(docs, text_col).filter("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
+    cut = remove_repeats(docs, text_col, length).filter("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
     whole, text = F.col("cut.n_removed") == 0, F.col("cut.kept").cast("string")
     mended = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     out = cut.select("row", whole.alias("whole"), F.when(whole, text).otherwise(mended).alias("new_text"))
