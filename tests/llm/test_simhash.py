@@ -6,6 +6,7 @@ import random
 
 import xxhash
 
+import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
 from tidewater.llm import simhash
 
@@ -67,5 +68,17 @@ def test_one_document_of_each_group_stays(spark):
     docs = docs.union(docs.limit(0)).union(spark.createDataFrame([(None, text, None, None, None)], docs.schema))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 0), (False, 2), (False, 3), (True, 0)]
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 0), (False, 2), (False, 3)]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_long_row_is_kept_once_and_whole(spark):
+    random.seed(6)
+    long, unnamed, other = (" ".join("".join(random.choices("abcdefghij", k=5)) for _ in range(120)) for _ in range(3))
+    docs = documents(spark, [long, other])
+    rows = [(0, long, "en", None, len(long)), (0, long, "de", None, len(long)), *[(None, unnamed, "en", None, len(unnamed))] * 3]
+    docs = docs.union(docs.limit(1)).union(spark.createDataFrame(rows, docs.schema))
+    single = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert single.columns == docs.columns
+    kept = corpus_pipeline.repeated_passages(spark, single, "").collect()
+    assert sorted((r.doc_id is None, r.text) for r in kept) == sorted([(False, long), (False, other), (True, unnamed)])

@@ -190,10 +190,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
-    copies = (near_duplicates(docs, id_col, text_col).filter(F.col(id_col) != F.col("component_id"))
-              .select(F.col(id_col).alias("copy_id")).distinct())
-    return docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti")
+    """Exactly one row of each near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a hash of all their columns, since ids may repeat or be null. Of equal
+    rows one stays.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("node"))
+    ranked = rows.select(F.struct(F.col(f"row.`{id_col}`").isNull().alias("unnamed"), F.col(f"row.`{id_col}`").alias("id"), "node").alias("rank"),
+                         F.col(f"row.`{text_col}`").alias("text"))
+    marked = materialize(fingerprints(ranked, "rank", "text"), "fingerprints")
+    nodes = materialize(marked.groupBy("bits").agg(F.min("rank").alias("rank")).select("bits", "rank", "rank.node"), "nodes")
+    moved = components(near_pairs(nodes, MAX_BITS))
+    first = nodes.join(moved, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("rank").alias("rank")).select("rank.node", F.lit(True).alias("first"))
+    times = marked.groupBy("rank.node").agg(F.count("*").alias("times"))
+    # Stored, so that the planner knows whether it is small enough to be broadcast.
+    copies = materialize(times.join(first, "node", "left").filter("first is null or times > 1").select("node", "first"), "copies")
+    kept = rows.join(copies, "node", "left_anti")
+    repeated = copies.filter("first").select("node")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "node", "left_semi").dropDuplicates(["node"]).select(*kept.columns))
+    return kept.select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
