@@ -17,26 +17,25 @@ def tokens(text):
 
 
 class PlainModel:
-    """Counts per context, one byte at a time."""
+    """Counts per context over whole texts, one byte at a time."""
 
-    def __init__(self, texts, order=4):
+    def __init__(self, texts, order=prediction.ORDER):
         self.order, self.after = order, defaultdict(Counter)
         self.tokens = Counter(t for text in texts for t in tokens(text))
-        for token, n in self.tokens.items():
-            for context, byte in self.steps(token):
-                for k in range(min(order, len(context)) + 1):
-                    self.after[context[len(context) - k:]][byte] += n
+        for text in texts:
+            for context, byte in self.steps(text):
+                for k in range(len(context) + 1):
+                    self.after[context[len(context) - k:]][byte] += 1
 
-    @staticmethod
-    def steps(token):
-        whole = b" " + token + b" "
-        return [(whole[:i], whole[i]) for i in range(1, len(whole))]
+    def steps(self, text):
+        whole = b" " + b"".join(token + b" " for token in tokens(text))
+        return [(whole[max(0, i - self.order):i], whole[i]) for i in range(1, len(whole))]
 
-    def score(self, token):
+    def score(self, text):
         total = 0.0
-        for context, byte in self.steps(token):
+        for context, byte in self.steps(text):
             out: set[int] = set()
-            for k in range(min(self.order, len(context)), -1, -1):
+            for k in range(len(context), -1, -1):
                 seen = {b: n for b, n in self.after.get(context[len(context) - k:], {}).items() if b not in out}
                 if byte in seen:
                     total += math.log10(seen[byte] / (sum(seen.values()) + len(seen)))
@@ -52,6 +51,7 @@ class PlainModel:
 @pytest.mark.parametrize("frequent", [200_000, 3])
 def test_scores_match_a_plain_model(spark, monkeypatch, frequent):
     monkeypatch.setattr(prediction, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(prediction, "CHUNK_BYTES", 300)
     docs = documents(spark, word="clash", score="clash", row="clash").selectExpr("*", "doc_id % 3 <> 1 as learn")
     learned = [t for i, t in enumerate(ODD_TEXTS) if i % 3 != 1]
     model = PlainModel(learned)
@@ -61,7 +61,15 @@ def test_scores_match_a_plain_model(spark, monkeypatch, frequent):
         base = sum(math.log10((model.tokens[t] + 0.5) / (n + 0.5 * (kinds + 1))) for t in own)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(model.tokens[t] > 0 for t in own), n)
         assert row.base_score == pytest.approx(base)
-        assert row.score == pytest.approx(sum(map(model.score, own)))
+        assert row.score == pytest.approx(model.score(ODD_TEXTS[row.doc_id]))
+
+
+def test_the_order_of_words_counts(spark):
+    text = "the old ship left the harbour before the storm reached the coast"
+    docs = documents(spark, [text] * 3 + [text, " ".join(sorted(text.split()))]).selectExpr("*", "doc_id < 3 as learn")
+    rows = {r.doc_id: r for r in score_texts(docs, "learn").collect()}
+    assert rows[3].base_score == pytest.approx(rows[4].base_score)
+    assert rows[3].score > rows[4].score + 1
 
 
 def test_nothing_learned_and_no_rows(spark):

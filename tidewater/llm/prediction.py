@@ -1,12 +1,15 @@
 """Scores of texts under prediction by partial matching.
 
-A trie of byte contexts holds how often each byte followed the bytes before it within a word.
-A byte that its longest known context never saw costs an escape to the next shorter one, in
-which bytes already ruled out no longer count. The blank that ends a word is a byte like any
-other, and a blank where a word would begin ends the text.
-
-Every distinct word is scored once. Texts then add up their words: frequent ones from a
-broadcast table of fixed size, all others in a join.
+A trie of byte contexts holds how often each byte followed the bytes before it. Contexts run
+over the whole text, across the borders of its words, which are joined by one blank each. A byte
+that its longest known context never saw costs an escape to the next shorter one, in which
+bytes already ruled out no longer count. A blank where a word would begin ends the text.
+
+The trie grows with the corpus and is never in one place. Texts are stored in chunks, and each
+chunk sends every distinct event (a byte with its context) once, with how often it was learned,
+to the part of the trie that holds the last bytes of that context. The part adds up what all
+chunks have learned and answers with one score for each event. Only contexts of up to two bytes,
+of which there is a limited number, are known to every part.
 """
 
 from __future__ import annotations
@@ -16,43 +19,73 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.llm.frames import pieces, read_table
+from tidewater.llm.word_bytes import scrambled
 from tidewater.session import materialize
 
-#: Bytes of the longest context, and words in the broadcast table.
-ORDER, FREQUENT_WORDS = 4, 200_000
+#: Bytes of the longest context (six at most), of the contexts that every part knows, and words in the broadcast table.
+ORDER, SHORT, FREQUENT_WORDS = 5, 2, 200_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
+#: Bytes of text in one chunk, and chunks for each part of the trie.
+CHUNK_BYTES, CHUNKS_A_PART = 8_000_000, 4
+
 
+def joined_words(words: list[bytes]) -> bytes:
+    """A text as it is scored: a blank before its first word, one after each, and one for its end."""
+    return b" ".join([b"", *words, b"", b""])
 
-def events(words: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of ``words`` and their closing blanks, each with its contexts, and each one's word.
 
-    Column k holds the byte and the k bytes before it as one number tagged with k; zero where the
-    word, with the blank before it, is shorter.
+def events(data: bytes, sizes: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Each byte of texts of the given ``sizes`` with the ``order`` bytes before it as one number.
+
+    The number is tagged with how many bytes it holds, fewer at the start of a text. It is zero for
+    the blank before a text, which is context only.
     """
-    joined = b"".join(b" " + w + b" " for w in words.to_pylist())
-    data = np.frombuffer(joined, dtype=np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 2 for w in words.to_pylist()], dtype=np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = np.zeros((order + 1, len(data)), dtype=np.uint64)
-    code = data.copy()
-    for k in range(order + 1):
-        if k:
-            code[k:] += data[:-k] << np.uint64(8 * k)
-        keys[k] = np.where(place >= max(k, 1), code + np.uint64((k + 1) << 56), np.uint64(0))
-    told = place > 0  # the blank before a word is context only
-    return keys[:, told], owner[told]
+    values = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
+    keys = values + np.uint64((order + 1) << 56)
+    for k in range(1, order + 1):
+        keys[k:] += values[:-k] << np.uint64(8 * k)
+    opening = np.cumsum(sizes) - sizes
+    for place in range(1, order):
+        at = opening[sizes > place] + place
+        keys[at] = (keys[at] & np.uint64((1 << 8 * (place + 1)) - 1)) + np.uint64((place + 1) << 56)
+    keys[opening] = 0
+    return keys
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct numbers and how often each occurs; zeros are left out."""
+    keys = np.sort(keys)
+    keys = keys[np.searchsorted(keys, 1):]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, dtype=np.int64)
+    return keys[first], np.diff(np.r_[first, len(keys)])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
+
+
+def shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    """Row k holds each event with k bytes of context; zero where it has fewer."""
+    rows = np.zeros((order + 1, len(keys)), dtype=np.uint64)
+    for k in range(order, -1, -1):
+        own = keys >> np.uint64(56) == k + 1
+        rows[k][own] = keys[own]
+        keys = np.where(own, Trie._shorter(keys), keys)
+    return rows
 
 
 class Trie:
-    """Byte contexts with what followed them; ``keys`` as in ``events``, sorted."""
+    """Byte contexts of every length with what followed them; ``keys`` as in ``events``."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         order = np.argsort(keys)
@@ -87,7 +120,7 @@ class Trie:
         return np.where(known, self.counts[at], 0)
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log probability of each event, from its longest known context down."""
+        """Log probability of each event, from its longest known context down; ``keys`` as in ``shortened``."""
         result, rest = np.zeros(keys.shape[1]), np.arange(keys.shape[1])
         above = np.full(keys.shape[1], -1)  # the context just escaped from
         for k in range(len(keys) - 1, -1, -1):
@@ -135,28 +168,115 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _build_trie(words: DataFrame, endings: int, order: int) -> Trie:
-    """The trie of all learned words, each as often as it occurs.
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte place by byte place, since the high ones hardly change."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    plain = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(plain.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that holds an event: all contexts with the same last bytes are in one."""
+    return (scrambled((keys >> np.uint64(8)) & np.uint64((1 << 8 * (SHORT + 1)) - 1)) % np.uint64(parts)).astype(np.int64)
+
+
+def _chunks(batches):
+    """Each chunk's number, bytes, text sizes, and for each text whether it is learned."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.column(0)[k].as_py(), unpack(batch.column(1)[k].as_py()), *(batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in (2, 3))
+
+
+def _short_contexts(chunks: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All learned events with at most ``SHORT`` bytes of context, and how often each occurs."""
+    order = min(order, SHORT)
 
-    Tasks count their own events first. The driver gets one row per distinct context and byte: at
-    most ``order`` + 1 bytes of written language, a number that levels off as the corpus grows.
-    """
     def run(batches):
+        for _, data, sizes, learn in _chunks(batches):
+            keys, counts = _distinct(events(data, sizes, order)[np.repeat(learn, sizes)])
+            rows = shortened(keys, order)
+            keys, counts = _summed(rows[rows > 0], np.tile(counts, order + 1)[rows.ravel() > 0])
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    seen = chunks.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return seen["key"].to_numpy().view(np.uint64), seen["n"].to_numpy()
+
+
+def _answers(rows: list[dict], short: tuple[np.ndarray, np.ndarray], order: int):
+    """Scores for the events that the chunks have sent to one part of the trie."""
+    sent = [_unpacked(r["keys"], "<u8") for r in rows]
+    keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+    counts = np.bincount(at, weights=np.concatenate([_unpacked(r["counts"], "<u4") for r in rows]))
+    learned = np.flatnonzero(counts)
+    longer = shortened(keys[learned], order)[SHORT + 1:]
+    own = _summed(longer[longer > 0], np.tile(counts[learned], len(longer))[longer.ravel() > 0])
+    trie = Trie(*(np.concatenate(both) for both in zip(short, own)))
+    scores = np.concatenate([trie.log10(shortened(keys[k:k + 200_000], order)) for k in range(0, len(keys), 200_000)]).astype("<f4")
+    end = np.cumsum([len(k) for k in sent])
+    for row, a, b in zip(rows, end - [len(k) for k in sent], end):
+        yield pa.record_batch([pa.array([row["chunk"]]), pa.array([row["part"]]), pa.array([_packed(scores[at[a:b]])])], names=["chunk", "part", "data"])
+
+
+def _partial_matching(chunks: DataFrame, order: int) -> DataFrame:
+    """``row`` and ``s``, the score of each text; a chunk is numbered by its first row."""
+    parts = chunks.count() // CHUNKS_A_PART + 1
+    short = chunks.sparkSession.sparkContext.broadcast(_short_contexts(chunks, order))
+
+    def ask(batches):
+        for chunk, data, sizes, learn in _chunks(batches):
+            every, learn = events(data, sizes, order), np.repeat(learn, sizes)
+            (keys, counts), (others, _) = _distinct(every[learn]), _distinct(every[~learn])
+            keys, counts = _summed(np.r_[keys, others], np.r_[counts, np.zeros(len(others), dtype=np.int64)])
+            part = _part_of(keys, parts)
+            by_part = np.argsort(part, kind="stable")
+            for at in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+                if len(at):
+                    yield pa.record_batch([pa.array([part[at[0]]]), pa.array([chunk]), pa.array([_packed(keys[at])]), pa.array([_packed(counts[at].astype("<u4"))])],
+                                          names=["part", "chunk", "keys", "counts"])
+
+    def answer(batches):
+        rows: list[dict] = []
         for batch in batches:
-            keys, owner = events(batch.column(0), order)
-            counts = np.tile(batch.column(1).to_numpy()[owner], len(keys))
-            keys = keys.ravel()
-            counts, keys = counts[keys > 0], keys[keys > 0]
-            distinct, at = np.unique(keys, return_inverse=True)
-            yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(np.bincount(at, weights=counts).astype(np.int64))], names=["key", "n"])
-
-    seen = words.filter("c > 0").select("word", "c").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    keys, counts = seen["key"].to_numpy().view(np.uint64), seen["n"].to_numpy()
-    if endings:
-        end = events(pa.array([b""]), order)[0].ravel()
-        keys, at = np.unique(np.r_[keys, end[end > 0]], return_inverse=True)
-        counts = np.bincount(at, weights=np.r_[counts, np.full(int((end > 0).sum()), endings)])
-    return Trie(keys, counts)
+            for row in batch.to_pylist():
+                if rows and rows[0]["part"] != row["part"]:
+                    yield from _answers(rows, short.value, order)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield from _answers(rows, short.value, order)
+
+    def add_up(batches):
+        """Scores of a chunk's texts; its text comes first and then the answers, part by part."""
+        def finish():
+            places = pc.index_in(pa.array(every), pa.array(keys)).fill_null(len(keys)).to_numpy()
+            sums = np.add.reduceat(np.r_[scores, 0.0][places], np.cumsum(sizes) - sizes)
+            return pa.record_batch([pa.array(chunk + np.arange(len(sizes))), pa.array(sums)], names=["row", "s"])
+
+        chunk = None
+        for batch in batches:
+            for k in range(batch.num_rows):
+                part, data = batch.column(1)[k].as_py(), batch.column(2)[k].as_py()
+                if part < 0:
+                    if chunk is not None:
+                        yield finish()
+                    chunk, sizes = batch.column(0)[k].as_py(), batch.column(3)[k].values.to_numpy()
+                    every = events(zstandard.ZstdDecompressor().decompress(data), sizes, order)
+                    keys, _ = _distinct(every)
+                    own, scores = _part_of(keys, parts), np.zeros(len(keys))
+                else:
+                    scores[own == part] = _unpacked(data, "<f4")
+        if chunk is not None:
+            yield finish()
+
+    asked = chunks.mapInArrow(ask, "part long, chunk long, keys binary, counts binary")
+    answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(answer, "chunk long, part long, data binary")
+    texts = chunks.select("chunk", F.lit(-1).cast("long").alias("part"), F.col("packed").alias("data"), "sizes")
+    both = texts.union(answers.withColumn("sizes", F.lit(None).cast("array<long>")))
+    return both.repartition(parts, "chunk").sortWithinPartitions("chunk", "part").mapInArrow(add_up, "row long, s double")
 
 
 def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -173,56 +293,62 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     endings = rows.filter("learn").count()
     n, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     n, kinds = n + endings, kinds + (endings > 0)
-    trie = spark.sparkContext.broadcast(_build_trie(words, endings, order))
-
-    def word_scores(batches):
-        for batch in batches:
-            for part in (batch.slice(k, 20_000) for k in range(0, batch.num_rows, 20_000)):
-                keys, owner = events(part.column(0), order)
-                scores = np.bincount(owner, weights=trie.value.log10(keys), minlength=part.num_rows)
-                yield pa.record_batch([part.column(0), part.column(1), pa.array(scores)], names=["word", "c", "s"])
-
-    scored = materialize(words.select("word", "c").mapInArrow(word_scores, "word binary, c long, s double"), "word_scores")
-    top = scored.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow()
-    frequent = spark.sparkContext.broadcast((top["word"].to_pylist(), top["c"].to_numpy(), top["s"].to_numpy()))
+    top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = spark.sparkContext.broadcast((top["word"].to_pylist(), top["c"].to_numpy()))
     base = lambda c: np.log10((c + 0.5) / (n + 0.5 * (kinds + 1)))
-    end_base, end_score = float(base(endings)), float(trie.value.log10(events(pa.array([b""]), order)[0]).sum())
+    end_base = float(base(endings))
     schema = StructType([rows.schema["id"], *StructType.fromDDL(
-        "row long, word binary, times long, n_tokens long, n_known long, base_score double, score double").fields])
+        "row long, word binary, times long, n_tokens long, n_known long, base_score double, packed binary, sizes array<long>, learn array<boolean>").fields])
 
     def add_up(batches):
-        """One row per text with its frequent words added up, and one per other word in it."""
-        listed, counts, scores = frequent.value
+        """One row per text with its frequent words added up, one per other word in it, and one per chunk of texts."""
+        listed, counts = frequent.value
         number = dict(zip(listed, range(1, len(listed) + 1)))
-        counts, bases, scores = np.r_[0, counts], np.r_[0, base(counts)], np.r_[0, scores]
-        row = TaskContext.get().partitionId() << 40
+        counts, bases = np.r_[0, counts], np.r_[0, base(counts)]
+        row = chunk = TaskContext.get().partitionId() << 40
+        texts, learned, held = [], [], 0
+
+        def record(size, **columns):
+            return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in arrow], schema.fieldNames())
+
+        def packed():
+            data = zstandard.ZstdCompressor(level=1).compress(b"".join(texts))
+            return record(1, row=[chunk], packed=[data], sizes=[list(map(len, texts))], learn=[learned])
+
+        arrow = None
         for piece in pieces(batches):
-            ids, numbers, rest, sums = piece.column(0), [], [], []
-            for k, text in enumerate(piece.column(1).to_pylist()):
+            arrow = arrow or [piece.schema.field(0).with_name("id"), *(pa.field(k, t) for k, t in (
+                ("row", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+                ("packed", pa.binary()), ("sizes", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_()))))]
+            first, rest, sums = row, [], []
+            for text, learn in zip(piece.column(1).to_pylist(), piece.column(2).to_pylist()):
                 found = (text or "").encode("utf-8", "surrogatepass").lower().split()
                 at = np.fromiter(map(number.get, found, repeat(0)), dtype=np.int64, count=len(found))
-                rest += [(row + k, word, times) for word, times in Counter([found[i] for i in np.flatnonzero(at == 0)]).items()]
-                sums.append((len(found) + 1, int((counts[at] > 0).sum()) + (endings > 0), bases[at].sum() + end_base, scores[at].sum() + end_score))
-                numbers.append(row + k)
-            row += len(numbers)
-            none = lambda size, kind: pa.nulls(size, kind)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(numbers, pa.int64()), none(len(ids), pa.binary()), none(len(ids), pa.int64()),
-                                              *(pa.array(column, kind) for column, kind in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
-                                             schema.fieldNames())
+                rest += [(row, word, times) for word, times in Counter([found[i] for i in np.flatnonzero(at == 0)]).items()]
+                sums.append((len(found) + 1, int((counts[at] > 0).sum()) + (endings > 0), bases[at].sum() + end_base))
+                texts.append(joined_words(found))
+                learned.append(learn)
+                held += len(texts[-1])
+                row += 1
+                if held >= CHUNK_BYTES:
+                    yield packed()
+                    texts, learned, held, chunk = [], [], 0, row
+            tokens, known, bases_of = zip(*sums)
+            yield record(len(sums), id=piece.column(0), row=range(first, row), n_tokens=tokens, n_known=known, base_score=bases_of)
             for start in range(0, len(rest), 100_000):
-                part = rest[start:start + 100_000]
-                own, word, times = zip(*part)
-                yield pa.RecordBatch.from_arrays([none(len(part), ids.type), pa.array(own, pa.int64()), pa.array(word, pa.binary()), pa.array(times, pa.int64()),
-                                                  none(len(part), pa.int64()), none(len(part), pa.int64()), none(len(part), pa.float64()), none(len(part), pa.float64())],
-                                                 schema.fieldNames())
+                own, word, times = zip(*rest[start:start + 100_000])
+                yield record(len(own), row=own, word=word, times=times)
+        if texts:
+            yield packed()
 
-    parts = materialize(rows.select("id", "text").mapInArrow(add_up, schema), "text_sums")
+    parts = materialize(rows.mapInArrow(add_up, schema), "text_sums")
+    scores = _partial_matching(parts.filter("packed is not null").select(F.col("row").alias("chunk"), "packed", "sizes", "learn"), order)
     one = F.log10((F.col("c") + 0.5) / F.lit(n + 0.5 * (kinds + 1)))
-    rare = parts.filter("word is not null").select("row", "word", "times").join(scored, "word").groupBy("row").agg(
-        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * one).alias("b"), F.sum(F.col("times") * F.col("s")).alias("s"))
+    rare = parts.filter("word is not null").select("row", "word", "times").join(words, "word").groupBy("row").agg(
+        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * one).alias("b"))
     plus = lambda column, more: (F.col(column) + F.coalesce(F.col(more), F.lit(0))).alias(column)
-    return parts.filter("word is null").drop("word", "times").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", plus("n_known", "known"), F.lit(n).cast("long").alias("train_tokens"), plus("base_score", "b"), plus("score", "s"))
+    return parts.filter("n_tokens is not null").select("id", "row", "n_tokens", "n_known", "base_score").join(rare, "row", "left").join(scores, "row").select(
+        F.col("id").alias(id_col), "n_tokens", plus("n_known", "known"), F.lit(n).cast("long").alias("train_tokens"), plus("base_score", "b"), F.col("s").alias("score"))
 
 
 def scoring_report(spark: SparkSession, root: str) -> DataFrame:
