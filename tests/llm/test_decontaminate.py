@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 from tests.llm.samples import ODD_TEXTS, documents
 from tidewater.llm import decontaminate
@@ -62,3 +63,11 @@ def test_passages_are_cut_and_covered_documents_go(spark):
     assert rows[0].n_chars == len(rows[0].text) and rows[0].cut_text == "own"
     assert decontaminate.remove_passages(docs, benchmark.limit(0)).count() == 4
     assert decontaminate.remove_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_another_block_at_the_same_address_gets_its_own_automaton():
+    items = []
+    for name in ("one", "two"):
+        items[:] = [(name, [name.encode()])]
+        automaton = decontaminate._automaton(SimpleNamespace(value=(name, items)))
+        assert automaton.match([b"one", b"two"])[1] == {name}

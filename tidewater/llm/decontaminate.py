@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -145,15 +146,16 @@ def _automata(benchmark: DataFrame, item_col: str, text_col: str):
         yield block
 
 
-_built: dict[int, ItemAutomaton] = {}
+_built: dict[str, ItemAutomaton] = {}
 
 
 def _automaton(block) -> ItemAutomaton:
-    """The automaton of a broadcast block, built once per worker process."""
-    if id(block.value) not in _built:
+    """The automaton of a broadcast block, built once per worker process; blocks carry a name that no other has."""
+    name, items = block.value
+    if name not in _built:
         _built.clear()
-        _built[id(block.value)] = ItemAutomaton(block.value)
-    return _built[id(block.value)]
+        _built[name] = ItemAutomaton(items)
+    return _built[name]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -168,7 +170,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     found_type = "struct<n_words: bigint, spans: array<struct<first: bigint, after: bigint>>, items: array<string>>"
     frame = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.lit(None).cast(found_type).alias("found"))
     schema = StructType(frame.schema.fields)
-    blocks = [docs.sparkSession.sparkContext.broadcast(b) for b in _automata(benchmark, item_col, item_text_col)] or [docs.sparkSession.sparkContext.broadcast([])]
+    share = lambda items: docs.sparkSession.sparkContext.broadcast((uuid4().hex, items))
+    blocks = [share(items) for items in _automata(benchmark, item_col, item_text_col)] or [share([])]
     for block in blocks:
         def search(batches, block=block):
             automaton = _automaton(block)
