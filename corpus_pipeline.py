@@ -37,7 +37,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text and the text they decode to."""
-    return bpe.round_trip(docs)
+    return bpe.round_trip(docs, readable=True)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
 from tidewater.llm import bpe
 
@@ -56,3 +57,8 @@ def test_every_row_is_encoded(spark, library, tables_dir):
         assert (rows[i].n_tokens, rows[i].decoded) == (len(expected), library.decode(expected, skip_special_tokens=False))
     assert bpe.round_trip_report(spark, f"{tables_dir}/sf0.001").count() == 200
     assert bpe.round_trip(docs.limit(0)).count() == 0
+
+
+def test_the_pipeline_returns_readable_text(spark):
+    rows = corpus_pipeline.tokens(spark, documents(spark, ["Überraschung in 漢字 🙂", None]), "").collect()
+    assert {r.doc_id: r.decoded for r in rows} == {0: "überraschung in 漢字 🙂 ", 1: ""}

@@ -67,6 +67,10 @@ class Vocabulary:
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
         self.bytes_of = {number: (key, last) for last, table in ((False, self.inner), (True, self.final)) for key, number in table.items()}
+        #: What each id adds to a readable text.
+        self.written = [text.encode() + b" " for text in self.texts]
+        for number, (piece, last) in self.bytes_of.items():
+            self.written[number] = piece + b" " * last
         #: Bytes that decide a token: no piece reaches further ahead.
         self.lookahead = max(map(len, [*self.inner, *self.final]))
 
@@ -235,11 +239,7 @@ class WordDecoder:
         self.v, self.utf8 = vocabulary, codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: list[int], final: bool = False) -> str:
-        parts = []
-        for number in ids:
-            piece, last = self.v.bytes_of.get(number, (self.v.texts[number].encode(), True))
-            parts.append(piece + b" " * last)
-        return self.utf8.decode(b"".join(parts), final)
+        return self.utf8.decode(b"".join(map(self.v.written.__getitem__, ids)), final)
 
 
 @lru_cache(maxsize=2)
@@ -259,11 +259,13 @@ def load_encoder(spark: SparkSession, tokenizer: str | None = None, build=_encod
     return lambda: build(source.value)
 
 
-def round_trip(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+               readable: bool = False) -> DataFrame:
     """Encode every whole text and decode its ids again.
 
     Returns ``id_col``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit numbers) and
-    ``decoded``. A null text counts as empty and has no ids; repeated rows repeat.
+    ``decoded``: the pieces as the vocabulary writes them, joined by blanks, or with ``readable``
+    the words that they stand for. A null text counts as empty and has no ids; repeated rows repeat.
     """
     encoder_of = load_encoder(docs.sparkSession, tokenizer)
 
@@ -271,8 +273,9 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc
         encoder = encoder_of()
 
         def decode(ids: bytes) -> str:
-            decoder, numbers = PieceDecoder(encoder.v), np.frombuffer(ids, dtype="<u4")
-            return "".join(decoder.feed(numbers[k:k + 100_000].tolist()) for k in range(0, len(numbers), 100_000))
+            decoder, numbers = (WordDecoder if readable else PieceDecoder)(encoder.v), np.frombuffer(ids, dtype="<u4")
+            text = "".join(decoder.feed(numbers[k:k + 100_000].tolist()) for k in range(0, len(numbers), 100_000))
+            return text + decoder.feed([], True) if readable else text
 
         def function(texts):
             ids = [encoder.text(text) for text in texts]
