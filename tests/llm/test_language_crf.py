@@ -47,3 +47,12 @@ def test_odd_rows(spark):
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) lang")
     assert {r.lang_pred for r in language_crf.identify(docs, language_crf.train(unlabelled)).collect()} == {"und"}
     assert language_crf.identify(docs.limit(0), model).count() == 0
+
+
+def test_short_texts_and_texts_without_blanks_teach_their_language():
+    draw = np.random.default_rng(2)
+    # Invented words: each language has its own letters.
+    text = lambda letters, words: " ".join("".join(draw.choice(list(letters), 5)) for _ in range(words))
+    texts = [f(k) for k in range(60) for f in (lambda k: text("abcde", 40), lambda k: text("vwxyz", 5), lambda k: text("天地人山川", 1))]
+    model = language_crf.fit(texts, ["long", "short", "joined"] * 60)
+    assert model.predict([text("abcde", 8), text("vwxyz", 8), text("天地人山川", 1)])[0] == ["long", "short", "joined"]

@@ -95,8 +95,9 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str], passes: int = PASSES, run: int = 12, seed: int = 1) -> LanguageModel:
     """Fit emissions and transitions by gradient steps on the chain's log-likelihood.
 
-    Training chains join two runs of words; one in five takes the second from another text, so
-    that the transitions learn how often a text switches language.
+    Training chains join two runs of at most ``run`` words, which together hold every word of every
+    text. One chain in five takes its second run from another text, so that the transitions learn how
+    often a text switches language; the others take the next run of the same text, or its first.
     """
     model, draw = LanguageModel(sorted(set(languages))), np.random.default_rng(seed)
     number = {name: k for k, name in enumerate(model.labels)}
@@ -105,16 +106,23 @@ def fit(texts: list[str], languages: list[str], passes: int = PASSES, run: int =
     for _ in range(passes):
         for part in np.array_split(draw.permutation(len(texts)), max(1, len(texts) // 24)):
             words = WordBytes([texts[i] for i in part])
-            starts = np.concatenate([np.arange(a, b - run + 1, run) for a, b in zip(words.first, words.first[1:])] or [[]]).astype(np.int64)
-            if not len(starts):
+            if not len(words):
                 continue
+            starts = np.concatenate([np.arange(a, b, run) for a, b in zip(words.first, words.first[1:])])
+            sizes = np.minimum(run, words.first[np.searchsorted(words.first, starts, side="right")] - starts)
+            runs = -(-np.diff(words.first) // run)
+            runs = runs[runs > 0]
+            following = np.arange(1, len(starts) + 1)
+            following[np.cumsum(runs) - 1] = np.cumsum(runs) - runs
             owner = np.repeat(np.arange(len(part)), np.diff(words.first))
             label = np.array([number[languages[i]] for i in part])[owner]
-            second = np.where(draw.random(len(starts)) < 0.8, np.roll(starts, -1), draw.permutation(starts))
-            chain = np.concatenate([starts[:, None] + np.arange(run), second[:, None] + np.arange(run)], axis=1)
+            second = np.where(draw.random(len(starts)) < 0.8, following, draw.permutation(len(starts)))
+            halves = np.stack([np.arange(len(starts)), second], axis=1).ravel()
+            ends = np.cumsum(sizes[halves])
+            chain = np.arange(ends[-1]) + np.repeat(starts[halves] - ends + sizes[halves], sizes[halves])
+            first = np.r_[0, ends[1::2]]
             rows = feature_rows(words)
-            factors = model.emissions(words, rows)[chain.ravel()]
-            found = model.posteriors(factors, np.arange(0, chain.size + 1, 2 * run)).reshape(*chain.shape, size)
+            found = model.posteriors(model.emissions(words, rows)[chain], first)
             truth = np.eye(size)[label[chain]]
             error = np.zeros((len(words), size))
             np.add.at(error, chain, truth - found)
@@ -127,10 +135,11 @@ def fit(texts: list[str], languages: list[str], passes: int = PASSES, run: int =
                     pulls[:, k] += np.bincount(r[words.starts[0] - 1:], weights=error[places, k], minlength=ROWS + 1)
             pulls[ROWS] = 0
             step = np.exp(model.transitions - model.transitions.max())
-            pair = found[:, :-1, :, None] * step * found[:, 1:, None, :]  # two neighbours' probabilities, tied by the transitions
-            pair /= pair.sum(axis=(2, 3), keepdims=True)
-            turn = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:]) - pair.sum(axis=(0, 1))
-            pulls, turn = pulls / len(chain), turn / len(chain)
+            tied = np.setdiff1d(np.arange(len(chain) - 1), first[1:-1] - 1)  # words whose next one is in the same chain
+            pair = found[tied][:, :, None] * step * found[tied + 1][:, None, :]  # two neighbours' probabilities, tied by the transitions
+            pair /= pair.sum(axis=(1, 2), keepdims=True)
+            turn = truth[tied].T @ truth[tied + 1] - pair.sum(axis=0)
+            pulls, turn = pulls / len(starts), turn / len(starts)
             grown += pulls ** 2
             grown_steps += turn ** 2
             model.weights += (0.3 * pulls / np.sqrt(grown)).astype(np.float32)
