@@ -85,6 +85,14 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
+    first, second = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "xy")
+    docs = documents(spark, [second + " end", first + " end"])
+    docs = docs.union(spark.createDataFrame([(7, first, None, None, None), (7, second, None, None, None)], docs.schema))
+    rows = {(r.doc_id, r.component_id) for r in shingle_join.similar_documents(docs).collect()}
+    assert rows == {(0, 0), (1, 1), (7, 0), (7, 1)}
+
+
 def test_report_matches_plain_python_on_documents(spark, tables_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_dir}/sf0.001/documents.parquet").collect()}
     rows = shingle_join.similarity_report(spark, f"{tables_dir}/sf0.001").collect()

@@ -15,7 +15,7 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.frames import map_texts, read_table
@@ -26,8 +26,8 @@ from tidewater.session import materialize
 SHINGLE, PERCENT = 4, 85
 #: Shingles below this fingerprint are counted to find candidates.
 COUNTED = np.uint64(1 << 62)
-#: At most this many very frequent shingles come last in the global order.
-FREQUENT = 100_000
+#: A bucket of shingles is crowded beyond this many times the mean.
+CROWDED = 4
 #: Shingles of the sets that meet in one trie; larger groups are cut into blocks that meet in pairs.
 TOGETHER = 2_000_000
 
@@ -127,39 +127,72 @@ def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return out
 
 
-def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that more than one in ``FREQUENT`` of all entries name, at most ``FREQUENT`` then, with their counts."""
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    rows = counts.filter(F.col("count") > max(100, total // FREQUENT)).orderBy("shingle").collect()
-    return np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=np.int64)
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``node`` and ``n``: of each set the first few shingles, the rarest among all sets first.
+
+    Of two similar sets the first common shingle is among these in both. Shingles in crowded buckets count as
+    the most frequent ones, so none of the others fills more than a small part of the rows that are counted.
+    """
+    bucket = F.shiftrightunsigned("shingle", 48)
+    rows = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().collect()
+    loads = np.zeros(1 << 16, dtype=np.int64)  # one number for each bucket, however many shingles there are
+    for row in rows:
+        loads[row[0]] = row[1]
+    loads[loads <= CROWDED * (loads.mean() + 25)] = 0
+
+    def spread(batches):
+        for batch in batches:
+            for piece in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+                shingles = piece.column(2).flatten().to_numpy()
+                times = piece.column(2).value_lengths().to_numpy()
+                columns = [np.repeat(piece.column(k).to_numpy(), times) for k in (0, 1)]
+                load = loads[shingles.view(np.uint64) >> np.uint64(48)]
+                yield pa.record_batch([*map(pa.array, columns), pa.array(shingles), pa.array(load)], names=["node", "n", "shingle", "load"])
+
+    each = sets.select("node", "n", "shingles").mapInArrow(spread, "node long, n long, shingle long, load long")
+    # Crowded shingles need no count, so they are dealt by their set and not by their own value.
+    dealt = F.when(F.col("load") == 0, F.col("shingle")).otherwise(F.xxhash64("node"))
+    counted = each.withColumn("c", F.when(F.col("load") > 0, F.col("load") + (1 << 40)).otherwise(F.count("*").over(Window.partitionBy(dealt, "load")))).filter("c > 1")
+    shared = counted.groupBy("node").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "shingle"))).alias("shared"))
+    # Shingles of one set alone come before all others and take up places.
+    places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    chosen = shared.withColumn("places", places.cast("int")).filter("places > 0")
+    return chosen.select("node", "n", F.explode(F.slice("shared", 1, F.col("places"))).alias("s")).select("s.shingle", "node", "n")
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``node``: which candidates have to meet for which shingle, and ``blocks``, into how many parts they are cut."""
-    names, counts = _frequent(sets)
+    """``shingle`` and ``node`` for first shingles that several candidates have, with their number ``c``, summed ``size`` and least node ``hub``."""
+    entries = materialize(_first_shingles(sets, percent), "first_shingles")
+    groups = entries.groupBy("shingle").agg(F.count("*").alias("c"), F.sum("n").alias("size"), F.min("node").alias("hub")).filter("c > 1")
+    return materialize(entries.join(groups, "shingle"), "meetings")
 
-    def first_shingles(batches):
-        for batch in batches:
-            rows = []
-            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values = shingles.values.to_numpy()
-                at = np.minimum(np.searchsorted(names, values), max(0, len(names) - 1))
-                often = np.where(names[at] == values, counts[at], 0) if len(names) else np.zeros(len(values), dtype=np.int64)
-                most = len(values) - -(-percent * len(values) // 100) + 1
-                rows.append((node, len(values), values[np.lexsort((values, often))][:most]))
-            yield pa.record_batch([pa.array(np.concatenate([r[2] for r in rows] or [np.zeros(0, dtype=np.int64)])),
-                                   pa.array([r[0] for r in rows for _ in r[2]], pa.int64()), pa.array([r[1] for r in rows for _ in r[2]], pa.int64())],
-                                  names=["shingle", "node", "n"])
-
-    entries = materialize(sets.select("node", "shingles").mapInArrow(first_shingles, "shingle long, node long, n long"), "first_shingles")
-    groups = entries.groupBy("shingle").agg(F.count("*").alias("c"), F.sum("n").alias("size")).filter("c > 1")
-    joined = materialize(entries.select("shingle", "node").join(groups, "shingle"), "meetings")
+
+def _large_units(meetings: DataFrame) -> DataFrame:
+    """``node`` and ``unit`` for candidates that cannot all meet in one place: they meet for each shingle, in blocks if need be."""
     # All members of a group may also meet in one larger group; then the smaller one finds nothing new.
-    best = joined.groupBy("node").agg(F.max(F.struct("c", "shingle")).alias("best"))
-    spans = joined.join(best, "node").groupBy("shingle").agg(F.min("best").alias("low"), F.max("best").alias("high"))
-    needed = spans.filter("low <> high or low.shingle = shingle").select("shingle")
-    return joined.join(needed, "shingle").select("shingle", "node", F.ceil(F.col("size") / TOGETHER).cast("int").alias("blocks"))
+    best = meetings.groupBy("node").agg(F.max(F.struct("c", "shingle")).alias("best"))
+    spans = meetings.join(best, "node").groupBy("shingle").agg(F.min("best").alias("low"), F.max("best").alias("high"))
+    needed = meetings.join(spans.filter("low <> high or low.shingle = shingle").select("shingle"), "shingle")
+    blocks = F.ceil(F.col("size") / TOGETHER).cast("int")
+    cut = needed.select("shingle", "node", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return cut.select("node", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
+
+
+def _units(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``unit``: every two candidates with a first shingle in common are in one unit at least.
+
+    Candidates that such shingles connect form one unit, so that each set moves once; only where
+    their sets are too large for one task do they meet shingle by shingle.
+    """
+    meetings = _meetings(sets, percent)
+    connected = components(meetings.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    members = connected.union(connected.select("component", "component").distinct())
+    members = materialize(members.join(sets.select("node", "n"), "node"), "members")
+    sizes = members.groupBy("component").agg(F.sum("n").alias("size"))
+    large = materialize(members.join(sizes.filter(F.col("size") > TOGETHER).select("component"), "component").select("node"), "large")
+    small = members.join(sizes.filter(F.col("size") <= TOGETHER).select("component"), "component").select("node", F.xxhash64("component").alias("unit"))
+    return small if large.isEmpty() else small.union(_large_units(meetings.join(large, "node")))
 
 
 def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -167,10 +200,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     ``sets`` has a number ``node`` and ``shingles``, an ascending array of different numbers, with its size ``n``.
     """
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meetings = _meetings(sets, percent).withColumn("block", block)
-    units = meetings.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = units.select("node", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
+    units = materialize(_units(sets, percent), "units")  # stored, so that the planner knows whether it is small
     met = units.join(sets.select("node", "shingles"), "node").select("unit", "node", "shingles")
 
     def join(batches):
@@ -205,7 +235,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id_col``, ``n_shingles`` (different shingles of ``size`` words) and ``component_id``, the smallest id
     reachable over links of at least ``percent`` in a hundred shared shingles. Null and empty texts have no
     shingles and stay alone. Documents with equal sets are linked through one of them. A row with a
-    null id takes part only through rows that have an id. Repeated rows return repeated.
+    null id takes part only through rows that have an id. Repeated rows return repeated, and rows that share
+    an id but not a text are told apart.
     """
     def measure():
         def function(texts):
@@ -225,17 +256,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = materialize(map_texts(docs, measure, "key long, n long, counted array<long>", id_col, text_col), "shingle_counts")
     seen = marked.select(F.explode("counted").alias("shingle"), "key").groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
     alone = seen.filter("key = other").groupBy("key").agg(F.count("*").alias("alone"))
-    nodes = materialize(marked.filter(F.col("key").isNotNull() & F.col(id_col).isNotNull()).groupBy("key", "n").agg(F.min(id_col).alias("node")), "sets")
+    known = marked.filter(F.col("key").isNotNull() & F.col(id_col).isNotNull())
+    nodes = materialize(known.groupBy("key", "n").agg(F.min(id_col).alias("id")), "sets")
     # At least ``percent`` of a set's shingles are in any similar set.
     wanted = nodes.join(alone, "key", "left").filter(F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - percent) / 100))
-    wanted = materialize(wanted.select("node", F.col("key").alias("wanted_key"), "n"), "candidates")
-    chosen = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(wanted, "node")
-    chosen = chosen.select(F.struct("node", "wanted_key", "n").alias("set"), "text")
-    sets = map_texts(chosen, whole, "key long, shingles array<long>", "set", "text").filter("key = set.wanted_key")
-    sets = materialize(sets.select("set.node", "set.n", "shingles").dropDuplicates(["node", "n"]), "candidate_sets")
-    groups = components(similar_sets(sets, percent))
-    named = nodes.join(groups, "node", "left").select("key", "n", F.coalesce("component", "node").alias("component_id"))
-    found = marked.join(named, ["key", "n"], "left")
+    wanted = materialize(wanted.select("id", F.col("key").alias("node"), "n"), "candidates")
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id").select(F.struct("node", "n").alias("set"), "text")
+    sets = map_texts(chosen, whole, "key long, shingles array<long>", "set", "text").filter("key = set.node")
+    sets = materialize(sets.select("set.node", "set.n", "shingles"), "candidate_sets")
+    if not sets.groupBy("node").count().filter("count > 1").isEmpty():
+        sets = materialize(sets.dropDuplicates(["node"]), "candidate_sets")
+    groups = components(similar_sets(sets, percent)).withColumnRenamed("node", "key")
+    members = nodes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    least = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = marked.join(members.join(least, "component").select("key", "n", "component_id"), ["key", "n"], "left")
     return found.select(id_col, F.col("n").alias("n_shingles"), F.coalesce("component_id", F.col(id_col)).alias("component_id"))
 
 
