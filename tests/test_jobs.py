@@ -339,6 +339,59 @@ def test_clean_star_is_published_parents_first(spark):
     assert tables.read_current(spark, f"{target}/retail_order_items").count() == 1
 
 
+def _small_star(spark, items=1, bk="0b0e4ad6-7a5f-4a0e-9a53-2f0f5bdb0a11", day=1):
+    """A star made up for the test, with valid references and types, and some items of one order."""
+    ts = dt.datetime(2026, 6, day)
+    return table_folder(spark, {
+        "retail_categories": [(1, "c", None, None, ts)],
+        "retail_clients": [(1, f"client {items}", None, None, None, None, None, ts)],
+        "retail_products": [(1, "p", 1, None, "3 years", ts)],
+        "retail_orders": [(1, bk, 1, "2026-01-01T00:00:00+00:00", None, ts)],
+        "retail_order_items": [(k, "0b0e4ad6-7a5f-4a0e-9a53-2f0f5bdb0a12", 1, 1, 2, __import__("decimal").Decimal("1.00"), None, ts) for k in range(items)],
+    })
+
+
+def test_a_load_stopped_between_two_tables_leaves_the_old_star(spark, monkeypatch):
+    target = f"{new_workspace(spark, 'star-whole')}/star"
+    state = lambda: (tables.read_current(spark, f"{target}/retail_clients"), tables.read_current(spark, f"{target}/retail_order_items"))
+    write = tables._write_version
+
+    def failing(df, root, *rest):
+        if root.endswith("retail_order_items"):
+            raise OSError("disk full")  # made-up fault, after the other tables are written
+        return write(df, root, *rest)
+
+    monkeypatch.setattr(tables, "_write_version", failing)
+    with pytest.raises(OSError):
+        retail.load_star(spark, _small_star(spark), target)
+    assert state() == (None, None)
+    monkeypatch.setattr(tables, "_write_version", write)
+    retail.load_star(spark, _small_star(spark), target)
+    monkeypatch.setattr(tables, "_write_version", failing)
+    with pytest.raises(OSError):
+        retail.load_star(spark, _small_star(spark, items=3, day=2), target)
+    clients, items = state()
+    assert [r.bk for r in clients.collect()] == ["client 1"] and items.count() == 1
+    monkeypatch.setattr(tables, "_write_version", write)
+    retail.load_star(spark, _small_star(spark, items=3, day=2), target)
+    clients, items = state()
+    assert [r.bk for r in clients.collect()] == ["client 3"] and items.count() == 3
+    tables.publish(items.limit(2), f"{target}/retail_order_items")  # a table can still be published alone
+    assert state()[1].count() == 2 and state()[0].count() == 1
+
+
+def test_values_that_do_not_fit_their_type_stop_the_load(spark):
+    from tidewater.operators.quality import QualityError
+    from tidewater.plans import star
+
+    target = f"{new_workspace(spark, 'star-typed')}/star"
+    with pytest.raises(QualityError) as error:
+        retail.load_star(spark, _small_star(spark, bk="no uuid"), target, misfits=star.misfits)
+    assert error.value.report == [("retail_orders", "type", 1)] and not storage.exists(spark, target)
+    retail.load_star(spark, _small_star(spark), target, misfits=star.misfits)
+    assert tables.read_current(spark, f"{target}/retail_orders").count() == 1
+
+
 def test_dirty_star_writes_nothing(spark):
     root = os.path.join(data_dir(), "sf0.01")
     target = new_workspace(spark, "star-dirty")

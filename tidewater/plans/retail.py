@@ -419,12 +419,15 @@ def load_star(
     target: str,
     table_names: Sequence[str] = RETAIL_TABLES,
     statements: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    misfits: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None,
 ) -> DataFrame:
-    """Validate the current image of the star and upsert it, parents first, only when clean.
+    """Validate the current image of the star and upsert it, all tables at once, only when clean.
 
     ``statements`` optionally maps a table to the transform that loads it (its load
-    statement); ``target`` is the target schema's folder. Returns the violation
-    report. Raises :class:`~tidewater.operators.quality.QualityError` before writing
+    statement); ``target`` is the target schema's folder. ``misfits``, such as ``star.misfits``, lists values
+    that do not fit their declared type, given the tables by name; any such value stops the load too.
+    The image is stored once, checked there and then published: readers of the target see the old star or the
+    new one, never a mix. Returns the violation report. Raises :class:`~tidewater.operators.quality.QualityError` before writing
     anything when a rule is broken or a table's loaded rows do not reconcile with
     its source lines.
     """
@@ -437,23 +440,23 @@ def load_star(
     report = spark.createDataFrame(rows, "table_name string, rule string, violations bigint")
     if any(n for _, _, n in rows):
         raise quality.QualityError(rows)
-    staging = f"{target}/_staging_{new_workspace(spark, 'load').rsplit('/', 1)[-1]}"
-    run_parallel({name: (lambda df=df, name=name: df.write.parquet(f"{staging}/{name}")) for name, df in sources.items()})
+    if misfits is not None:
+        found = misfits(sources).groupBy("table_name").count().collect()
+        if found:
+            raise quality.QualityError([(name, "type", n) for name, n in found])
 
     def reconcile(name: str) -> None:
-        lines = raw(spark, raw_root, name).select("sk").distinct().count()
-        loaded = spark.read.parquet(f"{staging}/{name}").count()
+        lines, loaded = raw(spark, raw_root, name).select("sk").distinct().count(), sources[name].count()
         if lines != loaded:
             raise quality.QualityError([(name, "row_count", abs(lines - loaded))])
 
     run_parallel({name: (lambda name=name: reconcile(name)) for name in table_names})
+    merged = {}
     for name in [t for t in LOAD_ORDER if t in table_names]:
-        staged = spark.read.parquet(f"{staging}/{name}")
         existing = tables.read_current(spark, f"{target}/{name}")
-        attrs = [c for c in staged.columns if c != "sk"]
-        merged = staged if existing is None else upsert(existing, staged, ["sk"], attrs).drop("action")
-        tables.publish(merged, f"{target}/{name}")
-    storage.delete_own(spark, staging)
+        attrs = [c for c in sources[name].columns if c != "sk"]
+        merged[name] = sources[name] if existing is None else upsert(existing, sources[name], ["sk"], attrs).drop("action")
+    tables.publish_together(merged, target)
     return report
 
 

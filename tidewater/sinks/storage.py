@@ -46,6 +46,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small UTF-8 marker file."""
+    fs, jpath = _jvm_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging copies, superseded versions)."""
     fs, jpath = _jvm_path(spark, path)

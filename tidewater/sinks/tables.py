@@ -6,11 +6,16 @@ Each publication writes a complete new version; Spark's job commit drops a
 A failed or half-written publication therefore never becomes visible, and the
 previous version stays readable. Versions are never rewritten in place, so a job
 may read the current version while writing the next one.
+
+Tables below one folder can be published *together*: a small record names the version of each, and
+readers follow the newest record. It is written last, so they see either all new versions or none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,7 @@ from tidewater.sinks import storage
 from tidewater.sources.files import csv_options
 
 _PREFIX = "v"
+_RECORDS = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,7 +35,14 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version of the table at ``root``, or None."""
+    """Path of the newest committed version of the table at ``root``, or None.
+
+    For a table published together with others it is the version that their newest record names.
+    """
+    folder, _, name = root.rpartition("/")
+    record = _record(spark, folder)
+    if name in record:
+        return record[name] and f"{root}/{record[name]}"
     for v in reversed(_versions(spark, root)):
         path = f"{root}/{_PREFIX}{v:06d}"
         if storage.exists(spark, f"{path}/_SUCCESS"):
@@ -37,6 +50,18 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def _record(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """Version folder of each table that is published together with others below ``folder``; None before its first."""
+    names = [n for n in storage.list_names(spark, f"{folder}/{_RECORDS}") if n.endswith(".json")] if folder else []
+    return json.loads(storage.read_text(spark, f"{folder}/{_RECORDS}/{max(names)}")) if names else {}
+
+
+def _set_record(spark: SparkSession, folder: str, versions: Mapping[str, str | None]) -> None:
+    """Make ``versions`` current, all at once; tables not named keep theirs."""
+    count = len([n for n in storage.list_names(spark, f"{folder}/{_RECORDS}") if n.endswith(".json")])
+    storage.write_text(spark, f"{folder}/{_RECORDS}/{count + 1:09d}.json", json.dumps({**_record(spark, folder), **versions}))
+
+
 def current_number(spark: SparkSession, root: str) -> int | None:
     """Number of the newest committed version, or None."""
     path = current_version(spark, root)
@@ -57,8 +82,15 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), version:
 
     With ``version`` the number is given, and a half-written version of that number is replaced.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, root)
+    path = _write_version(df, root, partition_by, version)
+    folder, _, name = root.rpartition("/")
+    if name in _record(df.sparkSession, folder):
+        _set_record(df.sparkSession, folder, {name: path.rsplit("/", 1)[-1]})
+    return path
+
+
+def _write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), version: int | None = None) -> str:
+    versions = _versions(df.sparkSession, root)
     number = version if version is not None else (versions[-1] + 1 if versions else 1)
     path = f"{root}/{_PREFIX}{number:06d}"
     writer = df.write.mode("errorifexists" if version is None else "overwrite")
@@ -68,6 +100,23 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), version:
     return path
 
 
+def publish_together(frames: Mapping[str, DataFrame], folder: str) -> None:
+    """Publish the next version of each table ``folder/<name>`` so that readers switch to all of them at once.
+
+    Until the last one is written, and for good if one fails, every reader stays on the old versions.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    known = _record(spark, folder)
+    if not known.keys() >= frames.keys():
+        # From here on only a record makes a version of these tables current.
+        old = {name: current_version(spark, f"{folder}/{name}") for name in frames if name not in known}
+        _set_record(spark, folder, {name: path and path.rsplit("/", 1)[-1] for name, path in old.items()})
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        written = {name: pool.submit(_write_version, df, f"{folder}/{name}") for name, df in frames.items()}
+        versions = {name: path.result().rsplit("/", 1)[-1] for name, path in written.items()}
+    _set_record(spark, folder, versions)
+
+
 def full_refresh(df: DataFrame, root: str) -> str:
     """Replace the table with a full snapshot; rows absent from it do not survive."""
     return publish(df, root)
