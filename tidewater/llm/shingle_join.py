@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import map_texts, read_table
+from tidewater.llm.frames import map_texts, pieces, read_table
 from tidewater.llm.simhash import components
 from tidewater.llm.word_bytes import WordBytes, scrambled
 from tidewater.session import materialize
@@ -26,6 +26,8 @@ from tidewater.session import materialize
 SHINGLE, PERCENT = 4, 85
 #: Shingles below this fingerprint are counted to find candidates.
 COUNTED = np.uint64(1 << 62)
+#: Bits of the table that marks candidates.
+SPOTS = 1 << 24
 #: A bucket of shingles is crowded beyond this many times the mean.
 CROWDED = 4
 #: Shingles of the sets that meet in one trie; larger groups are cut into blocks that meet in pairs.
@@ -57,8 +59,8 @@ def _key(shingles: np.ndarray) -> int:
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+    values = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, dtype=np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 class _Trie:
@@ -229,6 +231,30 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return met.repartition("unit").sortWithinPartitions("unit").mapInArrow(join, "a long, b long").distinct()
 
 
+def _candidate_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node``, ``n`` and ``shingles`` of the rows of ``docs`` (``mark``, ``text``) that ``wanted`` names by ``mark`` and ``node``.
+
+    A bit table of fixed size drops nearly all other rows where they are read, so no text is moved. What it
+    lets through by chance goes in the join.
+    """
+    spot = F.col("node").bitwiseXOR(F.col("mark")).bitwiseAND(F.lit(SPOTS - 1))
+    words = wanted.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits"))
+    found, bits = words.toArrow(), np.zeros(SPOTS // 64, dtype=np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+
+    def measure(batches):
+        for piece in pieces(batches):
+            marks, sets = piece.column(0).to_numpy(), shingle_sets([text or "" for text in piece.column(1).to_pylist()], size)
+            keys = np.array([_key(s) if len(s) else 0 for s in sets], dtype=np.int64)
+            spots = (keys ^ marks) & (SPOTS - 1)
+            kept = np.flatnonzero((bits[spots >> 6] >> (spots & 63)) & 1)
+            yield pa.record_batch([pa.array(marks[kept]), pa.array(keys[kept]), _lists([np.sort(sets[k].view(np.int64)) for k in kept])],
+                                  names=["mark", "node", "shingles"])
+
+    measured = docs.mapInArrow(measure, "mark long, node long, shingles array<long>")
+    return measured.join(wanted, ["mark", "node"]).select("node", "n", "shingles")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Shingle count and group of every document.
 
@@ -246,13 +272,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
         return function
 
-    def whole():
-        def function(texts):
-            sets = shingle_sets(texts, size)
-            return [pa.array([_key(s) if len(s) else None for s in sets], pa.int64()), _lists([np.sort(s.view(np.int64)) for s in sets])]
-
-        return function
-
     marked = materialize(map_texts(docs, measure, "key long, n long, counted array<long>", id_col, text_col), "shingle_counts")
     seen = marked.select(F.explode("counted").alias("shingle"), "key").groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
     alone = seen.filter("key = other").groupBy("key").agg(F.count("*").alias("alone"))
@@ -260,10 +279,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = materialize(known.groupBy("key", "n").agg(F.min(id_col).alias("id")), "sets")
     # At least ``percent`` of a set's shingles are in any similar set.
     wanted = nodes.join(alone, "key", "left").filter(F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - percent) / 100))
-    wanted = materialize(wanted.select("id", F.col("key").alias("node"), "n"), "candidates")
-    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id").select(F.struct("node", "n").alias("set"), "text")
-    sets = map_texts(chosen, whole, "key long, shingles array<long>", "set", "text").filter("key = set.node")
-    sets = materialize(sets.select("set.node", "set.n", "shingles"), "candidate_sets")
+    wanted = materialize(wanted.select(F.xxhash64("id").alias("mark"), F.col("key").alias("node"), "n"), "candidates")
+    sets = _candidate_sets(docs.select(F.xxhash64(id_col).alias("mark"), F.col(text_col).cast("string").alias("text")), wanted, size)
+    sets = materialize(sets, "candidate_sets")
     if not sets.groupBy("node").count().filter("count > 1").isEmpty():
         sets = materialize(sets.dropDuplicates(["node"]), "candidate_sets")
     groups = components(similar_sets(sets, percent)).withColumnRenamed("node", "key")
