@@ -30,6 +30,8 @@ COUNTED = np.uint64(1 << 62)
 SPOTS = 1 << 24
 #: A bucket of shingles is crowded beyond this many times the mean.
 CROWDED = 4
+#: Greatest count that the global order tells apart; crowded shingles have it.
+MOST_SHARED = (1 << 15) - 1
 #: Shingles of the sets that meet in one trie; larger groups are cut into blocks that meet in pairs.
 TOGETHER = 2_000_000
 
@@ -154,12 +156,15 @@ def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
     each = sets.select("node", "n", "shingles").mapInArrow(spread, "node long, n long, shingle long, load long")
     # Crowded shingles need no count, so they are dealt by their set and not by their own value.
     dealt = F.when(F.col("load") == 0, F.col("shingle")).otherwise(F.xxhash64("node"))
-    counted = each.withColumn("c", F.when(F.col("load") > 0, F.col("load") + (1 << 40)).otherwise(F.count("*").over(Window.partitionBy(dealt, "load")))).filter("c > 1")
-    shared = counted.groupBy("node").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "shingle"))).alias("shared"))
+    count = F.when(F.col("load") > 0, MOST_SHARED).otherwise(F.least(F.count("*").over(Window.partitionBy(dealt, "load")), F.lit(MOST_SHARED - 1)))
+    # One number sorts by the count and tells shingles apart; the rare two that it mixes up only meet in vain.
+    packed = F.shiftleft(F.col("c"), 48).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << 48) - 1)))
+    counted = each.withColumn("c", count.cast("long")).filter("c > 1").select("node", "n", packed.alias("shingle"))
+    shared = counted.groupBy("node").agg(F.max("n").alias("n"), F.sort_array(F.collect_list("shingle")).alias("shared"))
     # Shingles of one set alone come before all others and take up places.
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
     chosen = shared.withColumn("places", places.cast("int")).filter("places > 0")
-    return chosen.select("node", "n", F.explode(F.slice("shared", 1, F.col("places"))).alias("s")).select("s.shingle", "node", "n")
+    return chosen.select(F.explode(F.slice("shared", 1, F.col("places"))).alias("shingle"), "node", "n")
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
