@@ -56,3 +56,9 @@ def test_short_texts_and_texts_without_blanks_teach_their_language():
     texts = [f(k) for k in range(60) for f in (lambda k: text("abcde", 40), lambda k: text("vwxyz", 5), lambda k: text("天地人山川", 1))]
     model = language_crf.fit(texts, ["long", "short", "joined"] * 60)
     assert model.predict([text("abcde", 8), text("vwxyz", 8), text("天地人山川", 1)])[0] == ["long", "short", "joined"]
+
+
+def test_digits_and_fractions_are_no_letters():
+    model = language_crf.fit(["the cat sat on the mat", "der hund und die katze"], ["en", "de"])
+    names, _ = model.predict(["½ ² ① 12", "½ cup", ""])
+    assert names[0] == names[2] == "und" and names[1] in ("en", "de")

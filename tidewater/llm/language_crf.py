@@ -8,8 +8,6 @@ language, and a document takes the language that most of its words have.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +20,6 @@ from tidewater.llm.word_bytes import _BLANK, WordBytes, scrambled
 TRAINING_DOCUMENTS, PASSES = 300, 4
 ROWS = 1 << 17
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def feature_rows(words: WordBytes) -> list[np.ndarray]:
@@ -87,7 +84,7 @@ class LanguageModel:
             for k in range(len(self.labels)):
                 shares[:, k] = np.bincount(owner, weights=found[:, k], minlength=len(texts))
             shares /= np.maximum(1, np.diff(words.first))[:, None]
-        known = np.array([bool(self.labels) and _LETTER.search(t) is not None for t in texts], dtype=bool)
+        known = np.array([bool(self.labels) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
         names = [self.labels[k] if ok else UNKNOWN for k, ok in zip(shares.argmax(axis=1) if self.labels else known, known)]
         return names, np.where(known, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0)
 
