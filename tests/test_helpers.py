@@ -16,7 +16,7 @@ from tidewater.functions.temporal import shift
 from tidewater.operators.relational import clean_values, conform, flatten, new_batches, preview, recent, stamp
 from tidewater.plans.common import raw, utc
 from tidewater.session import new_workspace
-from tidewater.sinks import layers, tables
+from tidewater.sinks import layers, storage, tables
 from tidewater.operators.keys import assign_dense_keys
 from tidewater.sources.daily_feed import read_daily_feed
 from tidewater.sources.files import file_inventory, read_json
@@ -186,3 +186,16 @@ def test_compaction_merges_small_files_and_nothing_else(spark, tmp_path):
     assert {f for f in files if "2026-07-01" in f} <= names()
     files = names()
     assert tables.compact_by_date(spark.read.parquet(path), path) == [] and names() == files
+
+
+def test_paths_without_a_scheme_lie_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert storage.qualified(spark, "/data/x") == "file:/data/x"
+    default = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    conf.set("fs.viewfs.mounttable.shared.link./data", "file:///data")
+    try:
+        assert storage.qualified(spark, "/data/x") == "viewfs://shared/data/x"
+        assert storage.qualified(spark, "file:///data/x") == "file:///data/x"
+    finally:
+        conf.set("fs.defaultFS", default)

@@ -16,6 +16,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system; without one it lies on Spark's default file system."""
+    fs, jpath = _jvm_path(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     fs, jpath = _jvm_path(spark, path)
