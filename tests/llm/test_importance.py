@@ -32,6 +32,15 @@ def test_exactly_the_largest_keys_are_drawn(spark):
     assert importance.select_by_importance(weights.limit(0), 0.5).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_drawn_one_by_one(spark):
+    rows = [(None, 1.0)] * 50 + [(7, 1.0)] * 20 + [(i, 1.0) for i in range(100, 130)]
+    weights = spark.createDataFrame(rows, "doc_id long, log_weight double")
+    for share in (0.3, 0.5):
+        drawn = importance.select_by_importance(weights, share).filter("selected").collect()
+        assert len(drawn) == round(share * len(rows))
+        assert 0 < sum(r.doc_id is None for r in drawn) < 50
+
+
 def test_good_documents_are_drawn(spark, tables_dir):
     folder = f"{tables_dir}/sf0.01"
     rows = importance.selection_report(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()

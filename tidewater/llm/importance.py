@@ -79,17 +79,21 @@ def importance_weights(docs: DataFrame, ratio: np.ndarray, id_col: str = "doc_id
 def select_by_importance(weights: DataFrame, share: float, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
     """Mark the ``share`` of rows with the largest log weight plus Gumbel noise as ``selected``.
 
-    The noise depends on the id and ``seed`` alone, so a repeated task draws the same rows. Equal
-    keys are settled by id. The k-th largest key is found by halving an interval with counts, so
-    no task ever sorts or holds all rows.
+    The noise depends on the id and ``seed`` alone, so a repeated task draws the same rows; rows
+    without an id get noise by their position. Rows with the same id share their noise, and equal keys are settled
+    by position, so exactly the asked number of rows is drawn in every case. The k-th largest key is found by halving
+    an interval with counts, so no task ever sorts or holds all rows.
     """
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(2**52)) + 0.5) / float(2**52)
-    keyed = materialize(weights.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
+    placed = weights.withColumn("_position", F.monotonically_increasing_id())
+    # A null is left out of the hash, so only rows without an id are told apart by position.
+    noise = F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col("_position")))
+    uniform = (F.pmod(noise, F.lit(2**52)) + 0.5) / float(2**52)
+    keyed = materialize(placed.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
     rows, low, high = keyed.agg(F.count("*"), F.min("gumbel_key"), F.max("gumbel_key")).first()
     k = round(share * rows)
     if not rows or k >= rows or k <= 0:
-        return keyed.withColumn("selected", F.lit(bool(rows) and k >= rows))
-    order = F.struct(F.col("gumbel_key"), F.xxhash64(F.col(id_col)).alias("tie"))
+        return keyed.drop("_position").withColumn("selected", F.lit(bool(rows) and k >= rows))
+    order = F.struct(F.col("gumbel_key"), F.xxhash64("_position").alias("tie"))
     while True:  # each turn leaves a 64th of the interval
         cuts = np.unique(np.linspace(low, high, 65)).tolist()
         above = keyed.agg(*[F.count_if(F.col("gumbel_key") >= F.lit(c)).alias(f"c{i}") for i, c in enumerate(cuts)]).first()
@@ -102,7 +106,8 @@ def select_by_importance(weights: DataFrame, share: float, id_col: str = "doc_id
     near = near.filter(F.col("gumbel_key") < F.lit(high)) if at + 1 < len(cuts) else near
     taken = above[at + 1] if at + 1 < len(cuts) else 0
     last = near.select(order.alias("o")).orderBy(F.desc("o")).limit(k - taken).agg(F.min("o").alias("o")).first().o
-    return keyed.withColumn("selected", order >= F.struct(F.lit(last.gumbel_key).alias("gumbel_key"), F.lit(last.tie).alias("tie")))
+    drawn = order >= F.struct(F.lit(last.gumbel_key).alias("gumbel_key"), F.lit(last.tie).alias("tie"))
+    return keyed.withColumn("selected", drawn).drop("_position")
 
 
 def mark_wanted(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FROM, id_col: str = "doc_id",

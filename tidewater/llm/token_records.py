@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import Encoder, Vocabulary, byte_letters, load_encoder
 from tidewater.llm.frames import pieces, read_table
 from tidewater.session import new_workspace
+from tidewater.sinks import storage
 
 END_ID = 1
 #: Bytes before and after the data of a record.
@@ -84,7 +85,7 @@ def read_record(file, path: str = "") -> bytes:
 
 
 def _open(folder: str):
-    """The file system of a shared folder and the folder's path there."""
+    """The file system of a shared folder and the folder's path there; without a scheme it is a local one."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -101,6 +102,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, id_
     writes no file. The folder must be one that every executor reaches.
     """
     encoder_of = load_encoder(docs.sparkSession, tokenizer, _library_encoder)
+    folder = storage.qualified(docs.sparkSession, folder)
 
     def write(batches):
         encoder, end = encoder_of(), struct.pack("<I", END_ID)
@@ -139,6 +141,7 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
     """
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    folder = storage.qualified(files.sparkSession, folder)
     placed = files.select("part", F.coalesce(before, F.lit(0)).alias("start"))  # a row per file
 
     def read(batches):
