@@ -196,6 +196,6 @@ def test_paths_without_a_scheme_lie_on_the_default_file_system(spark):
     conf.set("fs.viewfs.mounttable.shared.link./data", "file:///data")
     try:
         assert storage.qualified(spark, "/data/x") == "viewfs://shared/data/x"
-        assert storage.qualified(spark, "file:///data/x") == "file:///data/x"
+        assert storage.qualified(spark, "file:///data/x") == "file:/data/x"
     finally:
         conf.set("fs.defaultFS", default)
