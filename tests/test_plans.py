@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidewater.plans import cards, clickstream, installs, order_events, quakes, retail, topics
+from tidewater.plans import cards, clickstream, installs, order_events, quakes, retail, star, topics
 from tidewater.plans.common import raw, utc
 from tidewater.sources.jdbc import read_jdbc
 
@@ -45,6 +45,7 @@ def test_filters_and_columns_reach_the_parquet_scan(spark):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
     narrow = _plan(raw(spark, root, "retail_orders").select("sk", "uploaded_at").where(F.col("sk") > 5))
     assert "ReadSchema: struct<sk:bigint,uploaded_at:timestamp>" in narrow
+    assert not {"closed_at", "service_time", "ogrn"} & set(re.findall(r"\w+", _plan(star.sales_fact(spark, root))))
 
 
 def test_jdbc_mark_is_evaluated_inside_the_database(spark):
