@@ -261,6 +261,18 @@ def test_stream_restart_only_adds_new_files(spark):
     assert spark.read.parquet(f"{work}/t").count() == expected
 
 
+def folder_of_parts(spark, name: str) -> str:
+    """A folder with a copy of a test table that is itself a folder of part files, as Spark writes it."""
+    return table_folder(spark, {name: raw(spark, os.path.join(data_dir(), "sf0.001"), name)})
+
+
+def test_order_events_stream_from_a_folder_of_part_files(spark):
+    root = folder_of_parts(spark, "topic_messages")
+    expected = changes.after_images(changes.decode_changes(order_events.change_records(spark, root)))
+    got = order_events.lake_after_images(spark, root)
+    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect()) != []
+
+
 def test_encoded_messages_hold_the_source_fields(spark):
     root = os.path.join(data_dir(), "sf0.01")
     out = {(r["partition"], r["offset"]): json.loads(r["value"]) for r in clickstream.republished_clickstream(spark, root).collect()}

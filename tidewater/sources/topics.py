@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.catalog import SCHEMAS
+from tidewater.sources.files import stream_location
 
 RECORD_SCHEMA = SCHEMAS["topic_messages"]
 
@@ -36,14 +37,6 @@ def read_topic(
     return reader.load()
 
 
-def _split_location(location: str) -> tuple[str, str | None]:
-    """A ``*.parquet`` file is streamed through its folder with a file-name filter."""
-    name = location.rstrip("/").rsplit("/", 1)[-1]
-    if name.endswith(".parquet") and "=" not in name:
-        return location.rstrip("/").rsplit("/", 1)[0], name
-    return location, None
-
-
 def topic_records(
     spark: SparkSession,
     location: str,
@@ -53,7 +46,7 @@ def topic_records(
 ) -> DataFrame:
     """Records landed as Parquet with the Kafka record columns, as a batch or a file stream."""
     if streaming:
-        folder, name = _split_location(location)
+        folder, name = stream_location(spark, location)
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
