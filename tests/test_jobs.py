@@ -273,6 +273,12 @@ def test_order_events_stream_from_a_folder_of_part_files(spark):
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect()) != []
 
 
+def test_clickstream_rollup_streams_from_a_folder_of_part_files(spark):
+    root = folder_of_parts(spark, "topic_messages")
+    expected = clickstream.daily_rollup_stream(spark, os.path.join(data_dir(), "sf0.001"))
+    assert sorted(clickstream.daily_rollup_stream(spark, root).collect()) == sorted(expected.collect()) != []
+
+
 def test_encoded_messages_hold_the_source_fields(spark):
     root = os.path.join(data_dir(), "sf0.01")
     out = {(r["partition"], r["offset"]): json.loads(r["value"]) for r in clickstream.republished_clickstream(spark, root).collect()}
