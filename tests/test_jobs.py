@@ -279,6 +279,13 @@ def test_clickstream_rollup_streams_from_a_folder_of_part_files(spark):
     assert sorted(clickstream.daily_rollup_stream(spark, root).collect()) == sorted(expected.collect()) != []
 
 
+def test_clickstream_lands_from_a_folder_of_part_files(spark):
+    root = folder_of_parts(spark, "topic_messages")
+    expected = clickstream.flatten_clickstream(clickstream.click_records(spark, root)).select(*clickstream.LANDED_COLUMNS)
+    landed = clickstream.clickstream_table(spark, root)
+    assert landed.count() == expected.count() > 0 and landed.exceptAll(expected).isEmpty()
+
+
 def test_encoded_messages_hold_the_source_fields(spark):
     root = os.path.join(data_dir(), "sf0.01")
     out = {(r["partition"], r["offset"]): json.loads(r["value"]) for r in clickstream.republished_clickstream(spark, root).collect()}
