@@ -18,6 +18,7 @@ from tidewater.plans import cards, clickstream, installs, order_events, quakes,
 from tidewater.plans.common import raw
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
+from tidewater.sources import feeds
 from tidewater.sources.files import read_csv, read_partition
 from tidewater.streaming import jobs
 
@@ -286,6 +287,13 @@ def test_clickstream_lands_from_a_folder_of_part_files(spark):
     assert landed.count() == expected.count() > 0 and landed.exceptAll(expected).isEmpty()
 
 
+def test_quake_pages_arrive_from_a_folder_of_part_files(spark):
+    root = folder_of_parts(spark, "quake_pages")
+    expected = feeds.detail_rows(raw(spark, root, "quake_pages")).select(*quakes.DETAIL_COLUMNS)
+    arrived = quakes.arrived_quake_details(spark, root)
+    assert arrived.count() == expected.count() > 0 and arrived.exceptAll(expected).isEmpty()
+
+
 def test_encoded_messages_hold_the_source_fields(spark):
     root = os.path.join(data_dir(), "sf0.01")
     out = {(r["partition"], r["offset"]): json.loads(r["value"]) for r in clickstream.republished_clickstream(spark, root).collect()}
