@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents
@@ -86,3 +89,18 @@ def test_contexts_predict_held_out_text(spark, tables_dir):
     without = {r.doc_id: r.score for r in score_texts(docs, "learn", order=0).collect()}
     assert len(rows) > 100
     assert sum(r.score for r in rows) > 0.7 * sum(without[r.doc_id] for r in rows)
+
+
+def test_counting_a_chunk_never_holds_all_its_events():
+    rng = random.Random(5)
+    texts = [prediction.joined_words(rng.choices([b"tide", b"mill", b"ebb", b"of", b"the"], k=rng.randrange(400))) for _ in range(6000)]
+    data, sizes, learn = b"".join(texts), np.array(list(map(len, texts))), np.arange(len(texts)) % 3 > 0
+    every = prediction.events(data, sizes)
+    expected = Counter(every[np.repeat(learn, sizes)].tolist()) + Counter()
+    tracemalloc.start()
+    keys, counts = prediction._counted(data, sizes, learn, prediction.ORDER)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < every.nbytes
+    assert keys.tolist() == sorted(set(every.tolist()) - {0})
+    assert {k: n for k, n in zip(keys.tolist(), counts.tolist()) if n} == {k: n for k, n in expected.items() if k}

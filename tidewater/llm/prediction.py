@@ -36,6 +36,8 @@ ORDER, SHORT, FREQUENT_WORDS = 5, 2, 200_000
 HELD_WORDS = 300_000
 #: Bytes of text in one chunk, and chunks for each part of the trie.
 CHUNK_BYTES, CHUNKS_A_PART = 8_000_000, 4
+#: Bytes of a chunk whose events are in memory at a time; an event takes eight bytes, and sorting copies it.
+BLOCK_BYTES = 1_000_000
 
 
 def joined_words(words: list[bytes]) -> bytes:
@@ -49,10 +51,11 @@ def events(data: bytes, sizes: np.ndarray, order: int = ORDER) -> np.ndarray:
     The number is tagged with how many bytes it holds, fewer at the start of a text. It is zero for
     the blank before a text, which is context only.
     """
-    values = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
-    keys = values + np.uint64((order + 1) << 56)
-    for k in range(1, order + 1):
-        keys[k:] += values[:-k] << np.uint64(8 * k)
+    values = np.frombuffer(data, dtype=np.uint8)
+    keys = np.full(len(values), (order + 1) << 56, dtype="<u8")
+    places = keys.view(np.uint8).reshape(-1, 8)
+    for k in range(min(order + 1, len(values))):
+        places[k:, k] = values[:len(values) - k]
     opening = np.cumsum(sizes) - sizes
     for place in range(1, order):
         at = opening[sizes > place] + place
@@ -74,6 +77,24 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
 
 
+def _blocks(data: bytes, sizes: np.ndarray, order: int):
+    """The events of a chunk, some whole texts at a time, each time with the slice of these texts."""
+    end = np.cumsum(sizes)
+    cuts = np.r_[0, np.flatnonzero(np.diff(end // BLOCK_BYTES)) + 1, len(sizes)]
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        yield slice(i, j), events(data[end[i] - sizes[i]:end[j - 1]], sizes[i:j], order)
+
+
+def _counted(data: bytes, sizes: np.ndarray, learn: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct events of a chunk and how often each occurs in the texts that are learned."""
+    found = []
+    for texts, every in _blocks(data, sizes, order):
+        learned = np.repeat(learn[texts], sizes[texts])
+        others, _ = _distinct(every[~learned])
+        found += [_distinct(every[learned]), (others, np.zeros(len(others), dtype=np.int64))]
+    return _summed(*(np.concatenate(column) for column in zip(*found)))
+
+
 def shortened(keys: np.ndarray, order: int) -> np.ndarray:
     """Row k holds each event with k bytes of context; zero where it has fewer."""
     rows = np.zeros((order + 1, len(keys)), dtype=np.uint64)
@@ -197,7 +218,8 @@ def _short_contexts(chunks: DataFrame, order: int) -> tuple[np.ndarray, np.ndarr
 
     def run(batches):
         for _, data, sizes, learn in _chunks(batches):
-            keys, counts = _distinct(events(data, sizes, order)[np.repeat(learn, sizes)])
+            keys, counts = _counted(data, sizes, learn, order)
+            keys, counts = keys[counts > 0], counts[counts > 0]
             rows = shortened(keys, order)
             keys, counts = _summed(rows[rows > 0], np.tile(counts, order + 1)[rows.ravel() > 0])
             yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
@@ -211,10 +233,12 @@ def _answers(rows: list[dict], short: tuple[np.ndarray, np.ndarray], order: int)
     sent = [_unpacked(r["keys"], "<u8") for r in rows]
     keys, at = np.unique(np.concatenate(sent), return_inverse=True)
     counts = np.bincount(at, weights=np.concatenate([_unpacked(r["counts"], "<u4") for r in rows]))
-    learned = np.flatnonzero(counts)
-    longer = shortened(keys[learned], order)[SHORT + 1:]
-    own = _summed(longer[longer > 0], np.tile(counts[learned], len(longer))[longer.ravel() > 0])
-    trie = Trie(*(np.concatenate(both) for both in zip(short, own)))
+    rest, held = (keys[counts > 0], counts[counts > 0]), [short]
+    for k in range(order, SHORT, -1):  # context by context, so that each step starts from the sums of the last
+        own = rest[0] >> np.uint64(56) == k + 1
+        held.append((rest[0][own], rest[1][own]))
+        rest = _summed(np.where(own, Trie._shorter(rest[0]), rest[0]), rest[1])
+    trie = Trie(*(np.concatenate(both) for both in zip(*held)))
     scores = np.concatenate([trie.log10(shortened(keys[k:k + 200_000], order)) for k in range(0, len(keys), 200_000)]).astype("<f4")
     end = np.cumsum([len(k) for k in sent])
     for row, a, b in zip(rows, end - [len(k) for k in sent], end):
@@ -228,9 +252,7 @@ def _partial_matching(chunks: DataFrame, order: int) -> DataFrame:
 
     def ask(batches):
         for chunk, data, sizes, learn in _chunks(batches):
-            every, learn = events(data, sizes, order), np.repeat(learn, sizes)
-            (keys, counts), (others, _) = _distinct(every[learn]), _distinct(every[~learn])
-            keys, counts = _summed(np.r_[keys, others], np.r_[counts, np.zeros(len(others), dtype=np.int64)])
+            keys, counts = _counted(data, sizes, learn, order)
             part = _part_of(keys, parts)
             by_part = np.argsort(part, kind="stable")
             for at in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
@@ -252,9 +274,11 @@ def _partial_matching(chunks: DataFrame, order: int) -> DataFrame:
     def add_up(batches):
         """Scores of a chunk's texts; its text comes first and then the answers, part by part."""
         def finish():
-            places = pc.index_in(pa.array(every), pa.array(keys)).fill_null(len(keys)).to_numpy()
-            sums = np.add.reduceat(np.r_[scores, 0.0][places], np.cumsum(sizes) - sizes)
-            return pa.record_batch([pa.array(chunk + np.arange(len(sizes))), pa.array(sums)], names=["row", "s"])
+            known, values, sums = pa.array(keys), np.r_[scores, 0.0], []
+            for texts, every in _blocks(text, sizes, order):
+                places = pc.index_in(pa.array(every), known).fill_null(len(keys)).to_numpy()
+                sums.append(np.add.reduceat(values[places], np.cumsum(sizes[texts]) - sizes[texts]))
+            return pa.record_batch([pa.array(chunk + np.arange(len(sizes))), pa.array(np.concatenate(sums))], names=["row", "s"])
 
         chunk = None
         for batch in batches:
@@ -264,8 +288,8 @@ def _partial_matching(chunks: DataFrame, order: int) -> DataFrame:
                     if chunk is not None:
                         yield finish()
                     chunk, sizes = batch.column(0)[k].as_py(), batch.column(3)[k].values.to_numpy()
-                    every = events(zstandard.ZstdDecompressor().decompress(data), sizes, order)
-                    keys, _ = _distinct(every)
+                    text = zstandard.ZstdDecompressor().decompress(data)
+                    keys = np.unique(np.concatenate([_distinct(every)[0] for _, every in _blocks(text, sizes, order)]))
                     own, scores = _part_of(keys, parts), np.zeros(len(keys))
                 else:
                     scores[own == part] = _unpacked(data, "<f4")
