@@ -18,7 +18,6 @@ from tidewater.plans import cards, clickstream, installs, order_events, quakes,
 from tidewater.plans.common import raw
 from tidewater.session import new_workspace
 from tidewater.sinks import storage, tables
-from tidewater.sources import feeds
 from tidewater.sources.files import read_csv, read_partition
 from tidewater.streaming import jobs
 
@@ -262,36 +261,35 @@ def test_stream_restart_only_adds_new_files(spark):
     assert spark.read.parquet(f"{work}/t").count() == expected
 
 
-def folder_of_parts(spark, name: str) -> str:
-    """A folder with a copy of a test table that is itself a folder of part files, as Spark writes it."""
-    return table_folder(spark, {name: raw(spark, os.path.join(data_dir(), "sf0.001"), name)})
+def topic_folder(spark) -> str:
+    """Made-up records: one order event and the same click twice, in a table that is a folder of part files."""
+    order = {"op": "c", "before": None, "after": {"id": 1, "order_id": 9, "status": "created", "ts": 1780000000123456}, "source": {"lsn": 1}, "ts_ms": 1}
+    click = {"event_params": {"event_type_id": 1, "event_type": "track_playback"}, "event_timestamp_ms": {"ts": 1, "ts_ms": 1500}}
+    records = [(order_events.TOPIC, order), (clickstream.TOPIC, click), (clickstream.TOPIC, click)]
+    rows = [(None, json.dumps(value).encode(), topic, 0, i, dt.datetime(2026, 6, 1), 0) for i, (topic, value) in enumerate(records)]
+    return table_folder(spark, {"topic_messages": rows})
 
 
 def test_order_events_stream_from_a_folder_of_part_files(spark):
-    root = folder_of_parts(spark, "topic_messages")
-    expected = changes.after_images(changes.decode_changes(order_events.change_records(spark, root)))
-    got = order_events.lake_after_images(spark, root)
-    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect()) != []
+    landed = order_events.lake_after_images(spark, topic_folder(spark)).collect()
+    assert [tuple(r) for r in landed] == [(1, 9, "created", dt.datetime(2026, 5, 28, 20, 26, 40), dt.date(2026, 5, 28))]
 
 
 def test_clickstream_rollup_streams_from_a_folder_of_part_files(spark):
-    root = folder_of_parts(spark, "topic_messages")
-    expected = clickstream.daily_rollup_stream(spark, os.path.join(data_dir(), "sf0.001"))
-    assert sorted(clickstream.daily_rollup_stream(spark, root).collect()) == sorted(expected.collect()) != []
+    totals = clickstream.daily_rollup_stream(spark, topic_folder(spark)).collect()
+    assert [tuple(r) for r in totals] == [(dt.date(1970, 1, 1), "track_playback", 2)]
 
 
 def test_clickstream_lands_from_a_folder_of_part_files(spark):
-    root = folder_of_parts(spark, "topic_messages")
-    expected = clickstream.flatten_clickstream(clickstream.click_records(spark, root)).select(*clickstream.LANDED_COLUMNS)
-    landed = clickstream.clickstream_table(spark, root)
-    assert landed.count() == expected.count() > 0 and landed.exceptAll(expected).isEmpty()
+    landed = clickstream.clickstream_table(spark, topic_folder(spark)).orderBy("kafka_offset").collect()
+    assert [(r["event_type"], r["ts"], r["kafka_offset"]) for r in landed] == [("track_playback", 1500, 1), ("track_playback", 1500, 2)]
 
 
 def test_quake_pages_arrive_from_a_folder_of_part_files(spark):
-    root = folder_of_parts(spark, "quake_pages")
-    expected = feeds.detail_rows(raw(spark, root, "quake_pages")).select(*quakes.DETAIL_COLUMNS)
-    arrived = quakes.arrived_quake_details(spark, root)
-    assert arrived.count() == expected.count() > 0 and arrived.exceptAll(expected).isEmpty()
+    # Made-up pages of one feed day.
+    pages = [(dt.date(2026, 6, 1), k, dt.datetime(2026, 6, 2), _page([_feature(f"q{k}", 5.0 + k, "Town, Land", 1_780_300_000_000)])) for k in range(2)]
+    arrived = quakes.arrived_quake_details(spark, table_folder(spark, {"quake_pages": pages})).orderBy("id").collect()
+    assert [(r["id"], r["magnitude"], r["load_date"]) for r in arrived] == [("q0", 5.0, dt.date(2026, 6, 1)), ("q1", 6.0, dt.date(2026, 6, 1))]
 
 
 def test_encoded_messages_hold_the_source_fields(spark):
