@@ -48,6 +48,14 @@ def test_words_come_back_from_bytes_split_between_tokens(encoder):
     assert "".join([*(decoder.feed([k]) for k in ids), decoder.feed([], True)]) == "漢字 ünï 🙂 don 't "
 
 
+def test_remembered_words_end_with_their_task(spark):
+    encoder_of = bpe.load_encoder(spark)
+    one, next_one = encoder_of(), encoder_of()
+    one.text("some words to remember")
+    assert one.known and not next_one.known
+    assert one.v is next_one.v
+
+
 def test_every_row_is_encoded(spark, library, tables_dir):
     docs = documents(spark, ids="clash", n_tokens="clash", decoded="clash")
     rows = {r.doc_id: r for r in bpe.round_trip(docs.union(docs.limit(1))).collect()}

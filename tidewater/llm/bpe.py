@@ -243,8 +243,13 @@ class WordDecoder:
 
 
 @lru_cache(maxsize=2)
+def _vocabulary(source: str) -> Vocabulary:
+    return Vocabulary(source)
+
+
 def _encoder(source: str) -> Encoder:
-    return Encoder(Vocabulary(source))
+    """An encoder for one task. The words it remembers go with it, so that idle Python workers hold only the vocabulary."""
+    return Encoder(_vocabulary(source))
 
 
 def load_encoder(spark: SparkSession, tokenizer: str | None = None, build=_encoder):

@@ -19,8 +19,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts in column number ``text`` stay near ``most`` bytes."""
+    """Cut batches so that the texts in column number ``text`` stay near ``most`` bytes.
+
+    Python workers live on after a task, so what Arrow has freed since the last batch goes back to the system.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         start, size = 0, 0
         for row, value in enumerate(batch.column(text)):
             size += len(value.as_buffer() or b"") if value.is_valid else 0
@@ -29,6 +33,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PIECE_B
                 start, size = row + 1, 0
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, id_col: str = "doc_id",
