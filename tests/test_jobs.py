@@ -280,6 +280,12 @@ def test_clickstream_rollup_streams_from_a_folder_of_part_files(spark):
     assert [tuple(r) for r in totals] == [(dt.date(1970, 1, 1), "track_playback", 2)]
 
 
+def test_clickstream_rollup_without_records_is_empty(spark, tmp_path):
+    (tmp_path / "topic_messages.parquet").mkdir()
+    totals = clickstream.daily_rollup_stream(spark, str(tmp_path))
+    assert (totals.columns, totals.collect()) == (["event_date", "event_type", "events"], [])
+
+
 def test_clickstream_lands_from_a_folder_of_part_files(spark):
     landed = clickstream.clickstream_table(spark, topic_folder(spark)).orderBy("kafka_offset").collect()
     assert [(r["event_type"], r["ts"], r["kafka_offset"]) for r in landed] == [("track_playback", 1500, 1), ("track_playback", 1500, 2)]

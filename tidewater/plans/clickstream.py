@@ -199,7 +199,10 @@ def daily_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-day, per-event-type counts maintained by a restartable streaming rollup."""
     work = new_workspace(spark, "click-rollup")
     jobs.run(run_daily_rollup(spark, root, f"{work}/rollup", f"{work}/checkpoint"))
-    return tables.read_current(spark, f"{work}/rollup").select("event_date", "event_type", F.col("events").cast("bigint"))
+    rollup = tables.read_current(spark, f"{work}/rollup")
+    if rollup is None:  # no record has arrived yet
+        return spark.createDataFrame([], "event_date date, event_type string, events bigint")
+    return rollup.select("event_date", "event_type", F.col("events").cast("bigint"))
 
 
 def run_daily_rollup(spark: SparkSession, root: str, table: str, checkpoint: str, **trigger):
