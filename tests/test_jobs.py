@@ -291,6 +291,12 @@ def test_clickstream_lands_from_a_folder_of_part_files(spark):
     assert [(r["event_type"], r["ts"], r["kafka_offset"]) for r in landed] == [("track_playback", 1500, 1), ("track_playback", 1500, 2)]
 
 
+def test_clickstream_lands_an_empty_table_without_records(spark, tmp_path):
+    (tmp_path / "topic_messages.parquet").mkdir()
+    landed = clickstream.clickstream_table(spark, str(tmp_path))
+    assert (tuple(landed.columns), landed.collect()) == (clickstream.LANDED_COLUMNS, [])
+
+
 def test_quake_pages_arrive_from_a_folder_of_part_files(spark):
     # Made-up pages of one feed day.
     pages = [(dt.date(2026, 6, 1), k, dt.datetime(2026, 6, 2), _page([_feature(f"q{k}", 5.0 + k, "Town, Land", 1_780_300_000_000)])) for k in range(2)]

@@ -88,7 +88,8 @@ def clickstream_table(spark: SparkSession, root: str) -> DataFrame:
     """Land the clickstream topic as a restartable stream until caught up; read the table back."""
     work = new_workspace(spark, "clickstream")
     jobs.run(land_clickstream(click_records(spark, root, streaming=True), f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table").select(*LANDED_COLUMNS)
+    # Without any record the table has no file to take the columns from.
+    return spark.read.schema(flatten_clickstream(click_records(spark, root)).schema).parquet(f"{work}/table").select(*LANDED_COLUMNS)
 
 
 def listener_ipv4(spark: SparkSession, root: str) -> DataFrame:
