@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -27,6 +28,14 @@ def plain(texts, length):
     return out
 
 
+def sharing(texts, words):
+    """Per text: whether another one has ``words`` successive words in common with it."""
+    split = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or "")) for t in texts]
+    passages = [{tuple(w[i:i + words]) for i in range(len(w) - words + 1)} for w in split]
+    often = Counter(p for some in passages for p in some)
+    return [any(often[p] > 1 for p in some) for some in passages]
+
+
 def draw(n, letters="abcdefgh "):
     return "".join(random.choices(letters, k=n))
 
@@ -65,7 +74,25 @@ def test_repeated_rows_and_whole_texts(spark, tables_dir):
     rows = spark.read.parquet(f"{tables_dir}/sf0.001/documents.parquet").orderBy("doc_id").collect()
     report = repeated_bytes.repeated_bytes_report(spark, f"{tables_dir}/sf0.001").orderBy("doc_id").collect()
     expected = plain([r.text for r in rows], 400)
-    assert [tuple(r)[1:] for r in report] == [(*e[:3], hashlib.sha256(e[3]).hexdigest()) for e in expected]
+    assert [tuple(r)[1:-1] for r in report] == [(*e[:3], hashlib.sha256(e[3]).hexdigest()) for e in expected]
+    always, at_most = (sharing([r.text for r in rows], n) for n in (repeated_bytes.PASSAGE_WORDS, repeated_bytes.MARK_WORDS))
+    assert any(always) and not all(at_most)
+    assert all(a <= r.shares_passage <= b for a, r, b in zip(always, report, at_most, strict=True))
+
+
+def test_documents_that_share_fifty_words_are_found(spark):
+    random.seed(6)
+    words = lambda n: " ".join(draw(random.randrange(2, 6), "abcdefghijklmnop") for _ in range(n))
+    passages = [words(50) for _ in range(30)]
+    assert max(map(len, passages)) < repeated_bytes.LENGTH
+    texts = [f"{words(random.randrange(40))} {p} {words(random.randrange(40))}" for p in passages for _ in range(2)]
+    texts[1] = texts[1].upper().replace(" ", "\n")
+    short, own = words(31), words(60)
+    alone = [f"{short} {words(70)}", f"{words(9)} {short}  {words(70)}", f"{own} {words(5)} {own}", words(49), "", None]
+    docs = documents(spark, texts + alone).repartition(3)
+    assert sharing(texts + alone, 50) == [True] * len(texts) + [False] * len(alone)
+    again = docs.union(docs.filter(f"doc_id = {len(texts) + 2}"))  # a repeated row is no other document
+    assert sorted(r.doc_id for r in repeated_bytes.sharing_documents(again).collect()) == list(range(len(texts)))
 
 
 def test_texts_stay_readable_and_emptied_ones_go(spark):

@@ -17,12 +17,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.llm.frames import pieces, read_table
-from tidewater.llm.word_bytes import scrambled
+from tidewater.llm.word_bytes import WordBytes, scrambled
 from tidewater.session import materialize
 
 LENGTH, GRAM = 400, 16
@@ -30,6 +30,8 @@ LENGTH, GRAM = 400, 16
 MERGED, CROWD = 5_000, 20_000
 #: Bytes of text that a task sorts into one run.
 RUN_BYTES = 16_000_000
+#: Words of a passage whose sharing always shows, and of the shortest one that may show.
+PASSAGE_WORDS, MARK_WORDS = 50, 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
@@ -348,7 +350,49 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
     return out.select(*[(columns[c] if c in columns else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
+def passage_marks(texts: list[str], words: int = PASSAGE_WORDS, mark: int = MARK_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of ``mark`` words, of which every passage of ``words`` words holds one that it has wherever it occurs.
+
+    Returns the number of the text and the fingerprint. A-Z count as a-z, and white space only parts words.
+    """
+    found = WordBytes(texts)
+    if len(found) < words:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    values, place = found.fingerprints(), np.arange(len(found) - mark + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(values * _power(len(values))[0][:len(values)])]
+    least = _least(fingerprints(sums, place, place + mark), words - mark + 1)
+    owner = np.repeat(np.arange(len(texts)), np.diff(found.first))
+    inside = owner[:len(least)] == owner[words - 1:]
+    owner, least = owner[:len(least)][inside], least[inside]
+    new = np.r_[True, (np.diff(owner) != 0) | (least[1:] != least[:-1])][:len(least)]
+    return owner[new], least[new].view(np.int64)
+
+
+def sharing_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Ids of the documents that have a passage of ``PASSAGE_WORDS`` words in common with another document.
+
+    No text is moved: documents meet by fingerprints sampled from their passages. Common passages from
+    ``MARK_WORDS`` words on can show as well, shorter ones never do.
+    """
+    def marks(batches):
+        for piece in pieces(batches):
+            owner, mark = passage_marks([text or "" for text in piece.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([piece.column(0).take(pa.array(owner)), pa.array(mark)], schema.fieldNames())
+
+    ids = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string"))
+    schema = StructType([ids.schema["id"], *StructType.fromDDL("mark long").fields])
+    alike, number = Window.partitionBy("mark"), F.xxhash64("id")
+    met = ids.mapInArrow(marks, schema).repartition("mark").select("id", F.min(number).over(alike).alias("a"), F.max(number).over(alike).alias("b"))
+    return met.filter("a < b").select(F.col("id").alias(id_col)).distinct()
+
+
 def repeated_bytes_report(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes cut from every document and a fingerprint of those that remain."""
-    cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
-    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2(F.coalesce("cut.kept", F.lit(b"")), 256).alias("kept_sha256"))
+    """Bytes cut from every document, a fingerprint of those that remain, and whether it shares a passage with another.
+
+    Many passages of 50 words are shorter than the strings that are cut, so they stay and only show in ``shares_passage``.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs).select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
+                                      F.sha2(F.coalesce("cut.kept", F.lit(b"")), 256).alias("kept_sha256"))
+    sharing = sharing_documents(docs).select(F.col("doc_id").alias("id"), F.lit(True).alias("shares"))
+    return cut.join(sharing, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(*cut.columns, F.coalesce("shares", F.lit(False)).alias("shares_passage"))
